@@ -125,13 +125,14 @@ def playbook_actions(scorecard: DataFrame, cfg: Config = DEFAULT_CONFIG) -> Data
 def seasonal_actions(summary: DataFrame, resilience: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Three season rows, then lessons from the most resilient branches."""
     s = summary
+    def season(i: int, subject: str, pr: str, metric: str, bench: str) -> Column:
+        return F.struct(F.lit(i).alias("i"), F.lit(subject).alias("subj"), F.lit(pr).alias("p"),
+                        F.col(metric).cast("double").alias("v"), F.col(bench).cast("double").alias("b"))
+
     seasons = s.select(F.inline(F.array(
-        F.struct(F.lit(0).alias("i"), F.lit("Seasonal Low (May-Jun)").alias("subj"),
-                 F.lit(HIGH).alias("p"), F.col("low_total").alias("v"), F.col("avg_monthly").alias("b")),
-        F.struct(F.lit(1), F.lit("Summer Peak (Jul-Aug)"), F.lit(HIGH), F.col("summer_total"),
-                 F.col("avg_monthly")),
-        F.struct(F.lit(2), F.lit("Q4 Holidays (Oct-Dec)"), F.lit(MEDIUM), F.col("q4_total"),
-                 F.col("q3_total")))))
+        season(0, "Seasonal Low (May-Jun)", HIGH, "low_total", "avg_monthly"),
+        season(1, "Summer Peak (Jul-Aug)", HIGH, "summer_total", "avg_monthly"),
+        season(2, "Q4 Holidays (Oct-Dec)", MEDIUM, "q4_total", "q3_total"))))
     top = _first(resilience.filter(F.col("resilience").isNotNull()),
                  [F.col("resilience").desc(), F.col("branch")], cfg.resilience_branches)
     strong = top.filter(F.col("resilience") > cfg.resilience_min)
@@ -204,3 +205,113 @@ def menu_score_actions(rankings: DataFrame, scores: DataFrame) -> DataFrame:
               order=[F.col("rank")], part=2),
         _rows(part(PLOW, 3), "REPRICE", F.col("product"), None, MEDIUM, F.col("menu_power"), None,
               F.col("qty") * F.col("avg_price") * 0.05, order=[F.col("rank")], part=3))
+
+
+# Reference statements for the rules, built on the analyses' own reference CTEs.
+
+def _action_sql(ctes: str, body: str) -> str:
+    return f"""WITH {ctes},
+acts AS ({body})
+SELECT row_number() OVER (ORDER BY _part, _r) AS seq, subject, branch, priority,
+       metric::DOUBLE AS metric, benchmark::DOUBLE AS benchmark, potential::DOUBLE AS potential
+FROM acts"""
+
+
+def _sql_sources():
+    from ledgerlens.operators import branches as B
+    from ledgerlens.operators import bundles as BU
+    from ledgerlens.operators import channels as CH
+    from ledgerlens.operators import cross_sell as X
+    from ledgerlens.operators import menu as M
+    from ledgerlens.operators import seasonal as S
+    from ledgerlens.operators import sizes as SZ
+    return B, BU, CH, X, M, S, SZ
+
+
+_B, _BU, _CH, _X, _M, _S, _SZ = _sql_sources()
+
+CROSS_SELL_ACTIONS_SQL = _action_sql(_X.CROSS_SELL_GAPS_CTE, """
+  SELECT 0 AS _part, row_number() OVER (ORDER BY food_attach_rate, branch) AS _r, branch AS subject, branch,
+         CASE WHEN gap > 15 THEN 'HIGH' ELSE 'MEDIUM' END AS priority, food_attach_rate AS metric,
+         chain_mean AS benchmark, potential_qty AS potential
+  FROM gaps WHERE is_low""")
+
+MODIFIER_ACTIONS_SQL = _action_sql(_X.MODIFIER_ATTACH_CTE, """
+  SELECT 0 AS _part, row_number() OVER (ORDER BY mod_attach_rate DESC, branch) AS _r, branch AS subject, branch,
+         CASE WHEN gap > 20 THEN 'HIGH' ELSE 'MEDIUM' END AS priority, mod_attach_rate AS metric,
+         chain_mean AS benchmark, NULL AS potential
+  FROM attach WHERE mod_attach_rate < chain_mean""")
+
+BUNDLE_ACTIONS_SQL = _action_sql(_BU.BUNDLE_PRICING_CTE, """
+  SELECT 0 AS _part, row_number() OVER (ORDER BY bundle_margin DESC, beverage, food) AS _r,
+         beverage || ' + ' || food AS subject, NULL AS branch, 'HIGH' AS priority, bundle_price AS metric,
+         individual_price AS benchmark, individual_price - bundle_price AS potential
+  FROM bundles QUALIFY _r <= 5""")
+
+CHANNEL_ACTIONS_SQL = _action_sql(_CH.DELIVERY_WHITESPACE_CTE, """
+  SELECT 0 AS _part, row_number() OVER (ORDER BY total_revenue DESC, branch) AS _r, branch AS subject, branch,
+         CASE WHEN total_revenue > 30000000 THEN 'HIGH' ELSE 'MEDIUM' END AS priority,
+         delivery_pct AS metric, benchmark, potential
+  FROM ws WHERE NOT is_active QUALIFY _r <= 10""")
+
+SEASONAL_ACTIONS_SQL = _action_sql(_S.SEASON_SUMMARY_CTE + ",\n" + _S.TROUGH_RESILIENCE_CTE, """
+  SELECT 0 AS _part, 1 AS _r, 'Seasonal Low (May-Jun)' AS subject, NULL AS branch, 'HIGH' AS priority,
+         low_total AS metric, avg_monthly AS benchmark, NULL AS potential FROM summary
+  UNION ALL SELECT 0, 2, 'Summer Peak (Jul-Aug)', NULL, 'HIGH', summer_total, avg_monthly, NULL FROM summary
+  UNION ALL SELECT 0, 3, 'Q4 Holidays (Oct-Dec)', NULL, 'MEDIUM', q4_total, q3_total, NULL FROM summary
+  UNION ALL SELECT * FROM (
+    SELECT 1, row_number() OVER (ORDER BY resilience DESC, branch) AS r, 'Seasonal Low', branch, 'MEDIUM',
+           resilience, NULL, NULL
+    FROM resilience WHERE resilience IS NOT NULL QUALIFY r <= 5) WHERE resilience > 60""")
+
+SIZE_ACTIONS_SQL = _action_sql(
+    _SZ.SIZE_UPGRADE_REVENUE_CTE + ",\n" + _SZ.BRANCH_SIZE_MIX_TAIL, """
+  SELECT 0 AS _part, 1 AS _r, 'Size Upsell' AS subject, NULL AS branch, 'HIGH' AS priority,
+         (SELECT max(pct_of_total) FROM dist WHERE size = 'LARGE') AS metric, NULL AS benchmark,
+         uplift AS potential FROM upgrade
+  UNION ALL SELECT * FROM (
+    SELECT 1, row_number() OVER (ORDER BY large_pct, branch) AS r, branch, branch, 'MEDIUM', large_pct,
+           mean_large_pct, NULL
+    FROM mix WHERE large_pct < mean_large_pct QUALIFY r <= 5)""")
+
+PLAYBOOK_ACTIONS_SQL = _action_sql(_B.SCORECARD_CTE + """,
+m AS (SELECT sum(round_even(food_attach_rate * 10, 0)::BIGINT)::DOUBLE / count(food_attach_rate) / 10 AS mf,
+             sum(round_even(mod_attach_rate * 10, 0)::BIGINT)::DOUBLE / count(mod_attach_rate) / 10 AS mm,
+             sum(round_even(delivery_pct * 10, 0)::BIGINT)::DOUBLE / count(delivery_pct) / 10 AS md,
+             sum(round_even(profit_margin * 10, 0)::BIGINT)::DOUBLE / count(profit_margin) / 10 AS mp
+      FROM scorecard),
+c AS (
+  SELECT branch, 0 AS i, 'food_attach_rate' AS subject,
+         CASE WHEN food_attach_rate < mf - 15 THEN 'HIGH' ELSE 'MEDIUM' END AS priority,
+         food_attach_rate AS metric, mf AS benchmark FROM scorecard, m WHERE food_attach_rate < mf - 5
+  UNION ALL SELECT branch, 1, 'mod_attach_rate', CASE WHEN mod_attach_rate < mm - 20 THEN 'HIGH' ELSE 'MEDIUM' END,
+         mod_attach_rate, mm FROM scorecard, m WHERE mod_attach_rate < mm - 10
+  UNION ALL SELECT branch, 2, 'delivery_pct', 'MEDIUM', delivery_pct, md FROM scorecard, m
+         WHERE delivery_pct < 1 AND md > 2
+  UNION ALL SELECT branch, 3, 'profit_margin', 'HIGH', profit_margin, mp FROM scorecard, m
+         WHERE profit_margin < mp - 3)""", """
+  SELECT 0 AS _part, row_number() OVER (ORDER BY branch, i) AS _r, subject, branch, priority, metric, benchmark,
+         NULL AS potential FROM c""")
+
+QUADRANT_ACTIONS_SQL = _action_sql(_M.MENU_ROWS_CTE + """,
+q AS (SELECT quantile_cont(qty, 0.25) AS q_qty, quantile_cont(profit_margin, 0.25) AS q_margin FROM quad),
+kill AS (SELECT row_number() OVER (ORDER BY profit, product, category, division) AS rank, product, profit_margin
+         FROM quad, q WHERE bcg_class = 'Dog' AND qty < q_qty AND profit_margin < q_margin),
+rk AS (SELECT bcg_class, row_number() OVER (PARTITION BY bcg_class ORDER BY
+         CASE WHEN bcg_class = 'Puzzle' THEN profit_margin END DESC NULLS LAST,
+         CASE WHEN bcg_class = 'Plow Horse' THEN qty END DESC NULLS LAST, product, category, division) AS rank,
+         product, profit_margin FROM quad WHERE bcg_class IN ('Puzzle', 'Plow Horse'))""", """
+  SELECT 0 AS _part, rank AS _r, product AS subject, NULL AS branch, 'HIGH' AS priority, profit_margin AS metric,
+         NULL AS benchmark, NULL AS potential FROM kill WHERE rank <= 10
+  UNION ALL SELECT 1, rank, product, NULL, 'HIGH', profit_margin, NULL, NULL FROM rk
+         WHERE bcg_class = 'Puzzle' AND rank <= 10
+  UNION ALL SELECT 2, rank, product, NULL, 'MEDIUM', profit_margin, NULL, NULL FROM rk
+         WHERE bcg_class = 'Plow Horse' AND rank <= 5""")
+
+MENU_SCORE_ACTIONS_SQL = _action_sql(_M.MENU_SCORE_RANKINGS_CTE, """
+  SELECT CASE bcg_class WHEN 'Star' THEN 0 WHEN 'Puzzle' THEN 1 WHEN 'Dog' THEN 2 ELSE 3 END AS _part,
+         rank AS _r, product AS subject, NULL AS branch,
+         CASE WHEN bcg_class IN ('Star', 'Puzzle') THEN 'HIGH' ELSE 'MEDIUM' END AS priority,
+         menu_power AS metric, NULL AS benchmark,
+         CASE WHEN bcg_class = 'Plow Horse' THEN qty * avg_price * 0.05::DOUBLE END AS potential
+  FROM srank WHERE (bcg_class IN ('Star', 'Puzzle', 'Dog') AND rank <= 5) OR (bcg_class = 'Plow Horse' AND rank <= 3)""")

@@ -129,11 +129,23 @@ def menu_score_rankings(scores: DataFrame) -> DataFrame:
     return ranked.select("bcg_class", "rank", *MENU_KEY, "menu_power", "qty")
 
 
+def _exact_sum(col: str, scale: int = 4) -> Column:
+    """Order-independent sum of doubles that carry at most ``scale`` decimals."""
+    return dbl(F.sum(F.col(col).cast(f"decimal(38,{scale})")))
+
+
 def menu_class_summary(scores: DataFrame) -> DataFrame:
+    """Per class: item count, total units, revenue and profit, mean margin and mean power.
+
+    Totals are summed as decimals so that rounding does not depend on partitioning.
+    """
+    n = F.count(F.lit(1))
     return scores.groupBy("bcg_class").agg(
-        F.count(F.lit(1)).alias("n_items"), r1(F.sum("qty")).alias("total_qty"),
-        r1(F.sum("revenue")).alias("total_revenue"), r1(F.sum("profit")).alias("total_profit"),
-        r1(F.avg("profit_margin")).alias("avg_margin"), r1(F.avg("menu_power")).alias("avg_power"))
+        n.alias("n_items"), r1(_exact_sum("qty")).alias("total_qty"),
+        r1(_exact_sum("revenue")).alias("total_revenue"),
+        r1(_exact_sum("profit")).alias("total_profit"),
+        r1(_exact_sum("profit_margin", 12) / n).alias("avg_margin"),
+        r1(_exact_sum("menu_power", 1) / n).alias("avg_power"))
 
 
 def menu_map(scores: DataFrame, category: str | None = None) -> DataFrame:
@@ -260,9 +272,11 @@ MENU_SCORE_RANKINGS_SQL = (f"WITH {MENU_SCORE_RANKINGS_CTE}\nSELECT bcg_class, r
                            "division, menu_power, qty FROM srank")
 
 MENU_CLASS_SUMMARY_SQL = f"""WITH {MENU_SCORES_CTE}
-SELECT bcg_class, count(*) AS n_items, {r1_sql("sum(qty)")} AS total_qty,
-  {r1_sql("sum(revenue)")} AS total_revenue, {r1_sql("sum(profit)")} AS total_profit,
-  {r1_sql("avg(profit_margin)")} AS avg_margin, {r1_sql("avg(menu_power)")} AS avg_power
+SELECT bcg_class, count(*) AS n_items, {r1_sql("sum(qty::DECIMAL(38,4))::DOUBLE")} AS total_qty,
+  {r1_sql("sum(revenue::DECIMAL(38,4))::DOUBLE")} AS total_revenue,
+  {r1_sql("sum(profit::DECIMAL(38,4))::DOUBLE")} AS total_profit,
+  {r1_sql("sum(profit_margin::DECIMAL(38,12))::DOUBLE / count(*)")} AS avg_margin,
+  {r1_sql("sum(menu_power::DECIMAL(38,1))::DOUBLE / count(*)")} AS avg_power
 FROM scores GROUP BY bcg_class
 """
 

@@ -103,17 +103,18 @@ dist AS (SELECT size, qty, revenue, profit,
 
 SIZE_DISTRIBUTION_SQL = f"WITH {SIZE_DISTRIBUTION_CTE}\nSELECT * FROM dist"
 
-BRANCH_SIZE_MIX_CTE = f"""{SIZED_CTE},
-b0 AS (SELECT branch, coalesce(sum(qty) FILTER (WHERE size = 'SMALL'), 0)::DOUBLE AS small_qty,
+BRANCH_SIZE_MIX_TAIL = """b0 AS (SELECT branch, coalesce(sum(qty) FILTER (WHERE size = 'SMALL'), 0)::DOUBLE AS small_qty,
               coalesce(sum(qty) FILTER (WHERE size = 'MEDIUM'), 0)::DOUBLE AS medium_qty,
               coalesce(sum(qty) FILTER (WHERE size = 'LARGE'), 0)::DOUBLE AS large_qty
        FROM sized GROUP BY branch),
 b1 AS (SELECT *, small_qty + medium_qty + large_qty AS total FROM b0),
-b2 AS (SELECT *, CASE WHEN total <> 0 THEN {r1_sql("large_qty / total * 100")} END AS large_pct,
-              CASE WHEN total <> 0 THEN {r1_sql("small_qty / total * 100")} END AS small_pct FROM b1),
+b2 AS (SELECT *, CASE WHEN total <> 0 THEN """ + r1_sql("large_qty / total * 100") + """ END AS large_pct,
+              CASE WHEN total <> 0 THEN """ + r1_sql("small_qty / total * 100") + """ END AS small_pct FROM b1),
 mix AS (SELECT *, (SELECT sum(round_even(large_pct * 10, 0)::BIGINT)::DOUBLE / count(large_pct) / 10 FROM b2)
           AS mean_large_pct FROM b2)"""
 
+BRANCH_SIZE_MIX_CTE = f"{SIZED_CTE},\n{BRANCH_SIZE_MIX_TAIL}"
+
 BRANCH_SIZE_MIX_SQL = f"WITH {BRANCH_SIZE_MIX_CTE}\nSELECT * FROM mix"
 
 FULL_SIZE_LADDERS_SQL = f"""WITH {SIZED_CTE},
