@@ -16,11 +16,15 @@ from ledgerlens.operators import actions as R
 from ledgerlens.operators import branches as B
 from ledgerlens.operators import bundles as BU
 from ledgerlens.operators import channels as CH
+from ledgerlens.operators import clustering as CL
 from ledgerlens.operators import cross_sell as X
+from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import menu as M
 from ledgerlens.operators import regions as RG
+from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
+from ledgerlens.plans import pipeline as PL
 from ledgerlens.sources.tables import Tables, load_tables
 
 
@@ -229,3 +233,99 @@ def size_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     items = _items(_t(spark, data_dir))
     dist = SZ.size_distribution(items)
     return _actions(R.size_actions(dist, SZ.size_upgrade_revenue(dist), SZ.branch_size_mix(items)))
+
+
+# Forecast
+
+def _fc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.forecast_rows(_t(spark, data_dir).monthly)
+
+
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.forecast_features(_t(spark, data_dir).monthly)
+
+
+def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.fit_metrics(FC.fit_forecast(_fc_rows(spark, data_dir)))
+
+
+def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.forecast_sales(FC.fit_forecast(_fc_rows(spark, data_dir)))
+
+
+def forecast_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.forecast_drivers(spark, FC.fit_forecast(_fc_rows(spark, data_dir)))
+
+
+def declining_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.declining_branches(_fc_rows(spark, data_dir))
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = _t(spark, data_dir).monthly
+    return FC.forecast_vs_actual(monthly, FC.forecast_sales(FC.fit_forecast(FC.forecast_rows(monthly))))
+
+
+def forecast_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _fc_rows(spark, data_dir)
+    return _actions(R.forecast_actions(FC.fit_metrics(FC.fit_forecast(rows)), FC.declining_branches(rows)))
+
+
+# Branch clustering
+
+def branch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return CL.branch_features(t.category, _items(t), t.aliases)
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.standardize_features(branch_features(spark, data_dir))
+
+
+def cluster_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = branch_features(spark, data_dir)
+    return CL.cluster_branches(CL.standardize_features(feats), feats)
+
+
+def cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.cluster_elbow(standardize_features(spark, data_dir))
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = branch_features(spark, data_dir)
+    return CL.cluster_profiles(feats, CL.cluster_branches(CL.standardize_features(feats), feats))
+
+
+def cluster_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cluster_actions(cluster_profiles(spark, data_dir))
+
+
+# Prioritised actions and summaries
+
+def prioritize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return PL.prioritized(t, _items(t))
+
+
+def branch_action_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    items = _items(t)
+    return P.branch_action_cards(B.branch_scorecard(items, t.category, t.aliases),
+                                 B.branch_peak_trough(t.monthly), PL.prioritized(t, items))
+
+
+def action_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.action_distribution(prioritize_actions(spark, data_dir))
+
+
+def top_urgent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.top_urgent_actions(prioritize_actions(spark, data_dir))
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = PL.run_all(spark, data_dir)
+    return r["executive_kpis"]
+
+
+def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.result_counts(PL.run_all(spark, data_dir))
