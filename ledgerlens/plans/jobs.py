@@ -8,6 +8,7 @@ to write, count or show the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.items import split_sizes as _split_sizes
@@ -20,12 +21,17 @@ from ledgerlens.operators import clustering as CL
 from ledgerlens.operators import cross_sell as X
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import menu as M
+from ledgerlens.operators import quality as Q
 from ledgerlens.operators import regions as RG
 from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
 from ledgerlens.plans import pipeline as PL
-from ledgerlens.sources.tables import Tables, load_tables
+from ledgerlens.session import scratch_dir
+from ledgerlens.sources import parsers as PR
+from ledgerlens.sources import report_lines as RL
+from ledgerlens.sources import sinks as SK
+from ledgerlens.sources.tables import Tables, load_tables, read_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -329,3 +335,83 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.result_counts(PL.run_all(spark, data_dir))
+
+
+# Raw exports and stored tables
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_lines")
+
+
+def _divisions(t: Tables) -> DataFrame:
+    """Known menu sections: the divisions already present in the stored product table."""
+    return t.products.select("division").filter(F.col("division").isNotNull()).distinct()
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.export_manifest(_lines(spark, data_dir))
+
+
+def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.read_report_lines(_lines(spark, data_dir))
+
+
+def drop_report_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.drop_report_noise(_lines(spark, data_dir))
+
+
+def load_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.load_monthly_sales(_lines(spark, data_dir), _t(spark, data_dir).aliases)
+
+
+def load_product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return PR.load_product_profitability(_lines(spark, data_dir), t.aliases, _divisions(t))
+
+
+def load_sales_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.load_sales_by_group(_lines(spark, data_dir), _t(spark, data_dir).aliases)
+
+
+def load_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.load_category_summary(_lines(spark, data_dir), _t(spark, data_dir).aliases)
+
+
+def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.table_status(spark, data_dir)
+
+
+def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the batch of raw exports into a new set of stored tables under the checkpoint root."""
+    t = _t(spark, data_dir)
+    return SK.refresh_tables(spark, _lines(spark, data_dir), t.aliases, _divisions(t),
+                             scratch_dir(spark, "refresh"))
+
+
+def merge_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the batch of raw exports into a copy of the stored tables under the checkpoint root."""
+    t = _t(spark, data_dir)
+    return SK.merge_new_exports(spark, _lines(spark, data_dir), t, _divisions(t), scratch_dir(spark, "merge"))
+
+
+# Data quality
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.profile_tables(_t(spark, data_dir))
+
+
+def branch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.branch_coverage(_t(spark, data_dir))
+
+
+def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.reconcile_revenue(t.category, t.monthly)
+
+
+def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_rows_report(_t(spark, data_dir))
+
+
+def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.subtotal_reconciliation(_t(spark, data_dir).products)
