@@ -32,6 +32,7 @@ from ledgerlens.sources import parsers as PR
 from ledgerlens.sources import report_lines as RL
 from ledgerlens.sources import sinks as SK
 from ledgerlens.sources.tables import Tables, load_tables, read_table
+from ledgerlens.streaming import live_revenue as LR
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -415,3 +416,14 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.subtotal_reconciliation(_t(spark, data_dir).products)
+
+
+# Streaming
+
+def live_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored product table as append-only input and return the live totals."""
+    work = scratch_dir(spark, "live-revenue")
+    source = f"{data_dir.rstrip('/')}/product_profitability.parque[t]"
+    q = LR.start_live_branch_revenue(spark, source, f"{work}/checkpoint", f"{work}/snapshot")
+    q.awaitTermination()
+    return LR.live_branch_revenue(spark, f"{work}/snapshot")
