@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 SOURCES = ("Cross-Sell", "Modifier Upsell", "Menu Engineering", "Bundle/Combo", "Branch Playbook",
            "Seasonal Strategy", "Channel Expansion", "Size Upsell")
 
-PRIORITY_ORDER = F.create_map(F.lit("HIGH"), F.lit(0), F.lit("MEDIUM"), F.lit(1), F.lit("LOW"), F.lit(2))
+PRIORITIES = ("HIGH", "MEDIUM", "LOW")
+
+
+def priority_rank(priority: Column) -> Column:
+    """0 for HIGH, 1 for MEDIUM, 2 for LOW, 3 for anything else."""
+    out = F.lit(len(PRIORITIES))
+    for i, p in reversed(list(enumerate(PRIORITIES))):
+        out = F.when(priority == p, i).otherwise(out)
+    return out
 
 
 def _fmt(c: Column) -> Column:
@@ -44,7 +52,7 @@ def prioritize_actions(sources: dict[str, DataFrame]) -> DataFrame:
                                                    F.when(seasonal, F.col("subject")), F.lit("Chain-wide")))
               .withColumn("category", F.col("source"))
               .withColumn("priority", F.coalesce(F.col("priority"), F.lit("MEDIUM"))))
-    w = Window.orderBy(PRIORITY_ORDER[F.col("priority")], F.col("source"), F.col("seq"))
+    w = Window.orderBy(priority_rank(F.col("priority")), F.col("source"), F.col("seq"))
     ranked = _sentences(filled).withColumn("rank", F.row_number().over(w))
     return ranked.select("rank", "source", "rule", "seq", "subject", "branch", "category", "priority",
                          "metric", "benchmark", "potential", "insight", "action")
