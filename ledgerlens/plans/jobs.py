@@ -19,6 +19,7 @@ from ledgerlens.operators import bundles as BU
 from ledgerlens.operators import channels as CH
 from ledgerlens.operators import clustering as CL
 from ledgerlens.operators import cross_sell as X
+from ledgerlens.operators import divisions as DV
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import menu as M
 from ledgerlens.operators import quality as Q
@@ -427,3 +428,9 @@ def live_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     q = LR.start_live_branch_revenue(spark, source, f"{work}/checkpoint", f"{work}/snapshot")
     q.awaitTermination()
     return LR.live_branch_revenue(spark, f"{work}/snapshot")
+
+
+# Menu sections
+
+def division_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DV.division_mix(_items(_t(spark, data_dir)))
