@@ -60,13 +60,17 @@ def validate_batch(lines: DataFrame, monthly: DataFrame) -> None:
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write the four tables into a new folder; an existing table there is an error, never deleted."""
     for name in TABLE_NAMES:
-        tables[name].write.mode("overwrite").parquet(table_path(out_dir, name))
+        tables[name].write.mode("errorifexists").parquet(table_path(out_dir, name))
 
 
 def refresh_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
                    out_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Parse a batch of exports, validate it, replace the stored tables and report their status."""
+    """Parse a batch of exports, validate it, write the new stored tables and report their status.
+
+    ``out_dir`` must be a new folder; readers switch to it once the status comes back.
+    """
     batch = unique_exports(lines)
     parsed = parse_exports(batch, aliases, divisions, cfg)
     validate_batch(batch, parsed["monthly_sales"])

@@ -2,8 +2,9 @@
 
 The stream keeps one state row per (branch, export file) in Spark's checkpointed state
 store, so distinct files per branch stay exact without keeping rows.  Each micro-batch
-writes the whole (small) state table to a snapshot path with overwrite, which makes a
-replayed batch harmless: a restart from the checkpoint never counts a row twice.
+publishes the whole (small) state table under its own batch id; a replayed batch rewrites
+only its own folder, so a restart from the checkpoint never counts a row twice, and
+readers take the latest batch.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def start_live_branch_revenue(spark: SparkSession, source_path: str, checkpoint_
                                                F.sum("profit").alias("profit"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_dir)
+        batch.write.mode("overwrite").parquet(f"{snapshot_dir}/batch={batch_id}")
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -38,6 +39,8 @@ def start_live_branch_revenue(spark: SparkSession, source_path: str, checkpoint_
 def live_branch_revenue(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Current per-branch totals from the latest published state."""
     snap = spark.read.parquet(snapshot_dir)
+    latest = snap.agg(F.max("batch").alias("batch"))
+    snap = snap.join(F.broadcast(latest), on="batch").drop("batch")
     return snap.groupBy("branch").agg(F.sum("qty").alias("qty"), F.sum("revenue").alias("revenue"),
                                       F.sum("profit").alias("profit"), F.count("file").alias("n_files"))
 
