@@ -22,19 +22,41 @@ def priority_rank(priority: Column) -> Column:
     return out
 
 
+# Plain-language action per rule.
+RULE_PHRASES = {
+    "FOOD_ATTACH": "Train staff to suggest food with every drink",
+    "MODIFIER_UPSELL": "Prompt paid add-ons (extra shot, syrups, milk swaps) at the till",
+    "KILL": "Remove the item from the menu",
+    "PROMOTE": "Promote the item: it earns well but sells little",
+    "REPRICE": "Raise the price or trim the cost: it sells well at a thin margin",
+    "BUNDLE": "Offer the drink and food as a bundle",
+    "FOOD_ATTACH_RATE": "Lift food attach toward the chain mean",
+    "MOD_ATTACH_RATE": "Lift add-on sales toward the chain mean",
+    "DELIVERY_PCT": "Start or push delivery",
+    "PROFIT_MARGIN": "Review costs and prices: margin trails the chain",
+    "SEASON": "Plan promotions and staffing for the season",
+    "RESILIENCE": "Copy this branch's low-season practices",
+    "LAUNCH_DELIVERY": "Launch delivery at this branch",
+    "SIZE_UPSELL": "Suggest the next cup size up",
+    "LARGE_SHARE": "Push large sizes at this branch",
+}
+
+
 def _fmt(c: Column) -> Column:
     return F.coalesce(F.format_number(c, 1), F.lit("n/a"))
 
 
 def _sentences(df: DataFrame) -> DataFrame:
     """Plain sentences from each action's figures."""
-    insight = F.concat_ws(" ", F.col("subject"), F.lit("at"), _fmt(F.col("metric")),
-                          F.when(F.col("benchmark").isNotNull(),
-                                 F.concat(F.lit("against "), _fmt(F.col("benchmark")))))
-    action = F.concat_ws(" ", F.lower(F.regexp_replace(F.col("rule"), "_", " ")), F.lit("-"),
-                         F.col("subject"),
-                         F.when(F.col("potential").isNotNull(),
-                                F.concat(F.lit("(potential "), _fmt(F.col("potential")), F.lit(")"))))
+    phrases = F.create_map(*[F.lit(x) for kv in RULE_PHRASES.items() for x in kv])
+    who = F.when(F.col("branch").isNotNull() & (F.col("branch") != F.col("subject")),
+                 F.concat(F.col("branch"), F.lit(", "))).otherwise(F.lit(""))
+    insight = F.concat(who, F.col("subject"), F.lit(": "), _fmt(F.col("metric")),
+                       F.when(F.col("benchmark").isNotNull(),
+                              F.concat(F.lit(" against "), _fmt(F.col("benchmark")))).otherwise(F.lit("")))
+    action = F.concat(F.coalesce(phrases[F.col("rule")], F.initcap(F.regexp_replace(F.col("rule"), "_", " "))),
+                      F.when(F.col("potential").isNotNull(),
+                             F.concat(F.lit(" (potential "), _fmt(F.col("potential")), F.lit(")"))).otherwise(F.lit("")))
     return df.withColumn("insight", insight).withColumn("action", action)
 
 
