@@ -207,7 +207,7 @@ def menu_score_actions(rankings: DataFrame, scores: DataFrame) -> DataFrame:
               F.col("qty") * F.col("avg_price") * 0.05, order=[F.col("rank")], part=3))
 
 
-# Reference statements for the rules, built on the analyses' own reference CTEs.
+# Cross-check statements for the rules, built on the analyses' own cross-check CTEs.
 
 def _action_sql(ctes: str, body: str) -> str:
     return f"""WITH {ctes},

@@ -1,6 +1,6 @@
-"""Reference SQL fragments shared by the per-query reference statements.
+"""SQL fragments shared by the per-query cross-check statements.
 
-Each query module keeps a reference statement beside its DataFrame code.  The statements
+Each query module keeps a cross-check statement beside its DataFrame code.  The statements
 run on DuckDB over the same Parquet tables, registered as views under their table names,
 and the tests compare both engines.
 """
