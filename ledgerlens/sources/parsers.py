@@ -5,7 +5,8 @@ line into events ("set the division to X", "clear the category") and carries the
 event of each level down the file with a window that ends one line back, so a closing
 subtotal still sees the context it closes.  Each event is a struct, so "cleared" is a
 value the window can carry rather than a NULL it would skip.  Windows are partitioned by
-file: one export is ordered inside one task, and many exports run in parallel.
+file and by chunk of lines (a segmented scan), so many exports run in parallel and one very
+long export is split over many tasks.
 """
 
 from __future__ import annotations
@@ -41,16 +42,37 @@ def _clear() -> Column:
     return F.struct(F.lit(None).cast("string").alias("v"))
 
 
-def carry(df: DataFrame, levels: dict[str, Column], include_current: bool = False) -> DataFrame:
-    """Replace each event column with the value carried down from earlier lines of its file."""
+# Lines per chunk of the carry-down scan: a file longer than this is split over tasks.
+CHUNK_LINES = 1 << 16
+
+
+def carry(df: DataFrame, levels: dict[str, Column], include_current: bool = False,
+          chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Replace each event column with the value carried down from earlier lines of its file.
+
+    A segmented scan, so no file has to fit one task: lines are cut into chunks of
+    ``chunk_lines``; each chunk carries its own events with a window, and the state a chunk
+    starts from is the last event of the chunks before it, read from a table with one row
+    per chunk.
+    """
     end = Window.currentRow if include_current else -1
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, end)
-    out = df
+    ev = df.withColumn("_chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)))
     for name, event in levels.items():
-        out = out.withColumn(f"_e_{name}", event)
+        ev = ev.withColumn(f"_e_{name}", event)
+    # Last event of every chunk, per level; the struct orders by line number first.
+    finals = ev.groupBy("file", "_chunk").agg(*[
+        F.max(F.when(F.col(f"_e_{n}").isNotNull(),
+                     F.struct(F.col("line_no").alias("n"), F.col(f"_e_{n}").alias("e")))).getField("e")
+        .alias(f"_f_{n}") for n in levels])
+    before = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = finals.select("file", "_chunk", *[F.last(f"_f_{n}", ignorenulls=True).over(before)
+                                                 .alias(f"_i_{n}") for n in levels])
+    w = Window.partitionBy("file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, end)
+    out = ev.join(incoming, on=["file", "_chunk"], how="left")
     for name in levels:
-        out = out.withColumn(name, F.last(f"_e_{name}", ignorenulls=True).over(w).getField("v"))
-    return out.drop(*[f"_e_{n}" for n in levels])
+        local = F.last(f"_e_{name}", ignorenulls=True).over(w)
+        out = out.withColumn(name, F.coalesce(local, F.col(f"_i_{name}")).getField("v"))
+    return out.drop("_chunk", *[f"_e_{n}" for n in levels], *[f"_i_{n}" for n in levels])
 
 
 def _lines_of(lines: DataFrame, kind: str) -> DataFrame:
@@ -64,7 +86,7 @@ def _branch_lookup(df: DataFrame, aliases: DataFrame, name: Column) -> DataFrame
 
 
 def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
-                               cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+                               cfg: Config = DEFAULT_CONFIG, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Product and subtotal rows of product profit exports.
 
     Headings are, in this order: a known branch alias, a service type, a category, a known
@@ -98,7 +120,7 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
                 .when((k == "t") & (c <= level), _clear()))
 
     ctx = carry(df, {"branch": ev(1, "b", F.col("_known_branch")), "service_type": ev(2, "s", f),
-                     "category": ev(3, "c", f), "division": ev(4, "d", f)})
+                     "category": ev(3, "c", f), "division": ev(4, "d", f)}, chunk_lines=chunk_lines)
     qty, price, cost, profit = _num(1), _num(2), _num(4), _num(6)
     rows = ctx.filter((k == "t") | ((k == "p") & F.col("branch").isNotNull() & (F.col("n_cells") >= 7)
                                      & ((qty != 0) | (cost != 0) | (profit != 0))))
@@ -111,7 +133,7 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
         F.when(k == "t", "subtotal").otherwise("product").alias("row_type"), "file")
 
 
-def load_sales_by_group(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def load_sales_by_group(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Product, group, division and branch total rows of sales-by-group exports.
 
     Branches are looked up by alias and unknown names pass through.  A group total falls
@@ -133,7 +155,7 @@ def load_sales_by_group(lines: DataFrame, aliases: DataFrame) -> DataFrame:
         "branch": F.when(k == "b", _set(branch_name)).when(k == "tb", _clear()),
         "division": F.when(k == "d", _set(F.substr(f, F.lit(11)))).when(k.isin("b", "td", "tb"), _clear()),
         "product_group": F.when(k == "g", _set(F.substr(f, F.lit(8)))).when(k.isin("b", "d", "td", "tb"), _clear()),
-    })
+    }, chunk_lines=chunk_lines)
     qty, revenue = _num(2), _num(3)
     group_label = F.regexp_replace(F.split_part(f, F.lit(":"), F.lit(2)), r"^\s+|\s+$", "")
     grp = F.coalesce(F.col("product_group"), group_label)
@@ -152,7 +174,7 @@ def load_sales_by_group(lines: DataFrame, aliases: DataFrame) -> DataFrame:
         .otherwise("product").alias("row_type"), "file")
 
 
-def load_category_summary(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def load_category_summary(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Category and branch total rows of category summary exports.
 
     A known branch alias opens a block that stays open across page breaks until
@@ -163,7 +185,8 @@ def load_category_summary(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     f = F.col("first")
     is_branch = F.col("_known_branch").isNotNull()
     is_total = ~is_branch & f.startswith("Total By Branch:")
-    ctx = carry(df, {"branch": F.when(is_branch, _set(F.col("_known_branch"))).when(is_total, _clear())})
+    ctx = carry(df, {"branch": F.when(is_branch, _set(F.col("_known_branch"))).when(is_total, _clear())},
+                chunk_lines=chunk_lines)
     rows = ctx.filter(is_total | (~is_branch & F.col("branch").isNotNull()))
     cost, profit = _num(4), _num(6)
     return rows.select(
@@ -173,7 +196,7 @@ def load_category_summary(lines: DataFrame, aliases: DataFrame) -> DataFrame:
         F.when(is_total, "branch_total").otherwise("category").alias("row_type"), "file")
 
 
-def load_monthly_sales(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def load_monthly_sales(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Twelve zero-filled month rows per branch, year and file of monthly sales exports.
 
     Header lines switch between the January–September block and the October–December
@@ -188,7 +211,7 @@ def load_monthly_sales(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     header_a = F.array_contains(F.col("cells"), MONTH_NAMES[0])
     header_b = F.array_contains(F.col("cells"), MONTH_NAMES[9])
     ctx = carry(df, {"_block": F.when(header_a, _set(F.lit("A"))).when(header_b, _set(F.lit("B"))),
-                     "_year": F.when(is_year, _set(c0))}, include_current=True)
+                     "_year": F.when(is_year, _set(c0))}, include_current=True, chunk_lines=chunk_lines)
     name = F.when(c1 != "", c1).when(~is_year & (c0 != "") & (c0 != "Total"), c0)
     vals = F.filter(F.slice(F.col("cells"), 3, 10_000), lambda x: x != "")
     rows = (ctx.filter(~header_a & ~header_b & name.isNotNull() & (name != "Total") & F.col("_year").isNotNull())

@@ -144,3 +144,23 @@ def test_export_manifest_copies(spark):
         "u/monthly_sales_1 (2).csv": ("monthly_sales", 5, 2, "u/monthly_sales_1 (1).csv"),
         "u/Category_Summary_2.csv": ("category_summary", 5, 2, None),
         "u/notes.csv": ("unknown", 1, 0, None)}
+
+
+def test_parsing_does_not_depend_on_chunk_size(spark):
+    monthly = ["Chain,,,", "Comparative Monthly Sales,,,", ",,January,February,March,April,May,June,July,August,September",
+               "2030,Chain - North Yard,1,2,3,4,5,6,7,8,9", ",Chain South Pier,1,1,1,1,1,1,1,1,1",
+               "2031,Chain - North Yard,4,0,0,0,0,0,0,0,0", ",,October,November,December,Total By Year",
+               "2030,Chain - North Yard,10,11,12,78", ",Chain South Pier,2,2,2,15", "2031,Chain - North Yard,0,0,0,4"]
+    lines = _lines(spark, {"up/product_profit_1.csv": PRODUCT_EXPORT, "up/monthly_sales_1.csv": monthly})
+    divisions = spark.createDataFrame([("HOT BAR",), ("BAKERY",)], "division string")
+    al = _aliases(spark)
+
+    def run(chunk):
+        p = PR.load_product_profitability(lines, al, divisions, chunk_lines=chunk).collect()
+        m = PR.load_monthly_sales(lines, al, chunk_lines=chunk).collect()
+        return sorted(map(tuple, p), key=str), sorted(map(tuple, m), key=str)
+
+    whole = run(1 << 16)
+    assert len(whole[1]) == 36
+    for chunk in (1, 2, 3, 5):
+        assert run(chunk) == whole
