@@ -158,9 +158,17 @@ def declining_branches(rows: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
             .withColumn("decline_pct", (F.lit(1.0) - F.col("h2") / F.col("h1")) * 100))
 
 
-def forecast_vs_actual(monthly: DataFrame, forecast: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Base-year actuals, forecasts and positive next-year actuals per month, chain-wide."""
+def forecast_vs_actual(monthly: DataFrame, forecast: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                       branch: str | None = None) -> DataFrame:
+    """Base-year actuals, forecasts and positive next-year actuals per month.
+
+    Chain-wide by default, or for one branch.  Actuals cover every branch with sales while
+    forecasts cover the fitted branches only, so both branch counts are reported.
+    """
     spark = monthly.sparkSession
+    if branch is not None:
+        monthly = monthly.filter(F.col("branch") == branch)
+        forecast = forecast.filter(F.col("branch") == branch)
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month_num"))
     base = (monthly.filter(F.col("year") == cfg.base_year).groupBy("month_num")
             .agg(dbl(F.sum("sales")).alias("actual_base"),
