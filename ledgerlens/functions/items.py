@@ -38,9 +38,11 @@ def standalone(items: DataFrame) -> DataFrame:
 
 
 def size_of(product: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
-    """The size word a name ends with after a space, else NULL."""
-    pattern = r"(?s) (" + "|".join(cfg.sizes) + r")$"
-    return F.nullif(F.regexp_extract(product, pattern, 1), F.lit(""))
+    """The size word a name ends with after a space, else NULL (plain suffix tests, no regex)."""
+    out = F.lit(None).cast("string")
+    for size in reversed(cfg.sizes):
+        out = F.when(product.endswith(" " + size), F.lit(size)).otherwise(out)
+    return out
 
 
 def base_of(product: Column, cfg: Config = DEFAULT_CONFIG) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import dbl, month_name, r1, rank_window_filter, ratio_or_zero
+from ledgerlens.operators.branch_stats import branch_item_stats
 from ledgerlens.operators.cross_sell import tenths_mean
 from ledgerlens.operators.regions import attach_region
 from ledgerlens.operators.sql_common import ITEMS_CTE, REGIONS_CTE, r1_sql
@@ -19,7 +20,7 @@ def _sum0(cond: Column, col: str) -> Column:
 
 
 def branch_scorecard(items: DataFrame, category: DataFrame, aliases: DataFrame,
-                     cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+                     cfg: Config = DEFAULT_CONFIG, stats: DataFrame | None = None) -> DataFrame:
     """One row per branch of the category summary with its playbook metrics.
 
     Revenue and profit come from the category summary; attach rates and channel shares
@@ -31,15 +32,9 @@ def branch_scorecard(items: DataFrame, category: DataFrame, aliases: DataFrame,
               .groupBy("branch")
               .agg(dbl(F.sum("revenue")).alias("total_revenue"),
                    dbl(F.sum("profit")).alias("total_profit")))
-    mod = F.col("is_modifier")
-    bev = ~mod & (F.col("category") == cfg.beverage_category)
-    food = (F.col("category") == cfg.food_category) & ~F.col("is_topping")
-    chan = F.col("service_type")
-    per = items.groupBy("branch").agg(
-        _sum0(bev, "qty").alias("bev_qty"), _sum0(food, "qty").alias("food_qty"),
-        _sum0(mod, "qty").alias("mod_qty"),
-        _sum0(~mod & (chan == cfg.delivery_channel), "revenue").alias("delivery_revenue"),
-        _sum0(~mod & (chan == cfg.table_channel), "revenue").alias("table_revenue"))
+    per = (stats if stats is not None else branch_item_stats(items, cfg)).select(
+        "branch", "bev_qty", "food_qty", "mod_qty",
+                                               "delivery_revenue", "table_revenue")
     z = F.lit(0.0)
     joined = totals.join(per, on="branch", how="left")
     rev = F.col("total_revenue")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import dbl, r1, rank_window_filter, ratio_or_zero
 from ledgerlens.operators.cross_sell import tenths_mean
+from ledgerlens.operators.branch_stats import branch_item_stats
 from ledgerlens.operators.regions import attach_region
 from ledgerlens.operators.sql_common import ITEMS_CTE, REGIONS_CTE, r1_sql
 
@@ -16,18 +17,14 @@ def _sum0(cond: Column, col: str) -> Column:
     return F.coalesce(dbl(F.sum(F.when(cond, F.col(col)))), F.lit(0.0))
 
 
-def channel_mix(items: DataFrame, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def channel_mix(items: DataFrame, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                stats: DataFrame | None = None) -> DataFrame:
     """Standalone revenue and units per branch and channel, with delivery and table shares.
 
-    A conditional aggregate over the three configured channels does the pivot in one pass
-    with a fixed output schema.
+    The channel sums come from the shared per-branch aggregate, a pivot with a fixed
+    schema over the three configured channels.
     """
-    st = F.col("service_type")
-    chans = [("takeaway", cfg.takeaway_channel), ("table", cfg.table_channel),
-             ("delivery", cfg.delivery_channel)]
-    aggs = [_sum0(st == v, "revenue").alias(f"{k}_revenue") for k, v in chans] + \
-           [_sum0(st == v, "qty").alias(f"{k}_qty") for k, v in chans]
-    mix = (items.filter(~F.col("is_modifier") & st.isNotNull()).groupBy("branch").agg(*aggs)
+    mix = ((stats if stats is not None else branch_item_stats(items, cfg)).filter(F.col("n_chan") > 0)
            .withColumn("total_revenue", F.col("takeaway_revenue") + F.col("table_revenue")
                        + F.col("delivery_revenue")))
     tot = F.col("total_revenue")

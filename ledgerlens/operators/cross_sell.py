@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import dbl, r1, rank_window_filter, ratio
+from ledgerlens.operators.branch_stats import branch_item_stats
 from ledgerlens.operators.regions import attach_region
 from ledgerlens.operators.sql_common import ITEMS_CTE, REGIONS_CTE, r1_sql
 
@@ -34,20 +35,16 @@ def _is_food(cfg: Config) -> Column:
     return (F.col("category") == cfg.food_category) & ~F.col("is_topping")
 
 
-def cross_sell_matrix(items: DataFrame, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def cross_sell_matrix(items: DataFrame, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                      stats: DataFrame | None = None) -> DataFrame:
     """Per branch: standalone beverage and non-topping food volume, revenue and profit.
 
     Food modifiers count as food.  ``food_attach_rate`` is food units per 100 beverage
     units and ``food_revenue_share`` the food share of both, each rounded to one decimal.
     """
-    bev, food = _is_bev(cfg), _is_food(cfg)
-    agg = (items.filter(bev | food).groupBy("branch")
-           .agg(_sum_if(bev, "qty").alias("bev_qty"), _sum_if(bev, "revenue").alias("bev_revenue"),
-                _sum_if(bev, "profit").alias("bev_profit"), _sum_if(food, "qty").alias("food_qty"),
-                _sum_if(food, "revenue").alias("food_revenue"),
-                _sum_if(food, "profit").alias("food_profit")))
+    agg = (stats if stats is not None else branch_item_stats(items, cfg)).filter(F.col("n_cross") > 0)
     out = agg.select(
-        "*",
+        "branch", "bev_qty", "bev_revenue", "bev_profit", "food_qty", "food_revenue", "food_profit",
         r1(ratio(F.col("food_qty"), F.col("bev_qty")) * 100).alias("food_attach_rate"),
         r1(ratio(F.col("food_revenue"), F.col("bev_revenue") + F.col("food_revenue")) * 100)
         .alias("food_revenue_share"))
@@ -70,13 +67,11 @@ def cross_sell_gaps(matrix: DataFrame) -> DataFrame:
             .withColumn("potential_qty", F.col("bev_qty") * F.col("gap") / 100))
 
 
-def modifier_attach(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def modifier_attach(items: DataFrame, cfg: Config = DEFAULT_CONFIG, stats: DataFrame | None = None) -> DataFrame:
     """Per branch: modifiers of any category against standalone beverage units."""
-    mod, bev = F.col("is_modifier"), _is_bev(cfg)
-    agg = (items.filter(mod | bev).groupBy("branch")
-           .agg(_sum_if(mod, "qty").alias("mod_qty"), _sum_if(mod, "revenue").alias("mod_revenue"),
-                _sum_if(bev, "qty").alias("bev_qty")))
-    rated = agg.withColumn("mod_attach_rate", r1(ratio(F.col("mod_qty"), F.col("bev_qty")) * 100))
+    rated = ((stats if stats is not None else branch_item_stats(items, cfg)).filter(F.col("n_modbev") > 0)
+             .select("branch", "mod_qty", "mod_revenue", "bev_qty")
+             .withColumn("mod_attach_rate", r1(ratio(F.col("mod_qty"), F.col("bev_qty")) * 100)))
     mean = rated.agg(tenths_mean(F.col("mod_attach_rate")).alias("chain_mean"))
     return (rated.crossJoin(F.broadcast(mean))
             .withColumn("gap", F.col("chain_mean") - F.col("mod_attach_rate"))

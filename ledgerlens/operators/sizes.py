@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import dbl, r1, ratio
 from ledgerlens.functions.items import sized_items
+from ledgerlens.operators.branch_stats import branch_item_stats
 from ledgerlens.operators.cross_sell import tenths_mean
 from ledgerlens.operators.sql_common import ITEMS_CTE, r1_sql
 
@@ -31,13 +32,10 @@ def size_distribution(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
                     r1(ratio(F.col("qty"), F.col("all_qty")) * 100).alias("pct_of_total")))
 
 
-def branch_size_mix(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def branch_size_mix(items: DataFrame, cfg: Config = DEFAULT_CONFIG, stats: DataFrame | None = None) -> DataFrame:
     """Units per branch and size, the large and small shares and the chain mean large share."""
-    small, medium, large = cfg.sizes
-    sz = F.col("size")
-    per = sized_items(items, cfg).groupBy("branch").agg(
-        _sum0(sz == small, "qty").alias("small_qty"), _sum0(sz == medium, "qty").alias("medium_qty"),
-        _sum0(sz == large, "qty").alias("large_qty"))
+    per = ((stats if stats is not None else branch_item_stats(items, cfg)).filter(F.col("n_sized") > 0)
+           .select("branch", "small_qty", "medium_qty", "large_qty"))
     per = (per.withColumn("total", F.col("small_qty") + F.col("medium_qty") + F.col("large_qty"))
            .withColumn("large_pct", r1(ratio(F.col("large_qty"), F.col("total")) * 100))
            .withColumn("small_pct", r1(ratio(F.col("small_qty"), F.col("total")) * 100)))

@@ -25,31 +25,56 @@ from ledgerlens.operators import menu as M
 from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
+from ledgerlens.operators.branch_stats import branch_item_stats
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import Tables, load_tables
 
 
-def revenue_actions(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The eight revenue analyses' action tables, keyed by source label."""
-    gaps = X.cross_sell_gaps(X.cross_sell_matrix(items, t.aliases, cfg))
-    quad = M.menu_quadrants(items, cfg)
-    dist = SZ.size_distribution(items, cfg)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the shared checkpoint folder and cut its lineage.
+
+    Used only for aggregated results (one row per branch, product, size or action), so
+    later plans stay small and the detail rows are aggregated once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def revenue_actions(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                    materialized: bool = False) -> dict[str, DataFrame]:
+    """The eight revenue analyses' action tables, keyed by source label.
+
+    With ``materialized`` the shared aggregates are computed once and checkpointed, and
+    every rule reads those small results instead of re-planning the whole lineage.
+    """
+    m = materialize if materialized else _keep
+    stats = m(branch_item_stats(items, cfg))
+    gaps = m(X.cross_sell_gaps(X.cross_sell_matrix(items, t.aliases, cfg, stats=stats)))
+    quad = m(M.menu_quadrants(items, cfg))
+    dist = m(SZ.size_distribution(items, cfg))
+    chain = m(S.chain_monthly(t.monthly, cfg))
     return {
         "Cross-Sell": R.cross_sell_actions(gaps, cfg),
-        "Modifier Upsell": R.modifier_actions(X.modifier_attach(items, cfg), cfg),
+        "Modifier Upsell": R.modifier_actions(m(X.modifier_attach(items, cfg, stats=stats)), cfg),
         "Menu Engineering": R.quadrant_actions(M.menu_kill_list(quad, cfg), M.quadrant_rankings(quad)),
-        "Bundle/Combo": R.bundle_actions(BU.bundle_pricing(BU.bundle_candidates(items, cfg), cfg), cfg),
-        "Branch Playbook": R.playbook_actions(B.branch_scorecard(items, t.category, t.aliases, cfg), cfg),
-        "Seasonal Strategy": R.seasonal_actions(S.season_summary(S.chain_monthly(t.monthly, cfg), cfg),
-                                                S.trough_resilience(t.monthly, cfg), cfg),
-        "Channel Expansion": R.channel_actions(CH.delivery_whitespace(CH.channel_mix(items, t.aliases, cfg),
-                                                                      cfg), cfg),
+        "Bundle/Combo": R.bundle_actions(m(BU.bundle_pricing(BU.bundle_candidates(items, cfg), cfg)), cfg),
+        "Branch Playbook": R.playbook_actions(
+            m(B.branch_scorecard(items, t.category, t.aliases, cfg, stats=stats)), cfg),
+        "Seasonal Strategy": R.seasonal_actions(S.season_summary(chain, cfg),
+                                                m(S.trough_resilience(t.monthly, cfg)), cfg),
+        "Channel Expansion": R.channel_actions(
+            CH.delivery_whitespace(m(CH.channel_mix(items, t.aliases, cfg, stats=stats)), cfg), cfg),
         "Size Upsell": R.size_actions(dist, SZ.size_upgrade_revenue(dist, cfg),
-                                      SZ.branch_size_mix(items, cfg), cfg),
+                                      m(SZ.branch_size_mix(items, cfg, stats=stats)), cfg),
     }
 
 
-def prioritized(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    return P.prioritize_actions(revenue_actions(t, items, cfg))
+def prioritized(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG, materialized: bool = True) -> DataFrame:
+    return P.prioritize_actions(revenue_actions(t, items, cfg, materialized))
 
 
 def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
