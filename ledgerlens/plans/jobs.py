@@ -331,8 +331,11 @@ def top_urgent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = PL.run_all(spark, data_dir)
-    return r["executive_kpis"]
+    t = _t(spark, data_dir)
+    r = PL.revenue_analyses(t, _items(t), materialized=True)
+    r["prioritize_actions"] = P.prioritize_actions(PL.actions_from(r))
+    r["fit_forecast"] = FC.fit_metrics(FC.fit_forecast(FC.forecast_rows(t.monthly)))
+    return PL.executive_kpis(r)
 
 
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Run every analysis, model and rule over one shared load of the stored tables.
 
-The tagged item rows feed most results, so they are persisted once; everything else stays
-lazy until the caller acts on a result.
+The item rows are scanned with pushed-down filters rather than cached: at scale a
+re-scan of the pruned columns is cheaper than holding the detail rows.  What is shared
+is the small aggregated results (per-branch statistics, the menu grain, sizes, months),
+which are checkpointed once to the shared checkpoint folder; later steps read those,
+which keeps plans small and survives lost executors.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ledgerlens.operators import bundles as BU
 from ledgerlens.operators import channels as CH
 from ledgerlens.operators import clustering as CL
 from ledgerlens.operators import cross_sell as X
+from ledgerlens.operators import divisions as DV
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import menu as M
 from ledgerlens.operators import report as P
@@ -44,33 +47,53 @@ def _keep(df: DataFrame) -> DataFrame:
     return df
 
 
-def revenue_actions(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
-                    materialized: bool = False) -> dict[str, DataFrame]:
-    """The eight revenue analyses' action tables, keyed by source label.
+def actions_from(r: dict[str, DataFrame], cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The eight revenue analyses' action tables from their analysis results, keyed by source."""
+    return {
+        "Cross-Sell": R.cross_sell_actions(r["cross_sell_gaps"], cfg),
+        "Modifier Upsell": R.modifier_actions(r["modifier_attach"], cfg),
+        "Menu Engineering": R.quadrant_actions(r["menu_kill_list"], r["quadrant_rankings"]),
+        "Bundle/Combo": R.bundle_actions(r["bundle_pricing"], cfg),
+        "Branch Playbook": R.playbook_actions(r["branch_scorecard"], cfg),
+        "Seasonal Strategy": R.seasonal_actions(r["season_summary"], r["trough_resilience"], cfg),
+        "Channel Expansion": R.channel_actions(r["delivery_whitespace"], cfg),
+        "Size Upsell": R.size_actions(r["size_distribution"], r["size_upgrade_revenue"], r["branch_size_mix"], cfg),
+    }
 
-    With ``materialized`` the shared aggregates are computed once and checkpointed, and
-    every rule reads those small results instead of re-planning the whole lineage.
+
+def revenue_analyses(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                     materialized: bool = False) -> dict[str, DataFrame]:
+    """The analysis results the action rules read.
+
+    With ``materialized`` the per-branch statistics and every aggregated result are
+    checkpointed once, so the rules and the action table plan over small inputs and the
+    detail rows are aggregated once per grain.
     """
     m = materialize if materialized else _keep
     stats = m(branch_item_stats(items, cfg))
-    gaps = m(X.cross_sell_gaps(X.cross_sell_matrix(items, t.aliases, cfg, stats=stats)))
-    quad = m(M.menu_quadrants(items, cfg))
-    dist = m(SZ.size_distribution(items, cfg))
-    chain = m(S.chain_monthly(t.monthly, cfg))
-    return {
-        "Cross-Sell": R.cross_sell_actions(gaps, cfg),
-        "Modifier Upsell": R.modifier_actions(m(X.modifier_attach(items, cfg, stats=stats)), cfg),
-        "Menu Engineering": R.quadrant_actions(M.menu_kill_list(quad, cfg), M.quadrant_rankings(quad)),
-        "Bundle/Combo": R.bundle_actions(m(BU.bundle_pricing(BU.bundle_candidates(items, cfg), cfg)), cfg),
-        "Branch Playbook": R.playbook_actions(
-            m(B.branch_scorecard(items, t.category, t.aliases, cfg, stats=stats)), cfg),
-        "Seasonal Strategy": R.seasonal_actions(S.season_summary(chain, cfg),
-                                                m(S.trough_resilience(t.monthly, cfg)), cfg),
-        "Channel Expansion": R.channel_actions(
-            CH.delivery_whitespace(m(CH.channel_mix(items, t.aliases, cfg, stats=stats)), cfg), cfg),
-        "Size Upsell": R.size_actions(dist, SZ.size_upgrade_revenue(dist, cfg),
-                                      m(SZ.branch_size_mix(items, cfg, stats=stats)), cfg),
-    }
+    r: dict[str, DataFrame] = {}
+    r["cross_sell_gaps"] = m(X.cross_sell_gaps(X.cross_sell_matrix(items, t.aliases, cfg, stats=stats)))
+    r["modifier_attach"] = m(X.modifier_attach(items, cfg, stats=stats))
+    r["menu_quadrants"] = m(M.menu_quadrants(items, cfg))
+    r["menu_kill_list"] = M.menu_kill_list(r["menu_quadrants"], cfg)
+    r["quadrant_rankings"] = M.quadrant_rankings(r["menu_quadrants"])
+    r["bundle_candidates"] = m(BU.bundle_candidates(items, cfg))
+    r["bundle_pricing"] = BU.bundle_pricing(r["bundle_candidates"], cfg)
+    r["branch_scorecard"] = m(B.branch_scorecard(items, t.category, t.aliases, cfg, stats=stats))
+    r["chain_monthly"] = m(S.chain_monthly(t.monthly, cfg))
+    r["season_summary"] = S.season_summary(r["chain_monthly"], cfg)
+    r["trough_resilience"] = m(S.trough_resilience(t.monthly, cfg))
+    r["channel_mix"] = m(CH.channel_mix(items, t.aliases, cfg, stats=stats))
+    r["delivery_whitespace"] = CH.delivery_whitespace(r["channel_mix"], cfg)
+    r["size_distribution"] = m(SZ.size_distribution(items, cfg))
+    r["size_upgrade_revenue"] = SZ.size_upgrade_revenue(r["size_distribution"], cfg)
+    r["branch_size_mix"] = m(SZ.branch_size_mix(items, cfg, stats=stats))
+    return r
+
+
+def revenue_actions(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                    materialized: bool = False) -> dict[str, DataFrame]:
+    return actions_from(revenue_analyses(t, items, cfg, materialized), cfg)
 
 
 def prioritized(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG, materialized: bool = True) -> DataFrame:
@@ -78,38 +101,25 @@ def prioritized(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG, mater
 
 
 def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Every named result over one load; the models are fitted here, the rest stays lazy."""
+    """Every named result over one load; shared aggregates are checkpointed, models fitted here."""
     t = load_tables(spark, data_dir)
-    items = tag_items(t.products, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    r: dict[str, DataFrame] = {"tag_items": items, "split_sizes": split_sizes(items, cfg)}
+    items = tag_items(t.products, cfg)
+    r = revenue_analyses(t, items, cfg, materialized=True)
+    r["tag_items"] = items
+    r["split_sizes"] = split_sizes(items, cfg)
     r["cross_sell_matrix"] = X.cross_sell_matrix(items, t.aliases, cfg)
-    r["cross_sell_gaps"] = X.cross_sell_gaps(r["cross_sell_matrix"])
-    r["modifier_attach"] = X.modifier_attach(items, cfg)
     r["top_modifiers"] = X.top_modifiers(items, cfg)
-    r["menu_quadrants"] = M.menu_quadrants(items, cfg)
-    r["menu_kill_list"] = M.menu_kill_list(r["menu_quadrants"], cfg)
-    r["quadrant_rankings"] = M.quadrant_rankings(r["menu_quadrants"])
-    r["bundle_candidates"] = BU.bundle_candidates(items, cfg)
-    r["bundle_pricing"] = BU.bundle_pricing(r["bundle_candidates"], cfg)
-    r["branch_scorecard"] = B.branch_scorecard(items, t.category, t.aliases, cfg)
     r["branch_top_products"] = B.branch_top_products(items, cfg)
     r["branch_peak_trough"] = B.branch_peak_trough(t.monthly, cfg)
     r["branch_vs_chain"] = B.branch_vs_chain(r["branch_scorecard"])
-    r["chain_monthly"] = S.chain_monthly(t.monthly, cfg)
-    r["season_summary"] = S.season_summary(r["chain_monthly"], cfg)
-    r["trough_resilience"] = S.trough_resilience(t.monthly, cfg)
-    r["channel_mix"] = CH.channel_mix(items, t.aliases, cfg)
-    r["delivery_whitespace"] = CH.delivery_whitespace(r["channel_mix"], cfg)
-    r["size_distribution"] = SZ.size_distribution(items, cfg)
-    r["branch_size_mix"] = SZ.branch_size_mix(items, cfg)
     r["full_size_ladders"] = SZ.full_size_ladders(items, cfg)
-    r["size_upgrade_revenue"] = SZ.size_upgrade_revenue(r["size_distribution"], cfg)
-    r["menu_scores"] = M.menu_scores(items, cfg)
+    r["division_mix"] = DV.division_mix(items)
+    r["menu_scores"] = materialize(M.menu_scores(items, cfg))
     r["menu_score_rankings"] = M.menu_score_rankings(r["menu_scores"])
     r["menu_class_summary"] = M.menu_class_summary(r["menu_scores"])
     r["menu_map"] = M.menu_map(r["menu_scores"])
     r["menu_power_histogram"] = M.menu_power_histogram(r["menu_scores"], cfg)
-    rows = FC.forecast_rows(t.monthly, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(FC.forecast_rows(t.monthly, cfg))
     fit = FC.fit_forecast(rows, cfg)
     r["forecast_features"] = rows.select("branch", "month_num", "sales", *FC.FEATURES)
     r["fit_forecast"] = FC.fit_metrics(fit)
@@ -117,12 +127,11 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     r["forecast_drivers"] = FC.forecast_drivers(spark, fit)
     r["declining_branches"] = FC.declining_branches(rows, cfg)
     r["forecast_vs_actual"] = FC.forecast_vs_actual(t.monthly, r["forecast_sales"], cfg)
-    r["branch_features"] = CL.branch_features(t.category, items, t.aliases, cfg)
+    r["branch_features"] = materialize(CL.branch_features(t.category, items, t.aliases, cfg))
     r["standardize_features"] = CL.standardize_features(r["branch_features"])
     r["cluster_branches"] = CL.cluster_branches(r["standardize_features"], r["branch_features"], cfg)
     r["cluster_profiles"] = CL.cluster_profiles(r["branch_features"], r["cluster_branches"])
-    acts = revenue_actions(t, items, cfg)
-    r["prioritize_actions"] = P.prioritize_actions(acts)
+    r["prioritize_actions"] = materialize(P.prioritize_actions(actions_from(r, cfg)))
     r["forecast_actions"] = R.forecast_actions(r["fit_forecast"], r["declining_branches"])
     r["cluster_actions"] = R.cluster_actions(r["cluster_profiles"])
     r["menu_score_actions"] = R.menu_score_actions(r["menu_score_rankings"], r["menu_scores"])
@@ -130,12 +139,16 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
                                                      r["prioritize_actions"])
     r["action_distribution"] = P.action_distribution(r["prioritize_actions"])
     r["top_urgent_actions"] = P.top_urgent_actions(r["prioritize_actions"])
-    r["executive_kpis"] = P.executive_kpis(r["prioritize_actions"], r["cross_sell_gaps"],
-                                           r["modifier_attach"], r["size_upgrade_revenue"],
-                                           r["delivery_whitespace"], r["menu_kill_list"], r["fit_forecast"])
+    r["executive_kpis"] = executive_kpis(r)
     return r
 
 
+def executive_kpis(r: dict[str, DataFrame]) -> DataFrame:
+    return P.executive_kpis(r["prioritize_actions"], r["cross_sell_gaps"], r["modifier_attach"],
+                            r["size_upgrade_revenue"], r["delivery_whitespace"], r["menu_kill_list"],
+                            r["fit_forecast"])
+
+
 def result_counts(results: dict[str, DataFrame]) -> DataFrame:
     """Row count of every result, as one lazy union of count aggregates."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows")
