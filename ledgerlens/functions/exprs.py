@@ -64,3 +64,16 @@ def seq_number(df: DataFrame, order: list[Column]) -> DataFrame:
     Only for action tables, which hold a handful of rows per branch or rule.
     """
     return df.withColumn("seq", F.row_number().over(Window.orderBy(*order)))
+
+
+# Largest dimension, in rows, that is broadcast to every task without further checks.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a dimension only after counting it; a larger one is left to the planner.
+
+    Counting a dimension table is one cheap job, and it bounds what every task receives.
+    Beyond the bound adaptive execution picks the join and splits skewed partitions.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

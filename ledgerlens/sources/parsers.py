@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, MONTH_NAMES, Config
+from ledgerlens.functions.exprs import broadcast_if_small
 from ledgerlens.sources.report_lines import content_lines, drop_noise
 
 MONEY = "decimal(20,4)"
@@ -81,7 +82,7 @@ def _lines_of(lines: DataFrame, kind: str) -> DataFrame:
 
 def _branch_lookup(df: DataFrame, aliases: DataFrame, name: Column) -> DataFrame:
     """Canonical branch of a raw name printed in a line, NULL when it is not a known alias."""
-    dim = aliases.select(F.col("raw_name").alias("_raw"), F.col("branch").alias("_known_branch"))
+    dim = broadcast_if_small(aliases.select(F.col("raw_name").alias("_raw"), F.col("branch").alias("_known_branch")))
     return df.withColumn("_raw", name).join(dim, on="_raw", how="left").drop("_raw")
 
 
@@ -96,7 +97,8 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
     always cost + profit, because the export prints large totals divided by 10 or 100.
     """
     df = _branch_lookup(_lines_of(lines, "product_profit"), aliases, F.col("first"))
-    known_div = divisions.select(F.col("division").alias("_div")).distinct().withColumn("_is_div", F.lit(True))
+    known_div = broadcast_if_small(divisions.select(F.col("division").alias("_div")).distinct()
+                                   .withColumn("_is_div", F.lit(True)))
     df = df.join(known_div, df["first"] == known_div["_div"], "left").drop("_div")
     f = F.col("first")
     services = [cfg.takeaway_channel, cfg.table_channel, cfg.delivery_channel]

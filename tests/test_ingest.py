@@ -164,3 +164,18 @@ def test_parsing_does_not_depend_on_chunk_size(spark):
     assert len(whole[1]) == 36
     for chunk in (1, 2, 3, 5):
         assert run(chunk) == whole
+
+
+def test_refresh_rejects_a_batch_without_every_report_kind(spark):
+    import tempfile
+
+    import pytest
+
+    from ledgerlens.sources.sinks import refresh_tables
+    lines = _lines(spark, {"up/product_profit_1.csv": PRODUCT_EXPORT})
+    divisions = spark.createDataFrame([("HOT BAR",)], "division string")
+    out = tempfile.mkdtemp(prefix="refresh-test-")
+    with pytest.raises(ValueError, match="no export of kind"):
+        refresh_tables(spark, lines, _aliases(spark), divisions, out)
+    import os
+    assert os.listdir(out) == []
