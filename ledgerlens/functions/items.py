@@ -74,3 +74,25 @@ def sized_items(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
             .withColumn("size", size_of(p, cfg))
             .filter(F.col("size").isNotNull())
             .withColumn("base_product", base_of(p, cfg)))
+
+
+TAG_ITEMS_SQL = """
+SELECT branch, service_type, category, division, product, qty, revenue, cost, profit,
+       (starts_with(product, 'ADD ') OR starts_with(product, 'REPLACE ') OR starts_with(product, 'DECAFE'))
+         AS is_modifier,
+       coalesce(contains(product, 'COMBO') AND category = 'FOOD' AND revenue = 0, false) AS is_topping
+FROM product_profitability WHERE row_type = 'product'
+"""
+
+SPLIT_SIZES_SQL = """
+WITH p AS (SELECT DISTINCT product FROM product_profitability WHERE row_type = 'product'),
+s AS (SELECT product,
+        CASE WHEN ends_with(product, ' SMALL') THEN 'SMALL' WHEN ends_with(product, ' MEDIUM') THEN 'MEDIUM'
+             WHEN ends_with(product, ' LARGE') THEN 'LARGE' END AS sz FROM p),
+t AS (SELECT product, CASE WHEN length(product) > length(sz) + 1 THEN sz END AS size FROM s)
+SELECT product,
+       CASE WHEN size IS NULL THEN product
+            ELSE regexp_replace(product[1:length(product) - length(size) - 1], '\\s+$', '') END AS base_product,
+       size
+FROM t
+"""

@@ -19,7 +19,7 @@ def test_ridge_matches_full_closed_form(spark, data_root):
     monthly = read_table(spark, os.path.join(data_root, "sf0.01"), "monthly_sales")
     rows = FC.forecast_rows(monthly)
     fit = FC.fit_forecast(rows)
-    pdf = rows.select("branch", "sales", *FC.FEATURES).toPandas()
+    pdf = rows.select("branch", "month_num", "sales", *FC.FEATURES).toPandas()
     branches = sorted(pdf["branch"].unique())
     x = np.column_stack([pdf[f].astype(float) for f in FC.FEATURES]
                         + [(pdf["branch"] == b).astype(float) for b in branches])
@@ -31,6 +31,18 @@ def test_ridge_matches_full_closed_form(spark, data_root):
     assert np.allclose([levels[b] for b in branches], beta[7:], rtol=1e-6, atol=1e-4)
     pred = z @ beta
     y = pdf["sales"].to_numpy()
+    # next-year forecast from the same coefficients, floored at zero
+    first = pdf.groupby("branch")["month_num"].min()
+    fc = {(r["branch"], r["month_num"]): r["predicted_sales"] for r in FC.forecast_sales(fit).collect()}
+    for b in branches[:3]:
+        for mth in range(1, 7):
+            ang = 2 * np.pi * mth / 12
+            feats = [np.sin(ang), np.cos(ang), mth in (5, 6), mth in (7, 8), mth in (10, 11, 12), mth - first[b] + 1]
+            want = beta[0] + np.dot(beta[1:7], np.array(feats, dtype=float)) + beta[7 + branches.index(b)]
+            assert fc[(b, mth)] == pytest.approx(max(0.0, want), rel=1e-6, abs=1e-3)
+    drivers = {r["feature"]: (r["coefficient"], r["rank"]) for r in FC.forecast_drivers(spark, fit).collect()}
+    order = sorted(FC.FEATURES, key=lambda f: -abs(beta[1 + FC.FEATURES.index(f)]))
+    assert [f for f, _ in sorted(drivers.items(), key=lambda kv: kv[1][1])] == order
     m = FC.fit_metrics(fit).first()
     assert m["r2"] == pytest.approx(1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-6)
     assert m["mae"] == pytest.approx(np.abs(y - pred).mean(), rel=1e-6)
