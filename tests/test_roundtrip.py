@@ -98,17 +98,25 @@ def test_category_summary_round_trip(spark, data_root, folder):
                     f"{_num(r['profit'])},,{_num(r['profit_pct'])},")
 
         for r in branches.get(None, []):
-            lines.append(row("Total By Branch:", r))
-        for branch, rows in sorted((b, rs) for b, rs in branches.items() if b is not None):
-            lines.append(f"{raw[branch]},,,,,,,,,")
-            for r in sorted(rows, key=lambda r: r["row_type"] == "branch_total"):
-                lines.append(row("Total By Branch:" if r["row_type"] == "branch_total" else r["category"], r))
-                if r["row_type"] != "branch_total" and len(lines) % 5 == 0:
-                    lines.append("02-Feb-31,,,Years:2030 Month:0,,,,Page 2 of,, 2")
+            # a category line before any branch heading has no branch and is dropped
+            lines.append(row("Total By Branch:" if r["row_type"] == "branch_total" else r["category"], r))
+        for branch, rows in sorted(((b, rs) for b, rs in branches.items() if b is not None), key=str):
+            # one block per printed total, as a file appended twice repeats its blocks
+            totals = [r for r in rows if r["row_type"] == "branch_total"]
+            cats = [r for r in rows if r["row_type"] != "branch_total"]
+            n = max(1, len(totals))
+            for i in range(n):
+                lines.append(f"{raw[branch]},,,,,,,,,")
+                for r in cats[i::n]:
+                    lines.append(row(r["category"], r))
+                    if len(lines) % 5 == 0:
+                        lines.append("02-Feb-31,,,Years:2030 Month:0,,,,Page 2 of,, 2")
+                if i < len(totals):
+                    lines.append(row("Total By Branch:", totals[i]))
         files[f] = lines
     parsed = PR.load_category_summary(_as_lines(spark, files), aliases).collect()
     cols = ("file", "branch", "category", "qty", "cost", "profit", "cost_pct", "profit_pct", "row_type")
     got = sorted((tuple(r[c] for c in cols) + (r["revenue"],) for r in parsed), key=str)
     want = sorted((tuple(r[c] for c in cols) + (r["cost"] + r["profit"],) for r in stored
-                   if r["branch"] is None or r["branch"] in raw), key=str)
+                   if r["branch"] in raw or (r["branch"] is None and r["row_type"] == "branch_total")), key=str)
     assert got == want
