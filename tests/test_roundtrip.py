@@ -120,3 +120,66 @@ def test_category_summary_round_trip(spark, data_root, folder):
     want = sorted((tuple(r[c] for c in cols) + (r["cost"] + r["profit"],) for r in stored
                    if r["branch"] in raw or (r["branch"] is None and r["row_type"] == "branch_total")), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_product_profitability_round_trip(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    stored = read_table(spark, d, "product_profitability").filter("row_type = 'product'").collect()
+    aliases = read_table(spark, d, "branch_aliases")
+    raw = _raw_names(aliases.collect())
+    divisions = sorted({r["division"] for r in stored if r["division"] is not None})
+    headings = set(divisions) | {"TAKE AWAY", "TABLE", "DELIVERY", "BEVERAGES", "FOOD"} | set(raw.values())
+    rows = [r for r in stored if r["branch"] in raw and r["service_type"] and r["category"]
+            and r["product"] not in headings and not r["product"].startswith(("Total By ", "Total by "))]
+    by_file = defaultdict(list)
+    for r in rows:
+        by_file[r["file"]].append(r)
+
+    def line(r):
+        price = r["revenue"] if r["revenue"] != 0 else Decimal(0)
+        name = '"' + r["product"].replace('"', '""') + '"' if any(ch in r["product"] for ch in ',"') else r["product"]
+        return f"{name},{_num(r['qty'])},{_num(price)},,{_num(r['cost'])},-,{_num(r['profit'])},,-,"
+
+    files = {}
+    for f, rs in by_file.items():
+        lines = ["Chain,,,,,,,,,", "Theoretical Profit By Item,,,,,,,,,",
+                 "01-Feb-31,,,Years:2030 Month:0,,,,Page 1 of,, 9",
+                 "Product Desc,Qty,Total Price,,Total Cost,Total Cost %,Total Profit,,Total Profit %,"]
+        def key(r):
+            return (r["branch"], r["service_type"], r["category"], r["division"] or "~", r["product"])
+
+        rs = sorted(rs, key=key)
+        prev = (None, None, None, None)
+        for r in rs:
+            b, s, c, dv = r["branch"], r["service_type"], r["category"], r["division"]
+            if b != prev[0]:
+                if prev[0] is not None:
+                    lines.append("Total By Branch:,1,1,,1,-,1,,-,")
+                lines.append(f"{raw[b]},,,,,,,,,")
+                prev = (b, None, None, None)
+            if s != prev[1]:
+                lines.append(f"{s},,,,,,,,,")
+                prev = (b, s, None, None)
+            if c != prev[2]:
+                lines.append(f"{c},,,,,,,,,")
+                prev = (b, s, c, None)
+            if (dv or "~") != (prev[3] or "~") or prev[3] is None:
+                if prev[3] is not None:
+                    lines.append("Total By Division:,1,1,,1,-,1,,-,")
+                lines.append(f"{dv},,,,,,,,," if dv else "MADE UP SHELF,,,,,,,,,")
+                prev = (b, s, c, dv or "~")
+            lines.append(line(r))
+            if len(lines) % 40 == 0:
+                lines += ["02-Feb-31,,,Years:2030 Month:0,,,,Page 2 of,, 9",
+                          "Product Desc,Qty,Total Price,,Total Cost,Total Cost %,Total Profit,,Total Profit %,"]
+        lines.append("Total By Branch:,1,1,,1,-,1,,-,")
+        files[f] = lines
+    div_df = spark.createDataFrame([(x,) for x in divisions], "division string")
+    parsed = PR.load_product_profitability(_as_lines(spark, files), aliases, div_df).filter(
+        "row_type = 'product'").collect()
+    cols = ("file", "branch", "service_type", "category", "division", "product", "qty", "revenue", "cost", "profit")
+    got = sorted((tuple(r[c] for c in cols) for r in parsed), key=str)
+    want = sorted((tuple(r[c] for c in cols) for r in rows), key=str)
+    assert len(rows) > 0.9 * len(stored)
+    assert got == want
