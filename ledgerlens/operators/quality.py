@@ -86,6 +86,42 @@ def subtotal_reconciliation(products: DataFrame) -> DataFrame:
     return out.withColumn("revenue_gap", (F.col("printed_revenue") - F.col("detail_revenue")).cast(SUM_TYPE))
 
 
+def group_sales_consistency(groups: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue of each branch's product in the sales-by-group report against the
+    product profitability report, with the gaps; a product missing from one side has NULL there.
+
+    Both sides are reduced to (branch, product) before the full outer join, so a branch
+    holding a large share of the rows is combined map-side first.
+    """
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return (df.filter(F.col("row_type") == "product").groupBy("branch", "product")
+                .agg(F.sum("qty").cast(SUM_TYPE).alias(f"qty_{tag}"),
+                     F.sum("revenue").cast(SUM_TYPE).alias(f"revenue_{tag}")))
+
+    j = side(groups, "groups").join(side(products, "products"), on=["branch", "product"], how="full")
+    z = F.lit(0).cast(SUM_TYPE)
+    return j.select(
+        "branch", "product", "qty_groups", "qty_products", "revenue_groups", "revenue_products",
+        (F.coalesce(F.col("qty_groups"), z) - F.coalesce(F.col("qty_products"), z)).cast(SUM_TYPE).alias("qty_gap"),
+        (F.coalesce(F.col("revenue_groups"), z) - F.coalesce(F.col("revenue_products"), z)).cast(SUM_TYPE)
+        .alias("revenue_gap"),
+        F.col("qty_groups").isNotNull().alias("in_groups"), F.col("qty_products").isNotNull().alias("in_products"))
+
+
+GROUP_SALES_CONSISTENCY_SQL = """
+WITH g AS (SELECT branch, product, sum(qty)::DECIMAL(30,4) AS qty_groups, sum(revenue)::DECIMAL(30,4) AS revenue_groups
+           FROM sales_by_group WHERE row_type = 'product' GROUP BY branch, product),
+p AS (SELECT branch, product, sum(qty)::DECIMAL(30,4) AS qty_products, sum(revenue)::DECIMAL(30,4) AS revenue_products
+      FROM product_profitability WHERE row_type = 'product' GROUP BY branch, product)
+SELECT coalesce(g.branch, p.branch) AS branch, coalesce(g.product, p.product) AS product,
+       qty_groups, qty_products, revenue_groups, revenue_products,
+       (coalesce(qty_groups, 0) - coalesce(qty_products, 0))::DECIMAL(30,4) AS qty_gap,
+       (coalesce(revenue_groups, 0) - coalesce(revenue_products, 0))::DECIMAL(30,4) AS revenue_gap,
+       qty_groups IS NOT NULL AS in_groups, qty_products IS NOT NULL AS in_products
+FROM g FULL JOIN p ON g.branch = p.branch AND g.product = p.product
+"""
+
+
 PROFILE_TABLES_SQL = """
 SELECT 'monthly_sales' AS table_name, count(*) AS rows, count(DISTINCT branch) AS branches,
        count(*) FILTER (WHERE year = 2030) AS detail_rows, 0::BIGINT AS subtotal_rows,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
@@ -68,6 +68,31 @@ def trough_resilience(monthly: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataF
             .select("branch", "low_sales", "other_mean", "resilience"))
 
 
+def branch_month_growth(monthly: DataFrame) -> DataFrame:
+    """Sales per branch, year and month with month-over-month and year-over-year growth and
+    the branch's rank in the chain that month.
+
+    Windows run on the (branch, year, month) grain: growth over one branch's months, the
+    rank over the branches of one month.
+    """
+    per = (monthly.groupBy("branch", "year", "month_num").agg(F.sum("sales").alias("s"))
+           .withColumn("sales", dbl("s")))
+    by_branch = Window.partitionBy("branch").orderBy("year", "month_num")
+    prev = F.lag("s").over(by_branch)
+    prev_ym = F.lag(F.col("year") * 12 + F.col("month_num")).over(by_branch)
+    ym = F.col("year") * 12 + F.col("month_num")
+    last_year = F.lag("s", 12).over(by_branch)
+    last_year_ym = F.lag(F.col("year") * 12 + F.col("month_num"), 12).over(by_branch)
+    rank = F.rank().over(Window.partitionBy("year", "month_num").orderBy(F.col("s").desc()))
+    return per.select(
+        "branch", "year", "month_num", month_name(F.col("month_num")).alias("month"), "sales",
+        (ratio(dbl(F.when(prev_ym == ym - 1, F.col("s") - prev)), dbl(F.when(prev_ym == ym - 1, prev))) * 100)
+        .alias("mom_growth_pct"),
+        (ratio(dbl(F.when(last_year_ym == ym - 12, F.col("s") - last_year)),
+               dbl(F.when(last_year_ym == ym - 12, last_year))) * 100).alias("yoy_growth_pct"),
+        rank.cast("int").alias("chain_rank"))
+
+
 CHAIN_MONTHLY_SQL = f"""SELECT {MONTH_NAMES_SQL}[month_num] AS month, month_num, sum(sales) AS sales
 FROM monthly_sales WHERE year = 2030 GROUP BY month_num
 """
@@ -107,3 +132,19 @@ resilience AS (
   FROM b)"""
 
 TROUGH_RESILIENCE_SQL = f"WITH {TROUGH_RESILIENCE_CTE}\nSELECT * FROM resilience"
+
+BRANCH_MONTH_GROWTH_SQL = f"""
+WITH per AS (SELECT branch, year, month_num, sum(sales) AS s FROM monthly_sales GROUP BY branch, year, month_num),
+w AS (SELECT *, year * 12 + month_num AS ym,
+        lag(s) OVER (PARTITION BY branch ORDER BY year, month_num) AS prev,
+        lag(year * 12 + month_num) OVER (PARTITION BY branch ORDER BY year, month_num) AS prev_ym,
+        lag(s, 12) OVER (PARTITION BY branch ORDER BY year, month_num) AS ly,
+        lag(year * 12 + month_num, 12) OVER (PARTITION BY branch ORDER BY year, month_num) AS ly_ym,
+        rank() OVER (PARTITION BY year, month_num ORDER BY s DESC) AS chain_rank
+      FROM per)
+SELECT branch, year, month_num, {MONTH_NAMES_SQL}[month_num] AS month, s::DOUBLE AS sales,
+  CASE WHEN prev_ym = ym - 1 AND prev <> 0 THEN (s - prev)::DOUBLE / prev::DOUBLE END * 100 AS mom_growth_pct,
+  CASE WHEN ly_ym = ym - 12 AND ly <> 0 THEN (s - ly)::DOUBLE / ly::DOUBLE END * 100 AS yoy_growth_pct,
+  chain_rank::INTEGER AS chain_rank
+FROM w
+"""

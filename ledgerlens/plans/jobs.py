@@ -190,6 +190,10 @@ def chain_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.chain_monthly(_t(spark, data_dir).monthly)
 
 
+def branch_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.branch_month_growth(_t(spark, data_dir).monthly)
+
+
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.season_summary(chain_monthly(spark, data_dir))
 
@@ -422,6 +426,11 @@ def subtotal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.subtotal_reconciliation(_t(spark, data_dir).products)
 
 
+def group_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return Q.group_sales_consistency(t.groups, t.products)
+
+
 # Streaming
 
 def live_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
