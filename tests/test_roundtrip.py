@@ -183,3 +183,48 @@ def test_product_profitability_round_trip(spark, data_root, folder):
     want = sorted((tuple(r[c] for c in cols) for r in rows), key=str)
     assert len(rows) > 0.9 * len(stored)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_sales_by_group_round_trip(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    stored = read_table(spark, d, "sales_by_group").filter("row_type = 'product'").collect()
+    aliases = read_table(spark, d, "branch_aliases")
+    raw = _raw_names(aliases.collect())
+    rows = [r for r in stored if r["division"] and r["product_group"]
+            and not r["product"].startswith(("Branch: ", "Division: ", "Group: ", "Total by "))]
+    by_file = defaultdict(list)
+    for r in rows:
+        by_file[r["file"]].append(r)
+    files = {}
+    for f, rs in by_file.items():
+        lines = ["Chain,,,", "Sales By Items By Group,,,", "01-Feb-2031,,Page 1 of,5", "Description,Barcode,Qty,Total Amount"]
+        prev = (None, None, None)
+        for r in sorted(rs, key=lambda r: (r["branch"], r["division"], r["product_group"], r["product"])):
+            b, dv, g = r["branch"], r["division"], r["product_group"]
+            if b != prev[0]:
+                if prev[0] is not None:
+                    lines.append(f"Total by Branch: {raw.get(prev[0], prev[0])},,1,1")
+                lines.append(f"Branch: {raw.get(b, b)},,,")
+                prev = (b, None, None)
+            if dv != prev[1]:
+                if prev[1] is not None:
+                    lines.append(f"Total by Division: {prev[1]},,1,1")
+                lines.append(f"Division: {dv},,,")
+                prev = (b, dv, None)
+            if g != prev[2]:
+                if prev[2] is not None:
+                    lines.append(f"Total by Group: {prev[2]},,1,1")
+                lines.append(f"Group: {g},,,")
+                prev = (b, dv, g)
+            name = '"' + r["product"].replace('"', '""') + '"' if any(ch in r["product"] for ch in ',"') else r["product"]
+            lines.append(f"{name},,{_num(r['qty'])},{_num(r['revenue'])}")
+            if len(lines) % 50 == 0:
+                lines += ["02-Feb-2031,,Page 2 of,5", "Description,Barcode,Qty,Total Amount"]
+        files[f] = lines
+    parsed = PR.load_sales_by_group(_as_lines(spark, files), aliases).filter("row_type = 'product'").collect()
+    cols = ("file", "branch", "division", "product_group", "product", "qty", "revenue")
+    got = sorted((tuple(r[c] for c in cols) for r in parsed), key=str)
+    want = sorted((tuple(r[c] for c in cols) for r in rows), key=str)
+    assert len(rows) > 0.9 * len(stored)
+    assert got == want
