@@ -27,6 +27,20 @@ def parse_number(cell: Column) -> Column:
     return F.coalesce(cleaned.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
+def clean_numeric_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Parse printed numbers in the named string columns into DECIMAL(20,4), 0 when unusable."""
+    return df.withColumns({c: parse_number(F.col(c)) for c in cols})
+
+
+def repair_revenue(is_product: Column, price: Column, cost: Column, profit: Column) -> Column:
+    """Revenue of a parsed row.
+
+    Exports print large totals divided by 10 or 100, so subtotal and category rows always
+    use cost + profit; a product row keeps its printed price unless that is 0.
+    """
+    return F.when(is_product & (price != 0), price).otherwise(cost + profit).cast(MONEY)
+
+
 def _cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
@@ -126,7 +140,7 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
     qty, price, cost, profit = _num(1), _num(2), _num(4), _num(6)
     rows = ctx.filter((k == "t") | ((k == "p") & F.col("branch").isNotNull() & (F.col("n_cells") >= 7)
                                      & ((qty != 0) | (cost != 0) | (profit != 0))))
-    revenue = F.when((k == "p") & (price != 0), price).otherwise(cost + profit).cast(MONEY)
+    revenue = repair_revenue(k == "p", price, cost, profit)
     return rows.select(
         "branch", "service_type", "category", "division",
         F.when(k == "t", label).otherwise(f).alias("product"),
@@ -193,7 +207,8 @@ def load_category_summary(lines: DataFrame, aliases: DataFrame, chunk_lines: int
     cost, profit = _num(4), _num(6)
     return rows.select(
         "branch", F.when(is_total, "TOTAL").otherwise(f).alias("category"), _num(1).alias("qty"),
-        (cost + profit).cast(MONEY).alias("revenue"), cost.alias("cost"), profit.alias("profit"),
+        repair_revenue(F.lit(False), F.lit(0), cost, profit).alias("revenue"), cost.alias("cost"),
+        profit.alias("profit"),
         _num(5).alias("cost_pct"), _num(8).alias("profit_pct"),
         F.when(is_total, "branch_total").otherwise("category").alias("row_type"), "file")
 

@@ -179,3 +179,9 @@ def test_refresh_rejects_a_batch_without_every_report_kind(spark):
         refresh_tables(spark, lines, _aliases(spark), divisions, out)
     import os
     assert os.listdir(out) == []
+
+
+def test_clean_numeric_columns(spark):
+    df = spark.createDataFrame([(' "1,234.5" ',), ("-",), ("",), (None,), ("abc",), ("1_000",), ("-12.25\t",)], "v string")
+    got = [r["v"] for r in PR.clean_numeric_columns(df, ["v"]).collect()]
+    assert got == [D("1234.5"), D(0), D(0), D(0), D(0), D(0), D("-12.25")]
