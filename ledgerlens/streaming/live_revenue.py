@@ -1,10 +1,10 @@
 """Running per-branch item revenue as product export rows arrive.
 
 The stream keeps one state row per (branch, export file) in Spark's checkpointed state
-store, so distinct files per branch stay exact without keeping rows.  Each micro-batch
-publishes the whole (small) state table under its own batch id; a replayed batch rewrites
-only its own folder, so a restart from the checkpoint never counts a row twice, and
-readers take the latest batch.
+store, so distinct files per branch stay exact without keeping rows.  The stream runs in
+update mode: each micro-batch publishes only the (branch, file) groups it changed, under its
+own batch id.  A replayed batch rewrites only its own folder, so a restart from the
+checkpoint never counts a row twice; readers take the latest version of every group.
 """
 
 from __future__ import annotations
@@ -30,17 +30,18 @@ def start_live_branch_revenue(spark: SparkSession, source_path: str, checkpoint_
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{snapshot_dir}/batch={batch_id}")
 
-    writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (state.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def live_branch_revenue(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Current per-branch totals from the latest published state."""
-    snap = spark.read.parquet(snapshot_dir)
-    latest = snap.agg(F.max("batch").alias("batch"))
-    snap = snap.join(F.broadcast(latest), on="batch").drop("batch")
+    """Current per-branch totals from the latest published version of every (branch, file)."""
+    versions = spark.read.parquet(snapshot_dir)
+    latest = versions.groupBy("branch", "file").agg(
+        F.max_by(F.struct("qty", "revenue", "profit"), F.col("batch")).alias("v"))
+    snap = latest.select("branch", "file", "v.qty", "v.revenue", "v.profit")
     return snap.groupBy("branch").agg(F.sum("qty").alias("qty"), F.sum("revenue").alias("revenue"),
                                       F.sum("profit").alias("profit"), F.count("file").alias("n_files"))
 
