@@ -58,12 +58,6 @@ def rank_window_filter(df: DataFrame, partition: list[str], order: list[Column],
     return out.filter(F.col(rank_col) <= n) if n is not None else out
 
 
-def seq_number(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Number action rows 1.. in emission order.
-
-    Only for action tables, which hold a handful of rows per branch or rule.
-    """
-    return df.withColumn("seq", F.row_number().over(Window.orderBy(*order)))
 
 
 # Largest dimension, in rows, that is broadcast to every task without further checks.

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
-from ledgerlens.functions.exprs import dbl, r1, rank_window_filter, ratio_or_zero
-from ledgerlens.operators.cross_sell import tenths_mean
+from ledgerlens.functions.exprs import r1, rank_window_filter, ratio_or_zero
 from ledgerlens.operators.branch_stats import branch_item_stats
+from ledgerlens.operators.cross_sell import tenths_mean
 from ledgerlens.operators.regions import attach_region
 from ledgerlens.operators.sql_common import ITEMS_CTE, REGIONS_CTE, r1_sql
 
 
-def _sum0(cond: Column, col: str) -> Column:
-    return F.coalesce(dbl(F.sum(F.when(cond, F.col(col)))), F.lit(0.0))
 
 
 def channel_mix(items: DataFrame, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG,

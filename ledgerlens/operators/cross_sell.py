@@ -17,8 +17,6 @@ from ledgerlens.operators.regions import attach_region
 from ledgerlens.operators.sql_common import ITEMS_CTE, REGIONS_CTE, r1_sql
 
 
-def _sum_if(cond: Column, col: str) -> Column:
-    return F.coalesce(dbl(F.sum(F.when(cond, F.col(col)))), F.lit(0.0))
 
 
 def tenths_mean(rate: Column) -> Column:
@@ -27,12 +25,8 @@ def tenths_mean(rate: Column) -> Column:
     return F.try_divide(tenths.cast("double"), F.count(rate).cast("double")) / F.lit(10.0)
 
 
-def _is_bev(cfg: Config) -> Column:
-    return ~F.col("is_modifier") & (F.col("category") == cfg.beverage_category)
 
 
-def _is_food(cfg: Config) -> Column:
-    return (F.col("category") == cfg.food_category) & ~F.col("is_topping")
 
 
 def cross_sell_matrix(items: DataFrame, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG,

@@ -13,8 +13,6 @@ from ledgerlens.operators.cross_sell import tenths_mean
 from ledgerlens.operators.sql_common import ITEMS_CTE, r1_sql
 
 
-def _sum0(cond: Column, col: str) -> Column:
-    return F.coalesce(dbl(F.sum(F.when(cond, F.col(col)))), F.lit(0.0))
 
 
 def size_distribution(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
