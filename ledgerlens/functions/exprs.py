@@ -65,9 +65,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension only after counting it; a larger one is left to the planner.
+    """Broadcast a dimension table only after counting it; a larger one is left to the planner.
 
-    Counting a dimension table is one cheap job, and it bounds what every task receives.
-    Beyond the bound adaptive execution picks the join and splits skewed partitions.
+    Meant for tables read directly (aliases), where counting is one cheap job that bounds
+    what every task receives.  Small sets derived from large data are left to adaptive
+    execution instead: it runs their stage first and broadcasts by measured size, without
+    an extra pass.  Beyond the bound the planner picks the join and splits skewed partitions.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -108,6 +108,8 @@ def export_manifest(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy(*gkey)
     grouped = per.withColumn("rep", F.min("file").over(w)).withColumn("n_same", F.count(F.lit(1)).over(w))
     cand = grouped.filter(F.col("n_same") > 1).select("file", "rep", "n_lines")
+    # The candidate lists have one row per file; adaptive execution runs them first and
+    # broadcasts them by their measured size, so the line side is not shuffled on a hot file.
     mine = lines.join(cand.select("file", "rep"), on="file").select("file", "rep", "line_no", "line")
     rep_lines = lines.join(cand.select(F.col("rep").alias("file")).distinct(), on="file") \
         .select(F.col("file").alias("rep"), "line_no", F.col("line").alias("rep_line"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
-from ledgerlens.functions.exprs import broadcast_if_small
 from ledgerlens.sources import parsers as PR
 from ledgerlens.sources.report_lines import KINDS, export_manifest
 from ledgerlens.sources.tables import SCHEMAS, TABLE_NAMES, Tables, table_path
@@ -30,7 +29,7 @@ def unique_exports(lines: DataFrame) -> DataFrame:
     keep = (export_manifest(lines)
             .filter(F.col("duplicate_of").isNull() | (F.col("file") < F.col("duplicate_of")))
             .select("file"))
-    return lines.join(broadcast_if_small(keep), on="file", how="left_semi")
+    return lines.join(keep, on="file", how="left_semi")
 
 
 def parse_exports(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
@@ -84,15 +83,16 @@ def merge_new_exports(spark: SparkSession, lines: DataFrame, stored: Tables, div
     """Upsert new exports: a branch's rows of a report kind are replaced by the new rows of
     that kind, and every other stored row is kept.
 
-    The replaced branches are a distinct set per table, so the anti join sees one small
-    side; the stored detail is never collected.
+    The replaced branches are a distinct set per table; adaptive execution computes it
+    first and broadcasts it by its measured size, so the stored detail is never shuffled on
+    a hot branch and never collected.
     """
     new = parse_exports(unique_exports(lines), stored.aliases, divisions, cfg)
     merged = {}
     for name, old in stored.by_name().items():
         fresh = new[name].select(*old.columns)
         branches = fresh.select("branch").filter(F.col("branch").isNotNull()).distinct()
-        kept = old.join(broadcast_if_small(branches), on="branch", how="left_anti")
+        kept = old.join(branches, on="branch", how="left_anti")
         merged[name] = kept.select(*old.columns).unionByName(fresh)
     write_tables(merged, out_dir)
     new_files = lines.select("file").distinct()
