@@ -29,18 +29,13 @@ from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
 from ledgerlens.operators.branch_stats import branch_item_stats
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import Tables, load_tables
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the shared checkpoint folder and cut its lineage.
-
-    Used only for aggregated results (one row per branch, product, size or action), so
-    later plans stay small and the detail rows are aggregated once.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Checkpoint an aggregated result (see ``session.checkpointed``)."""
+    return checkpointed(df)
 
 
 def _keep(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
@@ -54,3 +54,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         return tempfile.mkdtemp(prefix=f"{purpose}-", dir=local)
     import uuid
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the shared checkpoint folder and cut its lineage.
+
+    For aggregated results only (one row per file, branch, product or action): later plans
+    stay small, the large input is aggregated once, and a lost executor does not force a
+    recompute from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

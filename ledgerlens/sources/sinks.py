@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
+from ledgerlens.session import checkpointed
 from ledgerlens.sources import parsers as PR
 from ledgerlens.sources.report_lines import KINDS, export_manifest
 from ledgerlens.sources.tables import SCHEMAS, TABLE_NAMES, Tables, table_path
@@ -24,11 +25,10 @@ def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def unique_exports(lines: DataFrame) -> DataFrame:
+def unique_exports(lines: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Lines of the batch without second copies of files uploaded twice under another name."""
-    keep = (export_manifest(lines)
-            .filter(F.col("duplicate_of").isNull() | (F.col("file") < F.col("duplicate_of")))
-            .select("file"))
+    m = manifest if manifest is not None else export_manifest(lines)
+    keep = m.filter(F.col("duplicate_of").isNull() | (F.col("file") < F.col("duplicate_of"))).select("file")
     return lines.join(keep, on="file", how="left_semi")
 
 
@@ -41,20 +41,19 @@ def parse_exports(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
             "category_summary": PR.load_category_summary(lines, aliases)}
 
 
-def validate_batch(lines: DataFrame, monthly: DataFrame) -> None:
-    """Reject a batch that lacks a report kind, or a monthly export without both blocks.
-
-    Runs before anything is written, so a bad batch leaves the stored tables untouched.
-    Only per-kind and per-file counts reach the driver.
-    """
-    kinds = {r["kind"] for r in export_manifest(lines).select("kind").distinct().collect()}
+def check_kinds(manifest: DataFrame) -> None:
+    """Reject a batch that lacks one of the four report kinds (one row per kind reaches the driver)."""
+    kinds = {r["kind"] for r in manifest.select("kind").distinct().collect()}
     missing = [k for k in KINDS if k not in kinds]
     if missing:
         raise ValueError(f"batch has no export of kind {', '.join(missing)}")
-    per_file = monthly.select("file").distinct()
-    monthly_files = lines.filter(F.lower(F.col("file")).rlike(r"(^|/)monthly_sales_[^/]*$")) \
-        .select("file").distinct()
-    empty = monthly_files.join(per_file, on="file", how="left_anti").limit(1).collect()
+
+
+def check_monthly(manifest: DataFrame, monthly: DataFrame) -> None:
+    """Reject a batch in which a monthly export yielded no month rows."""
+    files = manifest.filter((F.col("kind") == "monthly_sales")
+                            & (F.col("duplicate_of").isNull() | (F.col("file") < F.col("duplicate_of"))))
+    empty = files.select("file").join(monthly.select("file").distinct(), on="file", how="left_anti").limit(1).collect()
     if empty:
         raise ValueError(f"monthly export {empty[0]['file']} yields no month rows")
 
@@ -69,12 +68,16 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, di
                    out_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Parse a batch of exports, validate it, write the new stored tables and report their status.
 
-    ``out_dir`` must be a new folder; readers switch to it once the status comes back.
+    The upload manifest (one row per file) is checkpointed once and serves both the copy
+    removal and the checks, so the lines are aggregated once.  ``out_dir`` must be a new
+    folder: a batch that fails a check leaves no usable tables there, and readers switch to
+    it only once the status comes back.
     """
-    batch = unique_exports(lines)
-    parsed = parse_exports(batch, aliases, divisions, cfg)
-    validate_batch(batch, parsed["monthly_sales"])
-    write_tables(parsed, out_dir)
+    manifest = checkpointed(export_manifest(lines))
+    check_kinds(manifest)
+    write_tables(parse_exports(unique_exports(lines, manifest), aliases, divisions, cfg), out_dir)
+    check_monthly(manifest, spark.read.schema(SCHEMAS["monthly_sales"])
+                  .parquet(table_path(out_dir, "monthly_sales")))
     return table_status(spark, out_dir)
 
 
@@ -87,7 +90,7 @@ def merge_new_exports(spark: SparkSession, lines: DataFrame, stored: Tables, div
     first and broadcasts it by its measured size, so the stored detail is never shuffled on
     a hot branch and never collected.
     """
-    new = parse_exports(unique_exports(lines), stored.aliases, divisions, cfg)
+    new = parse_exports(unique_exports(lines, checkpointed(export_manifest(lines))), stored.aliases, divisions, cfg)
     merged = {}
     for name, old in stored.by_name().items():
         fresh = new[name].select(*old.columns)
