@@ -28,7 +28,7 @@ from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
 from ledgerlens.plans import pipeline as PL
-from ledgerlens.session import scratch_dir
+from ledgerlens.session import checkpointed, scratch_dir
 from ledgerlens.sources import parsers as PR
 from ledgerlens.sources import report_lines as RL
 from ledgerlens.sources import sinks as SK
@@ -250,7 +250,8 @@ def size_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forecast
 
 def _fc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.forecast_rows(_t(spark, data_dir).monthly)
+    """Training rows (branch-month grain), checkpointed: the fit reads them several times."""
+    return checkpointed(FC.forecast_rows(_t(spark, data_dir).monthly))
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +276,7 @@ def declining_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = _t(spark, data_dir).monthly
-    return FC.forecast_vs_actual(monthly, FC.forecast_sales(FC.fit_forecast(FC.forecast_rows(monthly))))
+    return FC.forecast_vs_actual(monthly, FC.forecast_sales(FC.fit_forecast(_fc_rows(spark, data_dir))))
 
 
 def forecast_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +295,13 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.standardize_features(branch_features(spark, data_dir))
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch features, checkpointed: scaling, k-means and labelling all read them."""
+    return checkpointed(branch_features(spark, data_dir))
+
+
 def cluster_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = branch_features(spark, data_dir)
+    feats = _features(spark, data_dir)
     return CL.cluster_branches(CL.standardize_features(feats), feats)
 
 
@@ -304,7 +310,7 @@ def cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = branch_features(spark, data_dir)
+    feats = _features(spark, data_dir)
     return CL.cluster_profiles(feats, CL.cluster_branches(CL.standardize_features(feats), feats))
 
 
@@ -338,7 +344,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     r = PL.revenue_analyses(t, _items(t), materialized=True)
     r["prioritize_actions"] = P.prioritize_actions(PL.actions_from(r))
-    r["fit_forecast"] = FC.fit_metrics(FC.fit_forecast(FC.forecast_rows(t.monthly)))
+    r["fit_forecast"] = FC.fit_metrics(FC.fit_forecast(_fc_rows(spark, data_dir)))
     return PL.executive_kpis(r)
 
 
