@@ -367,6 +367,10 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.export_manifest(_lines(spark, data_dir))
 
 
+def late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RL.late_exports(_lines(spark, data_dir))
+
+
 def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.read_report_lines(_lines(spark, data_dir))
 

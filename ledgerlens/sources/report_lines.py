@@ -129,3 +129,31 @@ def export_manifest(lines: DataFrame) -> DataFrame:
                     "duplicate_of"))
 
 
+
+
+def late_exports(lines: DataFrame, late_days: float = 7.0) -> DataFrame:
+    """Uploads that arrived well after the rest of their upload folder.
+
+    One row per file: its folder, upload time, days after the folder's median upload time
+    (negative when earlier), and a flag when that exceeds ``late_days``.  Times are wall-clock
+    values without zone, compared as seconds from a fixed origin, so the session time zone
+    does not change the result.
+    """
+    secs = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', file_time)")
+    per = (lines.groupBy("file").agg(F.max("file_time").alias("file_time"))
+           .withColumn("folder", F.regexp_extract(F.col("file"), r"^(.*)/[^/]*$", 1))
+           .withColumn("t", secs.cast("double")))
+    median = per.groupBy("folder").agg(F.median("t").alias("m"))
+    days = (F.col("t") - F.col("m")) / F.lit(86400.0)
+    return (per.join(median, on="folder")
+            .select("file", "folder", "file_time", days.alias("days_late"), (days > late_days).alias("is_late")))
+
+
+LATE_EXPORTS_SQL = """
+WITH f AS (SELECT file, regexp_extract(file, '^(.*)/[^/]*$', 1) AS folder, max(file_time) AS file_time
+           FROM report_lines GROUP BY file),
+m AS (SELECT folder, quantile_cont(epoch(file_time)::DOUBLE, 0.5) AS med FROM f GROUP BY folder)
+SELECT file, folder, file_time, (epoch(file_time)::DOUBLE - med) / 86400.0 AS days_late,
+       (epoch(file_time)::DOUBLE - med) / 86400.0 > 7 AS is_late
+FROM f JOIN m USING (folder)
+"""
