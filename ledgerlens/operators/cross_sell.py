@@ -86,6 +86,27 @@ def top_modifiers(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return ranked.select("kind", "rank", "product", "qty", "revenue", "profit")
 
 
+def modifier_channel_mix(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per branch and service channel: paid and free modifier units against standalone
+    beverage units, to see in which channel add-ons are offered.
+
+    Paid means revenue > 0 on the row, free means revenue 0.  Rates are units per 100
+    beverage units, rounded to one decimal, NULL without beverages.
+    """
+    mod, rev = F.col("is_modifier"), F.col("revenue")
+    bev = ~mod & (F.col("category") == cfg.beverage_category)
+
+    def s(cond: Column) -> Column:
+        return F.coalesce(dbl(F.sum(F.when(cond, F.col("qty")))), F.lit(0.0))
+
+    per = (items.filter(F.col("service_type").isNotNull() & (mod | bev))
+           .groupBy("branch", "service_type")
+           .agg(s(mod & (rev > 0)).alias("paid_mod_qty"), s(mod & (rev == 0)).alias("free_mod_qty"),
+                s(bev).alias("bev_qty")))
+    return per.select("*", r1(ratio(F.col("paid_mod_qty"), F.col("bev_qty")) * 100).alias("paid_attach_rate"),
+                      r1(ratio(F.col("free_mod_qty"), F.col("bev_qty")) * 100).alias("free_attach_rate"))
+
+
 CROSS_SELL_MATRIX_CTE = f"""{ITEMS_CTE},
 {REGIONS_CTE},
 agg AS (
@@ -143,3 +164,15 @@ r AS (SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY qty DESC, produ
              product, qty, rev::DOUBLE AS revenue, profit FROM k WHERE kind IS NOT NULL)
 SELECT * FROM r WHERE rank <= 15
 """
+
+MODIFIER_CHANNEL_MIX_SQL = f"""WITH {ITEMS_CTE},
+per AS (SELECT branch, service_type,
+          coalesce(sum(qty) FILTER (WHERE is_modifier AND revenue > 0), 0)::DOUBLE AS paid_mod_qty,
+          coalesce(sum(qty) FILTER (WHERE is_modifier AND revenue = 0), 0)::DOUBLE AS free_mod_qty,
+          coalesce(sum(qty) FILTER (WHERE NOT is_modifier AND category = 'BEVERAGES'), 0)::DOUBLE AS bev_qty
+        FROM items WHERE service_type IS NOT NULL AND (is_modifier OR category = 'BEVERAGES')
+        GROUP BY branch, service_type)
+SELECT *, {r1_sql("CASE WHEN bev_qty <> 0 THEN paid_mod_qty / bev_qty END * 100")} AS paid_attach_rate,
+          {r1_sql("CASE WHEN bev_qty <> 0 THEN free_mod_qty / bev_qty END * 100")} AS free_attach_rate
+FROM per
+"""

@@ -91,6 +91,10 @@ def modifier_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _actions(R.modifier_actions(modifier_attach(spark, data_dir)))
 
 
+def modifier_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.modifier_channel_mix(_items(_t(spark, data_dir)))
+
+
 def top_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.top_modifiers(_items(_t(spark, data_dir)))
 
