@@ -33,6 +33,22 @@ def division_mix(items: DataFrame) -> DataFrame:
     return out.withColumn("gap_pct", F.col("share_pct") - F.col("chain_share_pct"))
 
 
+def branch_cost_drift(items: DataFrame) -> DataFrame:
+    """Cost per 100 of revenue for each branch and division, against the chain's for that
+    division; a branch whose costs run high for the same section shows a positive drift.
+
+    Only rows with positive revenue count, so free add-ons do not distort the ratio.
+    """
+    rows = items.filter(~F.col("is_modifier") & F.col("division").isNotNull() & (F.col("revenue") > 0))
+    per = rows.groupBy("branch", "division").agg(F.sum("cost").alias("c"), F.sum("revenue").alias("r"))
+    chain = per.groupBy("division").agg(F.sum("c").alias("cc"), F.sum("r").alias("cr"))
+    return (per.join(chain, on="division")
+            .select("branch", "division", dbl("r").alias("revenue"), dbl("c").alias("cost"),
+                    (ratio(dbl("c"), dbl("r")) * 100).alias("cost_pct"),
+                    (ratio(dbl("cc"), dbl("cr")) * 100).alias("chain_cost_pct"))
+            .withColumn("drift_pct", F.col("cost_pct") - F.col("chain_cost_pct")))
+
+
 DIVISION_MIX_SQL = f"""WITH {ITEMS_CTE},
 per AS (SELECT branch, division, sum(revenue) AS rev, sum(profit) AS prof FROM items
         WHERE NOT is_modifier AND division IS NOT NULL GROUP BY branch, division),
@@ -44,3 +60,15 @@ SELECT p.branch, p.division, rev::DOUBLE AS revenue, prof::DOUBLE AS profit,
        CASE WHEN branch_rev <> 0 THEN rev::DOUBLE / branch_rev::DOUBLE END * 100 - chain_share_pct AS gap_pct
 FROM per p JOIN bt USING (branch) LEFT JOIN ch USING (division)
 """
+
+BRANCH_COST_DRIFT_SQL = f"""WITH {ITEMS_CTE},
+per AS (SELECT branch, division, sum(cost) AS c, sum(revenue) AS r FROM items
+        WHERE NOT is_modifier AND division IS NOT NULL AND revenue > 0 GROUP BY branch, division),
+ch AS (SELECT division, sum(c) AS cc, sum(r) AS cr FROM per GROUP BY division)
+SELECT branch, division, r::DOUBLE AS revenue, c::DOUBLE AS cost,
+       CASE WHEN r <> 0 THEN c::DOUBLE / r::DOUBLE END * 100 AS cost_pct,
+       CASE WHEN cr <> 0 THEN cc::DOUBLE / cr::DOUBLE END * 100 AS chain_cost_pct,
+       CASE WHEN r <> 0 THEN c::DOUBLE / r::DOUBLE END * 100
+         - CASE WHEN cr <> 0 THEN cc::DOUBLE / cr::DOUBLE END * 100 AS drift_pct
+FROM per JOIN ch USING (division)
+"""

@@ -460,3 +460,7 @@ def live_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def division_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return DV.division_mix(_items(_t(spark, data_dir)))
+
+
+def branch_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DV.branch_cost_drift(_items(_t(spark, data_dir)))
