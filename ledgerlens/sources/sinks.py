@@ -11,7 +11,7 @@ from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.session import checkpointed
 from ledgerlens.sources import parsers as PR
 from ledgerlens.sources.report_lines import KINDS, export_manifest
-from ledgerlens.sources.tables import SCHEMAS, TABLE_NAMES, Tables, table_path
+from ledgerlens.sources.tables import READY_MARKER, SCHEMAS, TABLE_NAMES, Tables, table_path
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,13 @@ def check_monthly(manifest: DataFrame, monthly: DataFrame) -> None:
         raise ValueError(f"monthly export {empty[0]['file']} yields no month rows")
 
 
+def mark_ready(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the table status as the ready marker, last, and return it as stored."""
+    marker = f"{out_dir.rstrip('/')}/{READY_MARKER}"
+    table_status(spark, out_dir).coalesce(1).write.mode("errorifexists").parquet(marker)
+    return spark.read.parquet(marker)
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write the four tables into a new folder; an existing table there is an error, never deleted."""
     for name in TABLE_NAMES:
@@ -78,7 +85,7 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, di
     write_tables(parse_exports(unique_exports(lines, manifest), aliases, divisions, cfg), out_dir)
     check_monthly(manifest, spark.read.schema(SCHEMAS["monthly_sales"])
                   .parquet(table_path(out_dir, "monthly_sales")))
-    return table_status(spark, out_dir)
+    return mark_ready(spark, out_dir)
 
 
 def merge_new_exports(spark: SparkSession, lines: DataFrame, stored: Tables, divisions: DataFrame,
@@ -98,6 +105,7 @@ def merge_new_exports(spark: SparkSession, lines: DataFrame, stored: Tables, div
         kept = old.join(branches, on="branch", how="left_anti")
         merged[name] = kept.select(*old.columns).unionByName(fresh)
     write_tables(merged, out_dir)
+    mark_ready(spark, out_dir)
     new_files = lines.select("file").distinct()
     parts = []
     for name in TABLE_NAMES:

@@ -70,7 +70,21 @@ class Tables:
                 "sales_by_group": self.groups, "category_summary": self.category}
 
 
-def load_tables(spark: SparkSession, data_dir: str) -> Tables:
+# Written last by a refresh or merge; its presence marks a complete set of tables.
+READY_MARKER = "_ready.parquet"
+
+
+def is_ready(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a refresh or merge finished writing the tables under ``data_dir``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{READY_MARKER}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def load_tables(spark: SparkSession, data_dir: str, require_ready: bool = False) -> Tables:
+    """The stored tables under ``data_dir``; with ``require_ready`` only a completed refresh."""
+    if require_ready and not is_ready(spark, data_dir):
+        raise ValueError(f"{data_dir} holds no completed set of tables")
     return Tables(monthly=read_table(spark, data_dir, "monthly_sales"),
                   products=read_table(spark, data_dir, "product_profitability"),
                   groups=read_table(spark, data_dir, "sales_by_group"),

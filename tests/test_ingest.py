@@ -179,6 +179,8 @@ def test_refresh_rejects_a_batch_without_every_report_kind(spark):
         refresh_tables(spark, lines, _aliases(spark), divisions, out)
     import os
     assert os.listdir(out) == []
+    from ledgerlens.sources.tables import is_ready
+    assert not is_ready(spark, out)
 
 
 def test_clean_numeric_columns(spark):

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import sinks as SK
-from ledgerlens.sources.tables import TABLE_NAMES, load_tables, read_table
+from ledgerlens.sources.tables import TABLE_NAMES, is_ready, load_tables, read_table
 
 
 def test_merge_replaces_only_the_new_branches(spark, data_root):
@@ -38,6 +40,9 @@ def test_refresh_writes_status_of_new_tables(spark, data_root):
     status = {r["table_name"]: r["row_count"] for r in
               SK.refresh_tables(spark, read_table(spark, d, "report_lines"), t.aliases, divisions, out).collect()}
     assert set(status) == set(TABLE_NAMES) and all(v > 0 for v in status.values())
+    assert is_ready(spark, out)
+    with pytest.raises(ValueError, match="no completed set"):
+        load_tables(spark, tempfile.mkdtemp(prefix="not-ready-"), require_ready=True)
     # the copy of an upload is parsed once
     monthly = read_table(spark, out, "monthly_sales")
     assert monthly.select("file").distinct().count() == 1
