@@ -61,6 +61,8 @@ def check_monthly(manifest: DataFrame, monthly: DataFrame) -> None:
 def mark_ready(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write the table status as the ready marker, last, and return it as stored."""
     marker = f"{out_dir.rstrip('/')}/{READY_MARKER}"
+    # Cached reads of this folder, if any, are dropped so readers see the new tables.
+    spark.catalog.refreshByPath(out_dir)
     table_status(spark, out_dir).coalesce(1).write.mode("errorifexists").parquet(marker)
     return spark.read.parquet(marker)
 
