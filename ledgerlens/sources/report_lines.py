@@ -157,3 +157,24 @@ SELECT file, folder, file_time, (epoch(file_time)::DOUBLE - med) / 86400.0 AS da
        (epoch(file_time)::DOUBLE - med) / 86400.0 > 7 AS is_late
 FROM f JOIN m USING (folder)
 """
+
+
+EXPORT_MANIFEST_SQL = """
+WITH f AS (
+  SELECT file, count(*) AS n_lines,
+    count(*) FILTER (WHERE regexp_matches(ltrim(regexp_replace(line, '^\\x{FEFF}', '')), '^[0-9]{2}-\\p{L}{3}-[0-9]{2}'))
+      AS n_pages,
+    max(file_time) AS file_time,
+    string_agg(line_no::VARCHAR || ':' || line, chr(10) ORDER BY line_no) AS content
+  FROM report_lines GROUP BY file),
+k AS (SELECT *, lower(regexp_extract(file, '([^/]*)$', 1)) AS base FROM f)
+SELECT a.file,
+  CASE WHEN starts_with(a.base, 'monthly_sales_') THEN 'monthly_sales'
+       WHEN starts_with(a.base, 'product_profit_') THEN 'product_profit'
+       WHEN starts_with(a.base, 'sales_by_group_') THEN 'sales_by_group'
+       WHEN starts_with(a.base, 'category_summary_') THEN 'category_summary' ELSE 'unknown' END AS kind,
+  a.n_lines, a.n_pages, a.file_time,
+  (SELECT min(b.file) FROM k b WHERE b.file <> a.file AND b.n_lines = a.n_lines AND b.content = a.content)
+    AS duplicate_of
+FROM k a
+"""
