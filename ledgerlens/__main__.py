@@ -19,11 +19,13 @@ DEFAULT_JOBS = ("prioritize_actions", "branch_action_cards", "executive_kpis")
 
 
 def available_jobs() -> list[str]:
+    """Names of all jobs the command line can write."""
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments and write each named result."""
     parser = argparse.ArgumentParser(prog="python -m ledgerlens", description=__doc__.split("\n\n")[0])
     parser.add_argument("tables_dir")
     parser.add_argument("out_dir")

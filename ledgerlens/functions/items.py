@@ -34,6 +34,7 @@ def tag_items(products: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
 
 
 def standalone(items: DataFrame) -> DataFrame:
+    """Item rows that are not modifiers."""
     return items.filter(~F.col("is_modifier"))
 
 

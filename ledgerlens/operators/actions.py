@@ -57,6 +57,7 @@ def _first(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 
 def cross_sell_actions(gaps: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Branches below the chain's food attach rate, lowest rate first; HIGH beyond the high-gap threshold."""
     low = gaps.filter(F.col("is_low"))
     pr = F.when(F.col("gap") > cfg.cross_sell_high_gap, HIGH).otherwise(MEDIUM)
     return _emit(_rows(low, "FOOD_ATTACH", F.col("branch"), F.col("branch"), pr,
@@ -65,6 +66,7 @@ def cross_sell_actions(gaps: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
 
 
 def modifier_actions(attach: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Branches below the chain's add-on attach rate, highest rate first; HIGH beyond the high-gap threshold."""
     below = attach.filter(F.col("mod_attach_rate") < F.col("chain_mean"))
     pr = F.when(F.col("gap") > cfg.modifier_high_gap, HIGH).otherwise(MEDIUM)
     return _emit(_rows(below, "MODIFIER_UPSELL", F.col("branch"), F.col("branch"), pr,
@@ -73,6 +75,7 @@ def modifier_actions(attach: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
 
 
 def quadrant_actions(kill_list: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The first kill-list items, then the top Puzzles to promote and the top Plow Horses to reprice."""
     kills = kill_list.filter(F.col("rank") <= 10)
     puzzles = rankings.filter((F.col("bcg_class") == PUZZLE) & (F.col("rank") <= 10))
     plows = rankings.filter((F.col("bcg_class") == PLOW) & (F.col("rank") <= 5))
@@ -86,6 +89,7 @@ def quadrant_actions(kill_list: DataFrame, rankings: DataFrame) -> DataFrame:
 
 
 def bundle_actions(bundles: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The highest-margin bundles, with the customer's saving as the potential."""
     order = [F.col("bundle_margin").desc(), F.col("beverage"), F.col("food")]
     top = _first(bundles, order, cfg.bundle_actions)
     return _emit(_rows(top, "BUNDLE", F.concat_ws(" + ", "beverage", "food"), None, HIGH,
@@ -144,6 +148,7 @@ def seasonal_actions(summary: DataFrame, resilience: DataFrame, cfg: Config = DE
 
 
 def channel_actions(whitespace: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The largest branches without delivery, with the revenue a typical share would add."""
     inactive = whitespace.filter(~F.col("is_active"))
     top = _first(inactive, [F.col("total_revenue").desc(), F.col("branch")], cfg.channel_actions)
     pr = F.when(F.col("total_revenue") > cfg.channel_high_revenue, HIGH).otherwise(MEDIUM)
@@ -154,6 +159,7 @@ def channel_actions(whitespace: DataFrame, cfg: Config = DEFAULT_CONFIG) -> Data
 
 def size_actions(dist: DataFrame, uplift: DataFrame, mix: DataFrame,
                  cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """One chain-wide size upsell row, then the branches with the lowest large-cup share below the mean."""
     large = cfg.sizes[-1]
     head = uplift.crossJoin(
         dist.agg(F.max(F.when(F.col("size") == large, F.col("pct_of_total"))).alias("large_share")))
@@ -167,6 +173,7 @@ def size_actions(dist: DataFrame, uplift: DataFrame, mix: DataFrame,
 
 
 def forecast_actions(fit: DataFrame, declining: DataFrame) -> DataFrame:
+    """The forecast fit, then one row per declining branch in name order."""
     return _emit(
         _rows(fit, "FORECAST_FIT", F.lit("Sales Forecast"), None, HIGH, F.col("r2"), F.col("mae"),
               part=0),
@@ -189,6 +196,7 @@ def cluster_actions(profiles: DataFrame) -> DataFrame:
 
 
 def menu_score_actions(rankings: DataFrame, scores: DataFrame) -> DataFrame:
+    """Top Stars to protect, Puzzles to promote, weakest Dogs to remove and Plow Horses to reprice."""
     r = rankings.join(scores.select("product", "category", "division", "avg_price"),
                       on=["product", "category", "division"], how="left")
     cls = F.col("bcg_class")

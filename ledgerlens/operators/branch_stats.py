@@ -22,6 +22,7 @@ def _sum0(cond: Column, col: str) -> Column:
 
 
 def branch_item_stats(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Conditional sums and row counts of the item rows per branch."""
     mod = F.col("is_modifier")
     std = ~mod
     bev = std & (F.col("category") == cfg.beverage_category)

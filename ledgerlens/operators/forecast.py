@@ -30,6 +30,7 @@ FEATURES = ("month_sin", "month_cos", "is_seasonal_low", "is_summer", "is_q4", "
 
 
 def month_features(m: Column, first_month: Column, cfg: Config = DEFAULT_CONFIG) -> list[Column]:
+    """Season and maturity features of month ``m`` for a branch that opened in ``first_month``."""
     angle = F.lit(2 * math.pi) * m / F.lit(12.0)
 
     def flag(months: tuple[int, ...]) -> Column:
@@ -56,6 +57,7 @@ def forecast_rows(monthly: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame
 
 
 def forecast_features(monthly: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Training rows of the forecast with their features."""
     return forecast_rows(monthly, cfg).select("branch", "month_num", "sales", *FEATURES)
 
 

@@ -40,6 +40,7 @@ def menu_rows(items: DataFrame, cfg: Config = DEFAULT_CONFIG, with_toppings: boo
 
 
 def bcg_class(qty_high: Column, margin_high: Column) -> Column:
+    """Quadrant class from whether qty and margin reach their medians."""
     return (F.when(qty_high & margin_high, STAR).when(qty_high, PLOW)
             .when(margin_high, PUZZLE).otherwise(DOG))
 

@@ -102,6 +102,7 @@ def branch_action_cards(scorecard: DataFrame, peak_trough: DataFrame, actions: D
 
 
 def action_distribution(actions: DataFrame) -> DataFrame:
+    """Action count per source and priority."""
     return actions.groupBy("source", "priority").agg(F.count(F.lit(1)).alias("n_actions"))
 
 

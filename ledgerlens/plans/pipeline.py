@@ -88,10 +88,12 @@ def revenue_analyses(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
 
 def revenue_actions(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
                     materialized: bool = False) -> dict[str, DataFrame]:
+    """The eight revenue analyses' action tables over one load."""
     return actions_from(revenue_analyses(t, items, cfg, materialized), cfg)
 
 
 def prioritized(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG, materialized: bool = True) -> DataFrame:
+    """The ranked action table over one load."""
     return P.prioritize_actions(revenue_actions(t, items, cfg, materialized))
 
 
@@ -139,6 +141,7 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
 
 
 def executive_kpis(r: dict[str, DataFrame]) -> DataFrame:
+    """The one-row summary from the results of a run."""
     return P.executive_kpis(r["prioritize_actions"], r["cross_sell_gaps"], r["modifier_attach"],
                             r["size_upgrade_revenue"], r["delivery_whitespace"], r["menu_kill_list"],
                             r["fit_forecast"])

@@ -23,6 +23,7 @@ _TRIM = r"^\s+|\s+$"
 
 
 def strip_ws(c: Column) -> Column:
+    """Text without leading and trailing white space."""
     return F.regexp_replace(c, _TRIM, "")
 
 
@@ -44,6 +45,7 @@ def split_cells(text: Column) -> Column:
 
 
 def export_kind(file: Column) -> Column:
+    """Report kind from the lower-cased file base name, or 'unknown'."""
     base = F.lower(F.regexp_extract(file, r"([^/]*)$", 1))
     out = F.lit("unknown")
     for k in reversed(KINDS):
@@ -71,6 +73,7 @@ def content_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_noise(text: Column, first: Column, line_no: Column, kind: Column, keep_empty_first: Column) -> Column:
+    """Whether a split line is a title, page header, column header, footer or empty heading."""
     return (text.rlike(PAGE_HEADER) | text.contains(COPYRIGHT_MARK) | first.isin(*COLUMN_HEADERS)
             | (line_no <= 2) | (~keep_empty_first & (first == "")))
 
@@ -87,6 +90,7 @@ def drop_noise(cells: DataFrame) -> DataFrame:
 
 
 def drop_report_noise(lines: DataFrame) -> DataFrame:
+    """Content lines of every export as (file, line_no, trimmed text)."""
     return drop_noise(content_lines(lines)).select("file", "line_no", F.col("text").alias("line"))
 
 

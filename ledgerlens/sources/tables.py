@@ -48,10 +48,12 @@ TABLE_NAMES = ("monthly_sales", "product_profitability", "sales_by_group", "cate
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a stored table under a tables folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored table read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
