@@ -91,3 +91,23 @@ def test_live_revenue_resumes_without_double_counting(spark):
     batch = LR.batch_branch_revenue(spark.read.schema(schema).parquet(src))
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, batch.collect()))
     assert {r["branch"]: r["n_files"] for r in live.collect()} == {"A": 2, "B": 1}
+
+
+def test_cluster_assignment_is_a_valid_kmeans_solution(spark, data_root):
+    from ledgerlens.plans import jobs
+    d = os.path.join(data_root, "sf0.01")
+    feats = jobs.branch_features(spark, d)
+    scaled = CL.standardize_features(feats)
+    assigned = {r["branch"]: (r["cluster"], r["inertia"]) for r in CL.cluster_branches(scaled, feats).collect()}
+    pts = {r["branch"]: np.array([r[f"z_{c}"] for c in CL.BRANCH_FEATURES]) for r in scaled.collect()}
+    k = len({c for c, _ in assigned.values()})
+    assert k == min(DEFAULT_CONFIG.clusters, len(pts))
+    means = {c: np.mean([pts[b] for b, (cc, _) in assigned.items() if cc == c], axis=0) for c in range(k)}
+    inertia = sum(float(((pts[b] - means[c]) ** 2).sum()) for b, (c, _) in assigned.items())
+    assert all(i == pytest.approx(inertia, rel=1e-9) for _, i in assigned.values())
+    for b, (c, _) in assigned.items():
+        own = ((pts[b] - means[c]) ** 2).sum()
+        assert all(own <= ((pts[b] - means[o]) ** 2).sum() + 1e-9 for o in range(k))
+    revenue = {r["branch"]: r["total_revenue"] for r in feats.collect()}
+    mean_rev = [np.mean([revenue[b] for b, (cc, _) in assigned.items() if cc == c]) for c in range(k)]
+    assert mean_rev == sorted(mean_rev)
