@@ -9,6 +9,7 @@ which keeps plans small and survives lost executors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
 from ledgerlens.operators.branch_stats import branch_item_stats
-from ledgerlens.session import checkpointed
+from ledgerlens.session import checkpoint_root, checkpointed
 from ledgerlens.sources.tables import Tables, load_tables
 
 
@@ -38,8 +39,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return df
+def materialize_all(dfs: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Checkpoint independent aggregated results as concurrent Spark jobs.
+
+    Each result is a small aggregate of the same detail rows.  One after another, every
+    job leaves most task slots idle while it plans, scans and finishes; submitted from
+    separate threads, Spark's scheduler runs their stages side by side on the shared
+    executors.  Results must not depend on each other.
+    """
+    if not dfs:
+        return {}
+    # Resolve the shared folder once, before threads race to set it.
+    checkpoint_root(next(iter(dfs.values())).sparkSession)
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(dfs))) as pool:
+        futures = {k: pool.submit(checkpointed, df) for k, df in dfs.items()}
+        return {k: f.result() for k, f in futures.items()}
 
 
 def actions_from(r: dict[str, DataFrame], cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
@@ -64,25 +78,26 @@ def revenue_analyses(t: Tables, items: DataFrame, cfg: Config = DEFAULT_CONFIG,
     checkpointed once, so the rules and the action table plan over small inputs and the
     detail rows are aggregated once per grain.
     """
-    m = materialize if materialized else _keep
-    stats = m(branch_item_stats(items, cfg))
-    r: dict[str, DataFrame] = {}
-    r["cross_sell_gaps"] = m(X.cross_sell_gaps(X.cross_sell_matrix(items, t.aliases, cfg, stats=stats)))
-    r["modifier_attach"] = m(X.modifier_attach(items, cfg, stats=stats))
-    r["menu_quadrants"] = m(M.menu_quadrants(items, cfg))
+    stats = materialize(branch_item_stats(items, cfg)) if materialized else branch_item_stats(items, cfg)
+    shared = {
+        "cross_sell_gaps": X.cross_sell_gaps(X.cross_sell_matrix(items, t.aliases, cfg, stats=stats)),
+        "modifier_attach": X.modifier_attach(items, cfg, stats=stats),
+        "menu_quadrants": M.menu_quadrants(items, cfg),
+        "bundle_candidates": BU.bundle_candidates(items, cfg),
+        "branch_scorecard": B.branch_scorecard(items, t.category, t.aliases, cfg, stats=stats),
+        "chain_monthly": S.chain_monthly(t.monthly, cfg),
+        "trough_resilience": S.trough_resilience(t.monthly, cfg),
+        "channel_mix": CH.channel_mix(items, t.aliases, cfg, stats=stats),
+        "size_distribution": SZ.size_distribution(items, cfg),
+        "branch_size_mix": SZ.branch_size_mix(items, cfg, stats=stats),
+    }
+    r: dict[str, DataFrame] = materialize_all(shared) if materialized else shared
     r["menu_kill_list"] = M.menu_kill_list(r["menu_quadrants"], cfg)
     r["quadrant_rankings"] = M.quadrant_rankings(r["menu_quadrants"])
-    r["bundle_candidates"] = m(BU.bundle_candidates(items, cfg))
     r["bundle_pricing"] = BU.bundle_pricing(r["bundle_candidates"], cfg)
-    r["branch_scorecard"] = m(B.branch_scorecard(items, t.category, t.aliases, cfg, stats=stats))
-    r["chain_monthly"] = m(S.chain_monthly(t.monthly, cfg))
     r["season_summary"] = S.season_summary(r["chain_monthly"], cfg)
-    r["trough_resilience"] = m(S.trough_resilience(t.monthly, cfg))
-    r["channel_mix"] = m(CH.channel_mix(items, t.aliases, cfg, stats=stats))
     r["delivery_whitespace"] = CH.delivery_whitespace(r["channel_mix"], cfg)
-    r["size_distribution"] = m(SZ.size_distribution(items, cfg))
     r["size_upgrade_revenue"] = SZ.size_upgrade_revenue(r["size_distribution"], cfg)
-    r["branch_size_mix"] = m(SZ.branch_size_mix(items, cfg, stats=stats))
     return r
 
 
@@ -102,6 +117,11 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     t = load_tables(spark, data_dir)
     items = tag_items(t.products, cfg)
     r = revenue_analyses(t, items, cfg, materialized=True)
+    r.update(materialize_all({
+        "menu_scores": M.menu_scores(items, cfg),
+        "forecast_rows": FC.forecast_rows(t.monthly, cfg),
+        "branch_features": CL.branch_features(t.category, items, t.aliases, cfg),
+    }))
     r["tag_items"] = items
     r["split_sizes"] = split_sizes(items, cfg)
     r["cross_sell_matrix"] = X.cross_sell_matrix(items, t.aliases, cfg)
@@ -111,12 +131,11 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     r["branch_vs_chain"] = B.branch_vs_chain(r["branch_scorecard"])
     r["full_size_ladders"] = SZ.full_size_ladders(items, cfg)
     r["division_mix"] = DV.division_mix(items)
-    r["menu_scores"] = materialize(M.menu_scores(items, cfg))
     r["menu_score_rankings"] = M.menu_score_rankings(r["menu_scores"])
     r["menu_class_summary"] = M.menu_class_summary(r["menu_scores"])
     r["menu_map"] = M.menu_map(r["menu_scores"])
     r["menu_power_histogram"] = M.menu_power_histogram(r["menu_scores"], cfg)
-    rows = materialize(FC.forecast_rows(t.monthly, cfg))
+    rows = r.pop("forecast_rows")
     fit = FC.fit_forecast(rows, cfg)
     r["forecast_features"] = rows.select("branch", "month_num", "sales", *FC.FEATURES)
     r["fit_forecast"] = FC.fit_metrics(fit)
@@ -124,7 +143,6 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     r["forecast_drivers"] = FC.forecast_drivers(spark, fit)
     r["declining_branches"] = FC.declining_branches(rows, cfg)
     r["forecast_vs_actual"] = FC.forecast_vs_actual(t.monthly, r["forecast_sales"], cfg)
-    r["branch_features"] = materialize(CL.branch_features(t.category, items, t.aliases, cfg))
     r["standardize_features"] = CL.standardize_features(r["branch_features"])
     r["cluster_branches"] = CL.cluster_branches(r["standardize_features"], r["branch_features"], cfg)
     r["cluster_profiles"] = CL.cluster_profiles(r["branch_features"], r["cluster_branches"])

@@ -38,3 +38,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert out[0] == out[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_concurrent_checkpoints_match_the_plain_plans(spark, data_root):
+    from ledgerlens.plans import pipeline
+    from ledgerlens.sources.tables import load_tables
+    from ledgerlens.functions.items import tag_items
+
+    t = load_tables(spark, os.path.join(data_root, "sf0.01"))
+    items = tag_items(t.products)
+    plain = pipeline.revenue_analyses(t, items, materialized=False)
+    stored = pipeline.revenue_analyses(t, items, materialized=True)
+    assert plain.keys() == stored.keys()
+    for name in plain:
+        assert sorted(map(tuple, plain[name].collect()), key=str) == \
+            sorted(map(tuple, stored[name].collect()), key=str), name
+    assert pipeline.materialize_all({}) == {}
