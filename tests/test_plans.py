@@ -54,3 +54,19 @@ def test_concurrent_checkpoints_match_the_plain_plans(spark, data_root):
         assert sorted(map(tuple, plain[name].collect()), key=str) == \
             sorted(map(tuple, stored[name].collect()), key=str), name
     assert pipeline.materialize_all({}) == {}
+
+
+def test_shared_load_results_equal_the_standalone_jobs(spark, data_root):
+    from ledgerlens.plans import pipeline
+
+    d = os.path.join(data_root, "sf0.001")
+    r = pipeline.run_all(spark, d)
+    assert all(hasattr(jobs, name) for name in r)
+    assert "forecast_rows" not in r
+    for name in ("menu_scores", "forecast_features", "declining_branches", "branch_features",
+                 "standardize_features", "fit_forecast", "prioritize_actions", "executive_kpis"):
+        assert r[name].columns == getattr(jobs, name)(spark, d).columns, name
+        assert sorted(map(tuple, r[name].collect()), key=str) == \
+            sorted(map(tuple, getattr(jobs, name)(spark, d).collect()), key=str), name
+    counts = {row["result"]: row["rows"] for row in pipeline.result_counts(r).collect()}
+    assert set(counts) == set(r)
