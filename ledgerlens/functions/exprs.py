@@ -73,3 +73,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     an extra pass.  Beyond the bound the planner picks the join and splits skewed partitions.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of every row in ``order``, computed in parallel.
+
+    ``row_number()`` over an unpartitioned window moves every row into one task.  Here a
+    range-partitioned sort spreads the rows, each sorted partition numbers its own rows,
+    and the row counts of the partitions before it are added as an offset.  Only one count
+    per partition is gathered, so the broadcast offset table is bounded by the partition
+    count, not by the data.  The sorted rows are checkpointed once so the partition each row
+    landed in is fixed before it is counted.  ``order`` must be a total order (no ties).
+    """
+    from ledgerlens.session import checkpointed
+
+    cols = df.columns
+    placed = checkpointed(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (local.join(F.broadcast(offsets), on="_part")
+            .select(*cols, (F.col("_offset") + F.col("_local")).cast("int").alias(name)))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.exprs import number_rows
+
 # Action sources in the order they are labelled in the prioritised table.
 SOURCES = ("Cross-Sell", "Modifier Upsell", "Menu Engineering", "Bundle/Combo", "Branch Playbook",
            "Seasonal Strategy", "Channel Expansion", "Size Upsell")
@@ -74,8 +76,8 @@ def prioritize_actions(sources: dict[str, DataFrame]) -> DataFrame:
                                                    F.when(seasonal, F.col("subject")), F.lit("Chain-wide")))
               .withColumn("category", F.col("source"))
               .withColumn("priority", F.coalesce(F.col("priority"), F.lit("MEDIUM"))))
-    w = Window.orderBy(priority_rank(F.col("priority")), F.col("source"), F.col("seq"))
-    ranked = _sentences(filled).withColumn("rank", F.row_number().over(w))
+    ranked = number_rows(_sentences(filled), [priority_rank(F.col("priority")), F.col("source"), F.col("seq")],
+                         "rank")
     return ranked.select("rank", "source", "rule", "seq", "subject", "branch", "category", "priority",
                          "metric", "benchmark", "potential", "insight", "action")
 
