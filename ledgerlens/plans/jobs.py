@@ -390,9 +390,9 @@ def prioritize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_action_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One card per branch with its metrics and actions."""
     t = _t(spark, data_dir)
-    items = _items(t)
-    return P.branch_action_cards(B.branch_scorecard(items, t.category, t.aliases),
-                                 B.branch_peak_trough(t.monthly), PL.prioritized(t, items))
+    r = PL.revenue_analyses(t, _items(t), materialized=True)
+    return P.branch_action_cards(r["branch_scorecard"], B.branch_peak_trough(t.monthly),
+                                 P.prioritize_actions(PL.actions_from(r)))
 
 
 def action_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

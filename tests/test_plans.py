@@ -64,7 +64,8 @@ def test_shared_load_results_equal_the_standalone_jobs(spark, data_root):
     assert all(hasattr(jobs, name) for name in r)
     assert "forecast_rows" not in r
     for name in ("menu_scores", "forecast_features", "declining_branches", "branch_features",
-                 "standardize_features", "fit_forecast", "prioritize_actions", "executive_kpis"):
+                 "standardize_features", "fit_forecast", "prioritize_actions", "executive_kpis",
+                 "branch_action_cards", "top_urgent_actions", "action_distribution"):
         assert r[name].columns == getattr(jobs, name)(spark, d).columns, name
         assert sorted(map(tuple, r[name].collect()), key=str) == \
             sorted(map(tuple, getattr(jobs, name)(spark, d).collect()), key=str), name
