@@ -8,8 +8,9 @@ the suffix arrays get only text that can repeat:
 
 1. Each window of ``min_bytes`` picks one anchor, its short substring of smallest hash.  Equal
    windows pick equal anchors, and neighbouring windows mostly share theirs.
-2. Anchors that occur once prove their windows unique.  The windows of the others are cut out
-   of their texts and dealt to shards by anchor, so equal windows meet.
+2. Anchors that occur once prove their windows unique.  The windows of the others are dealt to
+   shards by anchor, so equal windows meet.  Their text is cut out and sent along only where the
+   text around an anchor differs between places.
 3. Each shard builds a suffix array and common prefixes, and finds every window with an earlier
    equal.  An anchor too frequent for one shard is spread over several; the windows that are
    first in those shards are then merged by binary search over their sorted digests.
@@ -21,16 +22,19 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.suffix_arrays import common_prefixes, suffix_array
 from ledgerlens.session import checkpointed
 
 _ANCHOR = 32
-_BLOCK = 1 << 18
-_POSITION = np.uint64(_BLOCK * 2 - 1)
-_ROOT = 0x9E3779B97F4A7C15 | 1
+_BLOCK = 1 << 16
+_POSITION = np.uint64(2 * _BLOCK - 1)
+_ROOT = 0x9E3779B97F4A7C15
+_VARIANTS = 1 << 16
+_FOUND = "doc long, start long, stop long, anchor long, digest long"
 
 
 @functools.cache
@@ -41,22 +45,33 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """64-bit hash of the ``length`` bytes from each position of a block."""
-    up, down = _powers(_BLOCK + 4096)
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:len(text)])))
-    n = len(text) - length + 1
-    h = (total[length:] - total[:n]) * down[:n]
-    h ^= h >> np.uint64(32)
-    h *= np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+class _Hasher:
+    """64-bit hashes of any substrings of one block of bytes, from sums over its prefixes."""
 
+    def __init__(self, text: np.ndarray):
+        up, self._down = _powers(1 << (len(text) | 1).bit_length())
+        self._total = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:len(text)], out=self._total[1:])
 
-def window_anchors(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first window, number of windows) for each run of windows with one anchor."""
-    out = []
+    def __call__(self, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
+        h = (self._total[stop] - self._total[start]) * self._down[start]
+        h ^= h >> np.uint64(32)
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        h ^= h >> np.uint64(32)
+        return h
+
+
+def window_anchors(text: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with one anchor: (anchor, digest, document, start, windows).
+
+    ``text`` holds documents one after the other and ``bounds`` their ends, from 0 on.  The
+    digest is a hash of all bytes under the run; start counts from the document's first byte.
+    """
+    out = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3]
     for at in range(0, len(text) - min_bytes + 1, _BLOCK):
-        hashes = substring_hashes(text[at:at + _BLOCK + min_bytes - 1], _ANCHOR)
+        block = text[at:at + _BLOCK + min_bytes - 1]
+        hashed = _Hasher(block)
+        hashes = hashed(slice(0, len(block) - _ANCHOR + 1), slice(_ANCHOR, len(block) + 1))
         # Smallest hash wins, then the leftmost: the position fills the low bits.
         lowest = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
         span, width = min_bytes - _ANCHOR + 1, 1
@@ -66,206 +81,223 @@ def window_anchors(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.nda
         if span > width:
             lowest = np.minimum(lowest[:width - span], lowest[span - width:])
         chosen = lowest & _POSITION
-        starts = np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1))
-        out.append((hashes[chosen[starts]], starts + at, np.diff(starts, append=len(chosen))))
-    if not out:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        inner = bounds[np.searchsorted(bounds, at, "right"):np.searchsorted(bounds, at + len(chosen))] - at
+        starts = np.union1d(np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)), inner)
+        document = np.searchsorted(bounds, starts + at, "right") - 1
+        stops = np.minimum(np.append(starts[1:], len(chosen)), bounds[document + 1] - at - min_bytes + 1)
+        kept = stops > starts  # the others lie across the end of a document
+        starts, stops, document = starts[kept], stops[kept], document[kept]
+        out.append((hashes[chosen[starts]], hashed(starts, stops + min_bytes - 1), document,
+                    starts + at - bounds[document], stops - starts))
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def _bytes(text: str | None) -> bytes:
-    return (text or "").encode()
+def _texts(docs: DataFrame) -> DataFrame:
+    """Rows keyed by ``doc``, the doc_id with nulls last, and ``variant``, a short hash of the text."""
+    return docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
+                       F.pmod(F.xxhash64("text"), F.lit(_VARIANTS)).alias("variant"), "text")
+
 
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column of texts in one array, and where each text ends."""
+    data = [(t.as_py() or "").encode() for t in texts]
+    bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, data), np.int64, len(data)))))
+    return np.frombuffer(b"".join(data), np.uint8), bounds
 
-def _document_key(docs: DataFrame) -> list[Column]:
-    """Order and identity of a row: its doc_id, nulls last, then its text."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
-            F.xxhash64("text").alias("variant"), F.col("text")]
 
+def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """(anchor, digest, doc, run) for every run of windows of every text.
 
-def _anchors(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """(anchor, doc, variant, start, windows) for every run of windows of every text."""
-    def run(batches):
+    ``run`` packs the run's start, its number of windows and the text's variant in one number.
+    """
+    def find(batches):
         for batch in batches:
-            found = [window_anchors(np.frombuffer(_bytes(t.as_py()), np.uint8), min_bytes) for t in batch.column("text")]
-            if not found:
-                continue
-            counts = [len(f[0]) for f in found]
-            rows = pa.array(np.repeat(np.arange(len(found)), counts))
-            anchor, start, windows = map(np.concatenate, zip(*found))
-            for at in range(0, len(rows), 1 << 18):
-                part = slice(at, at + (1 << 18))
+            anchor, digest, document, start, windows = window_anchors(*_joined(batch.column("text")), min_bytes)
+            doc, variant = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "variant"))
+            run = (start << 32) | (windows << 16) | variant[document]
+            for i in range(0, len(run), 1 << 18):
+                part = slice(i, i + (1 << 18))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[part].view(np.int64)), batch.column("doc").take(rows[part]),
-                     batch.column("variant").take(rows[part]), pa.array(start[part]),
-                     pa.array(windows[part].astype(np.int32))], names=["anchor", "doc", "variant", "start", "windows"])
-    return (docs.filter(F.octet_length("text") >= min_bytes)
-            .mapInArrow(run, "anchor long, doc long, variant long, start long, windows int"))
+                    [pa.array(anchor[part].view(np.int64)), pa.array(digest[part].view(np.int64)),
+                     pa.array(doc[document[part]]), pa.array(run[part])], names=["anchor", "digest", "doc", "run"])
+    return (texts.filter(F.octet_length("text") >= min_bytes).select("doc", "variant", "text")
+            .mapInArrow(find, "anchor long, digest long, doc long, run long"))
 
 
 def _cut_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The text under each run of windows, from rows of (doc, variant, text, runs)."""
-    names = ["shard", "spread", "anchor", "doc", "variant", "start", "piece"]
-
-    def run(batches):
+    """One row for each of a text's runs, given as parallel arrays, with the bytes under it."""
+    def cut(batches):
         for batch in batches:
-            columns = {k: [] for k in names}
-            size = 0
-            for doc, variant, text, runs in zip(*(batch.column(c) for c in ("doc", "variant", "text", "runs"))):
-                data = _bytes(text.as_py())
-                for r in runs.as_py():
-                    piece = data[r["start"]:r["start"] + r["windows"] + min_bytes - 1]
-                    for k, v in zip(names, (r["shard"], r["spread"], r["anchor"], doc.as_py(), variant.as_py(),
-                                            r["start"], piece)):
-                        columns[k].append(v)
-                    size += len(piece)
-                if size > 1 << 23:
-                    yield pa.RecordBatch.from_pydict(columns, schema=schema)
-                    columns, size = {k: [] for k in names}, 0
-            yield pa.RecordBatch.from_pydict(columns, schema=schema)
-
-    schema = pa.schema([("shard", pa.int32()), ("spread", pa.bool_()), ("anchor", pa.int64()), ("doc", pa.int64()),
-                        ("variant", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
-    return texts.mapInArrow(run, "shard int, spread boolean, anchor long, doc long, variant long, start long, piece binary")
-
-
-def repeated_windows(pieces: list[bytes], doc: np.ndarray, variant: np.ndarray, start: np.ndarray,
-                     min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(piece, offset, repeated) of every window of a shard's pieces, in order.
-
-    ``repeated`` is true where an equal window starts earlier, by (doc, variant, start).
+            lists = {c: batch.column(c) for c in ("shard", "spread", "anchor", "run")}
+            runs = lists["run"].flatten().to_numpy()
+            counts = pc.list_value_length(lists["run"]).to_numpy()
+            first = (runs >> 32).tolist()
+            last = ((runs >> 32) + (runs >> 16 & 0xFFFF) + min_bytes - 1).tolist()
+            pieces, at = [], 0
+            for text, n in zip(batch.column("text"), counts.tolist()):
+                data = text.as_py().encode()
+                pieces += [data[i:j] for i, j in zip(first[at:at + n], last[at:at + n])]
+                at += n
+            flat = {c: lists[c].flatten() for c in ("shard", "spread", "anchor")}
+            flat |= {"doc": pa.array(np.repeat(batch.column("doc").to_numpy(), counts)), "run": lists["run"].flatten()}
+            for i in range(0, at, 1 << 15):
+                yield pa.RecordBatch.from_pydict({c: v[i:i + (1 << 15)] for c, v in flat.items()}
+                                                 | {"piece": pa.array(pieces[i:i + (1 << 15)], pa.binary())})
+    arrays = [F.col(f"runs.{c}").alias(c) for c in ("shard", "spread", "anchor", "run")]
+    return texts.select("doc", "text", *arrays).mapInArrow(
+        cut, "shard int, spread boolean, anchor long, doc long, run long, piece binary")
+
+
+def _place(run: np.ndarray) -> np.ndarray:
+    """Variant and start of a run as one number, in the order of documents that share a doc_id."""
+    return ((run & (_VARIANTS - 1)) << 40) | (run >> 32)
+
+
+def _is_first(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether each row is the earliest with its key.  Equal rows are the same place."""
+    order = np.lexsort((place, doc, key))
+    first = order[np.searchsorted(key, key, sorter=order)]
+    return (doc == doc[first]) & (place == place[first])
+
+
+def first_windows(pieces: list[bytes], doc: np.ndarray, place: np.ndarray,
+                  min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, offset, first) of the windows of one shard's pieces.
+
+    ``first`` is false where an equal window starts earlier.  Equal pieces enter the suffix
+    array once, as the earliest of them; all windows of the others are repeats.
     """
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    begin = np.cumsum(sizes) - sizes
-    text = np.frombuffer(b"".join(pieces), np.uint8)
     windows = sizes - min_bytes + 1
     piece = np.repeat(np.arange(len(pieces)), windows)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-    order = suffix_array(text, min_bytes)
-    chain = np.cumsum(common_prefixes(text, order) < min_bytes)  # a new number where the prefix breaks
+    earliest: dict[bytes, int] = {}
+    order = np.lexsort((place, doc))
+    single = np.zeros(len(pieces), bool)
+    single[[i for i in order.tolist() if earliest.setdefault(pieces[i], i) == i]] = True
+    same = np.fromiter((earliest[p] for p in pieces), np.int64, len(pieces))
+    again = single[same] & ~single & (doc == doc[same]) & (place == place[same])  # repeated rows
+
+    begin = np.cumsum(np.where(single, sizes, 0)) - np.where(single, sizes, 0)
+    text = np.frombuffer(b"".join(p for p, s in zip(pieces, single) if s), np.uint8)
+    array = suffix_array(text, min_bytes)
+    breaks = common_prefixes(text, array) < min_bytes
     equal = np.empty(len(text), np.int64)
-    equal[order] = chain
-    equal = equal[begin[piece] + offset]
-    at = start[piece] + offset
-    by_class = np.lexsort((at, variant[piece], doc[piece], equal))
-    key = np.stack([equal, doc[piece], variant[piece], at])[:, by_class]
-    head = np.concatenate(([True], key[0, 1:] != key[0, :-1]))
-    first = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
-    repeated = np.empty(len(piece), bool)
-    repeated[by_class] = (key[1:] != key[1:, first]).any(0)  # a repeated row is its own first window
-    return piece, offset, repeated
-
-
-def _runs(doc: np.ndarray, variant: np.ndarray, start: np.ndarray, min_bytes: int) -> dict[str, np.ndarray]:
-    """Spans covered by repeated windows; windows that follow each other give one span."""
-    order = np.lexsort((start, variant, doc))
-    doc, variant, start = doc[order], variant[order], start[order]
-    new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (variant[1:] != variant[:-1]) | (start[1:] > start[:-1] + 1)))
-    heads = np.flatnonzero(new[:len(start)])
-    ends = np.append(heads[1:], len(start))[:len(heads)] - 1
-    return {"doc": doc[heads], "variant": variant[heads], "start": start[heads], "stop": start[ends] + min_bytes}
-
-
-_FOUND = "doc long, variant long, start long, stop long, anchor long, digest long"
-
-
-def _found(spans: dict[str, np.ndarray], anchor=None, digest=None) -> pa.Table:
-    """Spans with no anchor are settled; with one they are single windows still to be merged."""
-    n = len(spans["doc"])
-    return pa.table({**{k: pa.array(v, pa.int64()) for k, v in spans.items()},
-                     "anchor": pa.nulls(n, pa.int64()) if anchor is None else pa.array(anchor, pa.int64()),
-                     "digest": pa.nulls(n, pa.int64()) if digest is None else pa.array(digest, pa.int64())})
+    equal[array] = np.where(breaks & np.append(breaks[1:], True), -1, np.cumsum(breaks))  # -1: nothing is equal
+    own = np.flatnonzero(single[piece])
+    first = np.zeros(len(piece), bool)
+    group = equal[begin[piece[own]] + offset[own]]
+    first[own[group < 0]] = True
+    own, group = own[group >= 0], group[group >= 0]
+    first[own] = _is_first(group, doc[piece[own]], place[piece[own]] + offset[own])
+    if again.any():
+        start = np.cumsum(windows) - windows
+        copies = np.flatnonzero(again[piece])
+        first[copies] = first[start[same[piece[copies]]] + offset[copies]]
+    return piece, offset, first
+
+
+def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, anchor=None, digest=None) -> pa.Table:
+    """Spans with an anchor are first in their shard and wait for the merge; the others are repeats."""
+    none = pa.nulls(len(doc), pa.int64())
+    return pa.table({"doc": doc, "start": start, "stop": stop, "anchor": none if anchor is None else anchor,
+                     "digest": none if digest is None else digest})
+
+
+def _covered(doc: np.ndarray, start: np.ndarray, min_bytes: int) -> pa.Table:
+    """Spans of repeated windows; windows that follow each other make one span."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    last = np.append(new[1:], True)[:len(doc)]
+    return _spans(doc[new], start[new], start[last] + min_bytes)
 
 
 def _search_shard(min_bytes: int):
+    """Find the repeats among a shard's runs, with or without the text under them."""
     def search(table: pa.Table) -> pa.Table:
-        doc, variant, start, anchor = (table.column(c).to_numpy() for c in ("doc", "variant", "start", "anchor"))
-        pieces = table.column("piece").to_pylist()
-        piece, offset, repeated = repeated_windows(pieces, doc, variant, start, min_bytes)
-        at = start[piece] + offset
-        settled = _found(_runs(doc[piece[repeated]], variant[piece[repeated]], at[repeated], min_bytes))
-        spread = table.column("spread").to_numpy(zero_copy_only=False)
-        if not spread.any():
-            return settled
-        text = np.frombuffer(b"".join(pieces), np.uint8)
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        place = (np.cumsum(sizes) - sizes)[piece] + offset
-        digests = np.concatenate([substring_hashes(text[i:i + _BLOCK + min_bytes - 1], min_bytes)
-                                  for i in range(0, len(text) - min_bytes + 1, _BLOCK)])
-        open_ = ~repeated & spread[piece]
-        piece, at = piece[open_], at[open_]
-        return pa.concat_tables([settled, _found(
-            {"doc": doc[piece], "variant": variant[piece], "start": at, "stop": at + min_bytes},
-            anchor[piece], digests[place[open_]].view(np.int64))])
+        alike = pc.is_null(table.column("piece"))
+        doc, run, anchor, spread = (table.filter(alike).column(c).to_numpy() for c in ("doc", "run", "anchor", "spread"))
+        start = _place(run)
+        stop = start + (run >> 16 & 0xFFFF) + min_bytes - 1
+        first = _is_first(anchor, doc, start)
+        open_ = first & spread
+        found = [_spans(doc[~first], start[~first], stop[~first]),
+                 _spans(doc[open_], start[open_], stop[open_], anchor[open_], np.zeros(open_.sum(), np.int64))]
+
+        table = table.filter(pc.invert(alike))
+        if len(table):
+            doc, run, anchor, spread = (table.column(c).to_numpy() for c in ("doc", "run", "anchor", "spread"))
+            pieces, place = table.column("piece").to_pylist(), _place(run)
+            piece, offset, first = first_windows(pieces, doc, place, min_bytes)
+            start = place[piece] + offset
+            found.append(_covered(doc[piece[~first]], start[~first], min_bytes))
+            open_ = np.flatnonzero(first & spread[piece])
+            if len(open_):
+                hashed = _Hasher(np.frombuffer(b"".join(pieces), np.uint8))
+                sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+                at, piece, start = (np.cumsum(sizes) - sizes)[piece[open_]] + offset[open_], piece[open_], start[open_]
+                found.append(_spans(doc[piece], start, start + min_bytes, anchor[piece],
+                                    hashed(at, at + min_bytes).view(np.int64)))
+        return pa.concat_tables(found)
     return search
 
 
-def _merge_shards(min_bytes: int):
-    """Among windows that are first in their shards, find those that an earlier shard holds too."""
-    def merge(table: pa.Table) -> pa.Table:
-        waiting = table.column("anchor").is_valid()
-        settled = table.filter(pa.compute.invert(waiting))
-        rows = table.filter(waiting)
-        doc, variant, start, anchor, digest = (rows.column(c).to_numpy()
-                                               for c in ("doc", "variant", "start", "anchor", "digest"))
-        key = digest ^ (anchor * np.int64(31))
-        order = np.lexsort((start, variant, doc, key))
-        first = order[np.searchsorted(key[order], key)]
-        later = (doc != doc[first]) | (variant != variant[first]) | (start != start[first])
-        return pa.concat_tables([settled.select(_names(_FOUND)),
-                                 _found(_runs(doc[later], variant[later], start[later], min_bytes))])
-    return merge
-
+def _merge_shards(table: pa.Table) -> pa.Table:
+    """Keep settled spans, and those first in their shard that have an earlier equal in another."""
+    waits = pc.is_valid(table.column("anchor"))
+    rows = table.filter(waits)
+    doc, start, stop, anchor, digest = (rows.column(c).to_numpy() for c in ("doc", "start", "stop", "anchor", "digest"))
+    later = ~_is_first(digest ^ (anchor * np.int64(31)), doc, start)
+    return pa.concat_tables([table.select(["doc", "start", "stop", "anchor", "digest"]).filter(pc.invert(waits)),
+                             _spans(doc[later], start[later], stop[later])])
 
-def _names(schema: str) -> list[str]:
-    return [part.split()[0] for part in schema.split(", ")]
 
-
-def repeated_spans(texts: DataFrame, min_bytes: int, shard_pieces: int = 12_000) -> DataFrame:
-    """(doc, variant, spans) of every text with repeated bytes; spans may overlap.
-
-    ``texts`` has the columns of ``_document_key``.
-    """
+def repeated_spans(texts: DataFrame, min_bytes: int, shard_runs: int = 16_000) -> DataFrame:
+    """(doc, variant, spans) of every text with repeated bytes; spans may overlap."""
     anchors = _anchors(texts, min_bytes)
-    repeated = checkpointed(anchors.groupBy("anchor").count().filter("count > 1"))
-    total = repeated.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    shards = total // shard_pieces + 1
-    frequent = F.col("count") > shard_pieces
-    # An anchor beyond one shard is dealt by document, the others by anchor.
-    dealt = F.when(frequent, F.xxhash64("anchor", "doc", "start")).otherwise(F.xxhash64("anchor"))
-    run = F.struct("anchor", "start", "windows", F.pmod(dealt, F.lit(shards)).cast("int").alias("shard"),
-                   frequent.alias("spread"))
-    runs = anchors.join(repeated, "anchor").groupBy("doc", "variant").agg(F.collect_set(run).alias("runs"))
-    pieces = _cut_pieces(texts.join(runs, ["doc", "variant"]), min_bytes)
-    found = pieces.groupBy("shard").applyInArrow(_search_shard(min_bytes), _FOUND)
-    bucket = F.pmod(F.coalesce(F.xxhash64("anchor", "digest"), F.xxhash64("doc", "start")), F.lit(shards))
-    bucket = F.when(F.col("anchor").isNull(), F.pmod(F.xxhash64("doc", "start"), F.lit(shards))).otherwise(bucket)
-    merged = found.groupBy(bucket.alias("bucket")).applyInArrow(_merge_shards(min_bytes), _FOUND)
-    return merged.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    repeated = checkpointed(
+        anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
+        .filter("n > 1"))
+    shards = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // shard_runs + 1
+    spread = F.col("n") > shard_runs  # such an anchor is dealt by document
+    dealt = F.when(spread, F.xxhash64("anchor", "doc", "run")).otherwise(F.xxhash64("anchor"))
+    runs = anchors.join(repeated, "anchor").select(
+        F.pmod(dealt, F.lit(shards)).cast("int").alias("shard"), spread.alias("spread"), "anchor", "doc", "run", "differ")
+    by_text = (runs.filter("differ").groupBy("doc", F.expr(f"run & {_VARIANTS - 1}").alias("variant"))
+               .agg(F.collect_set(F.struct("shard", "spread", "anchor", "run")).alias("runs")))
+    pieces = _cut_pieces(texts.join(by_text, ["doc", "variant"]), min_bytes)
+    alike = runs.filter("NOT differ").drop("differ").withColumn("piece", F.lit(None).cast("binary"))
+    found = pieces.union(alike).groupBy("shard").applyInArrow(_search_shard(min_bytes), _FOUND)
+    met = F.when(F.col("anchor").isNull(), F.xxhash64("doc", "start")).otherwise(F.xxhash64("anchor", "digest"))
+    merged = found.groupBy(F.pmod(met, F.lit(shards)).alias("bucket")).applyInArrow(_merge_shards, _FOUND)
+    offset = F.lit((1 << 40) - 1)
+    return (merged.groupBy("doc", F.shiftright("start", 40).alias("variant"))
+            .agg(F.collect_list(F.struct(F.col("start").bitwiseAND(offset).alias("start"),
+                                         F.col("stop").bitwiseAND(offset).alias("stop"))).alias("spans")))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) of every row: the removed spans and the bytes that stay.
 
     Spans are maximal [start, stop) byte ranges in order.  ``kept`` is binary, since a cut can
-    fall inside a character.
+    fall inside a character.  ``min_bytes`` must be over 32.
 
     Null and empty texts and texts under ``min_bytes`` stay whole.  Rows equal in doc_id and text
     count as one document and are treated alike; rows that share only the doc_id are ordered by
     a hash of their text, and rows with a null doc_id come last.  Other columns are not read.
     """
-    texts = docs.select("doc_id", *_document_key(docs))
-    narrow = texts.select("doc", "variant", "text")
-    joined = texts.join(repeated_spans(narrow, min_bytes), ["doc", "variant"], "left")
-    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
-                        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-                        ("kept", pa.binary())])
+    if min_bytes <= _ANCHOR:
+        raise ValueError(f"min_bytes must be over {_ANCHOR}")
+    texts = _texts(docs)
+    span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches):
         for batch in batches:
-            n_bytes, all_spans, kept = [], [], []
+            n_bytes, removed, kept = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
-                data, merged = _bytes(text.as_py()), []
+                data, merged = (text.as_py() or "").encode(), []
                 for s in sorted(spans.as_py() or [], key=lambda s: s["start"]):
                     if merged and s["start"] <= merged[-1]["stop"]:
                         merged[-1]["stop"] = max(merged[-1]["stop"], s["stop"])
@@ -273,10 +305,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                         merged.append(s)
                 edges = [0, *(x for s in merged for x in (s["start"], s["stop"])), len(data)]
                 n_bytes.append(len(data))
-                all_spans.append(merged)
+                removed.append(merged)
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n_bytes, pa.int64()),
-                                              pa.array(all_spans, schema.field("spans").type),
-                                              pa.array(kept, pa.binary())], schema=schema)
-    return joined.select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, span_type),
+                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (texts.join(repeated_spans(texts, min_bytes), ["doc", "variant"], "left")
+            .mapInArrow(cut, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"))

@@ -22,8 +22,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     are alone in their group are final and take no part in later steps.
     """
     n = len(text)
-    order = np.argsort(_words(text))
-    sorted_words = _words(text)[order]
+    words = _words(text)
+    order = np.argsort(words)
+    sorted_words = words[order]
     places = np.arange(n)
     fresh = np.concatenate(([True], sorted_words[1:] != sorted_words[:-1]))[:n]
     group = np.maximum.accumulate(np.where(fresh, places, 0))
