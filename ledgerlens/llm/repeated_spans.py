@@ -19,12 +19,14 @@ the suffix arrays get only text that can repeat:
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm.suffix_arrays import common_prefixes, suffix_array
 from ledgerlens.session import checkpointed
@@ -92,9 +94,9 @@ def window_anchors(text: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tupl
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rows keyed by ``doc``, the doc_id with nulls last, and ``variant``, a short hash of the text."""
-    return docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
+    return docs.select("doc_id", *carry, F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
                        F.pmod(F.xxhash64("text"), F.lit(_VARIANTS)).alias("variant"), "text")
 
 
@@ -125,7 +127,10 @@ def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """One row for each of a text's runs, given as parallel arrays, with the bytes under it."""
+    """One row for each of a text's ``runs`` with the bytes under it.
+
+    All columns go in, so that Spark can use the shuffled texts again for the final cut.
+    """
     def cut(batches):
         for batch in batches:
             lists = {c: batch.column(c) for c in ("shard", "spread", "anchor", "run")}
@@ -144,7 +149,7 @@ def _cut_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({c: v[i:i + (1 << 15)] for c, v in flat.items()}
                                                  | {"piece": pa.array(pieces[i:i + (1 << 15)], pa.binary())})
     arrays = [F.col(f"runs.{c}").alias(c) for c in ("shard", "spread", "anchor", "run")]
-    return texts.select("doc", "text", *arrays).mapInArrow(
+    return texts.select(*(c for c in texts.columns if c != "runs"), *arrays).mapInArrow(
         cut, "shard int, spread boolean, anchor long, doc long, run long, piece binary")
 
 
@@ -278,9 +283,11 @@ def repeated_spans(texts: DataFrame, min_bytes: int, shard_runs: int = 16_000) -
                                          F.col("stop").bitwiseAND(offset).alias("stop"))).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) of every row: the removed spans and the bytes that stay.
 
+    Columns named in ``carry`` are kept beside them.
+
     Spans are maximal [start, stop) byte ranges in order.  ``kept`` is binary, since a cut can
     fall inside a character.  ``min_bytes`` must be over 32.
 
@@ -290,7 +297,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """
     if min_bytes <= _ANCHOR:
         raise ValueError(f"min_bytes must be over {_ANCHOR}")
-    texts = _texts(docs)
+    texts = _texts(docs, carry)
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches):
@@ -309,8 +316,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, span_type),
-                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+                 pa.array(kept, pa.binary()), *map(batch.column, carry)], names=schema.names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(repeated_spans(texts, min_bytes), ["doc", "variant"], "left")
-            .mapInArrow(cut, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"))
+    added = StructType.fromDDL("n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    schema = StructType([docs.schema["doc_id"], *added, *(docs.schema[c] for c in carry)])
+    return texts.join(repeated_spans(texts, min_bytes), ["doc", "variant"], "left").mapInArrow(cut, schema)
