@@ -8,9 +8,9 @@ the suffix arrays get only text that can repeat:
 
 1. Each window of ``min_bytes`` picks one anchor, its short substring of smallest hash.  Equal
    windows pick equal anchors, and neighbouring windows mostly share theirs.
-2. Anchors that occur once prove their windows unique.  The windows of the others are dealt to
-   shards by anchor, so equal windows meet.  Their text is cut out and sent along only where the
-   text around an anchor differs between places.
+2. Anchors that occur once prove their windows unique.  Where the text around an anchor is the same
+   in all its places, every place but the first repeats.  The other windows are cut out of their
+   texts and dealt to shards by anchor, so equal windows meet.
 3. Each shard builds a suffix array and common prefixes, and finds every window with an earlier
    equal.  An anchor too frequent for one shard is spread over several; the windows that are
    first in those shards are then merged by binary search over their sorted digests.
@@ -24,14 +24,14 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.llm.suffix_arrays import common_prefixes, suffix_array
 from ledgerlens.session import checkpointed
 
-_ANCHOR = 32
+_ANCHOR = 24
 _BLOCK = 1 << 16
 _POSITION = np.uint64(2 * _BLOCK - 1)
 _ROOT = 0x9E3779B97F4A7C15
@@ -97,7 +97,7 @@ def window_anchors(text: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tupl
 def _texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rows keyed by ``doc``, the doc_id with nulls last, and ``variant``, a short hash of the text."""
     return docs.select("doc_id", *carry, F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
-                       F.pmod(F.xxhash64("text"), F.lit(_VARIANTS)).alias("variant"), "text")
+                       F.xxhash64("text").bitwiseAND(F.lit(_VARIANTS - 1)).alias("variant"), "text")
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,31 +126,56 @@ def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
             .mapInArrow(find, "anchor long, digest long, doc long, run long"))
 
 
-def _cut_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """One row for each of a text's ``runs`` with the bytes under it.
+_PIECES = "shard int, spread boolean, anchor long, doc long, run long, piece binary, stop long"
 
-    All columns go in, so that Spark can use the shuffled texts again for the final cut.
+
+def _cut_pieces(texts: DataFrame, min_bytes: int, shards: int) -> DataFrame:
+    """One row for each of a text's ``runs`` with the bytes under it, and one for each repeated span.
+
+    Spans come from the runs in ``known``; they have a ``stop`` and no piece.  All columns go in,
+    so that Spark can use the shuffled texts again for the final cut.
     """
     def cut(batches):
         for batch in batches:
-            lists = {c: batch.column(c) for c in ("shard", "spread", "anchor", "run")}
-            runs = lists["run"].flatten().to_numpy()
+            lists = {c: batch.column(c) for c in ("shard", "spread", "anchor", "run", "known")}
+            doc, variant = batch.column("doc").to_numpy(), batch.column("variant").to_numpy()
             counts = pc.list_value_length(lists["run"]).to_numpy()
+            runs = lists["run"].flatten().to_numpy()
             first = (runs >> 32).tolist()
             last = ((runs >> 32) + (runs >> 16 & 0xFFFF) + min_bytes - 1).tolist()
             pieces, at = [], 0
             for text, n in zip(batch.column("text"), counts.tolist()):
-                data = text.as_py().encode()
-                pieces += [data[i:j] for i, j in zip(first[at:at + n], last[at:at + n])]
-                at += n
+                if n:
+                    data = text.as_py().encode()
+                    pieces += [data[i:j] for i, j in zip(first[at:at + n], last[at:at + n])]
+                    at += n
             flat = {c: lists[c].flatten() for c in ("shard", "spread", "anchor")}
-            flat |= {"doc": pa.array(np.repeat(batch.column("doc").to_numpy(), counts)), "run": lists["run"].flatten()}
+            flat |= {"doc": pa.array(np.repeat(doc, counts)), "run": lists["run"].flatten()}
             for i in range(0, at, 1 << 15):
+                part = pa.array(pieces[i:i + (1 << 15)], pa.binary())
                 yield pa.RecordBatch.from_pydict({c: v[i:i + (1 << 15)] for c, v in flat.items()}
-                                                 | {"piece": pa.array(pieces[i:i + (1 << 15)], pa.binary())})
+                                                 | {"piece": part, "stop": pa.nulls(len(part), pa.int64())})
+
+            counts = pc.list_value_length(lists["known"]).to_numpy()
+            runs = lists["known"].flatten().to_numpy()
+            own, start = np.repeat(np.arange(len(doc)), counts), runs >> 32
+            own, start, stop = _merge(own, start, start + (runs >> 16 & 0xFFFF) + min_bytes - 1)
+            yield pa.RecordBatch.from_pydict(
+                {"shard": pa.array((doc[own] % shards).astype(np.int32)), "spread": pa.nulls(len(own), pa.bool_()),
+                 "anchor": pa.nulls(len(own), pa.int64()), "doc": doc[own], "run": (variant[own] << 40) + start,
+                 "piece": pa.nulls(len(own), pa.binary()), "stop": (variant[own] << 40) + stop})
     arrays = [F.col(f"runs.{c}").alias(c) for c in ("shard", "spread", "anchor", "run")]
-    return texts.select(*(c for c in texts.columns if c != "runs"), *arrays).mapInArrow(
-        cut, "shard int, spread boolean, anchor long, doc long, run long, piece binary")
+    return texts.select(*(c for c in texts.columns if c != "runs"), *arrays).mapInArrow(cut, _PIECES)
+
+
+def _merge(own: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join spans of one owner that touch or overlap, if later starts never have earlier stops."""
+    order = np.lexsort((start, own))
+    own, start, stop = own[order], start[order], stop[order]
+    new = np.ones(len(own), bool)
+    new[1:] = (own[1:] != own[:-1]) | (start[1:] > stop[:-1])
+    last = np.append(new[1:], True)[:len(own)]
+    return own[new], start[new], stop[last]
 
 
 def _place(run: np.ndarray) -> np.ndarray:
@@ -209,35 +234,18 @@ def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, anchor=None, di
                      "digest": none if digest is None else digest})
 
 
-def _covered(doc: np.ndarray, start: np.ndarray, min_bytes: int) -> pa.Table:
-    """Spans of repeated windows; windows that follow each other make one span."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
-    last = np.append(new[1:], True)[:len(doc)]
-    return _spans(doc[new], start[new], start[last] + min_bytes)
-
-
 def _search_shard(min_bytes: int):
-    """Find the repeats among a shard's runs, with or without the text under them."""
+    """Find the repeated windows among a shard's pieces; spans known before pass through."""
     def search(table: pa.Table) -> pa.Table:
-        alike = pc.is_null(table.column("piece"))
-        doc, run, anchor, spread = (table.filter(alike).column(c).to_numpy() for c in ("doc", "run", "anchor", "spread"))
-        start = _place(run)
-        stop = start + (run >> 16 & 0xFFFF) + min_bytes - 1
-        first = _is_first(anchor, doc, start)
-        open_ = first & spread
-        found = [_spans(doc[~first], start[~first], stop[~first]),
-                 _spans(doc[open_], start[open_], stop[open_], anchor[open_], np.zeros(open_.sum(), np.int64))]
-
-        table = table.filter(pc.invert(alike))
+        known = pc.is_null(table.column("piece"))
+        found = [_spans(*(table.filter(known).column(c).to_numpy() for c in ("doc", "run", "stop")))]
+        table = table.filter(pc.invert(known))
         if len(table):
             doc, run, anchor, spread = (table.column(c).to_numpy() for c in ("doc", "run", "anchor", "spread"))
             pieces, place = table.column("piece").to_pylist(), _place(run)
             piece, offset, first = first_windows(pieces, doc, place, min_bytes)
             start = place[piece] + offset
-            found.append(_covered(doc[piece[~first]], start[~first], min_bytes))
+            found.append(_spans(*_merge(doc[piece[~first]], start[~first], start[~first] + min_bytes)))
             open_ = np.flatnonzero(first & spread[piece])
             if len(open_):
                 hashed = _Hasher(np.frombuffer(b"".join(pieces), np.uint8))
@@ -250,7 +258,7 @@ def _search_shard(min_bytes: int):
 
 
 def _merge_shards(table: pa.Table) -> pa.Table:
-    """Keep settled spans, and those first in their shard that have an earlier equal in another."""
+    """Keep settled spans, and windows first in their shard that have an earlier equal in another."""
     waits = pc.is_valid(table.column("anchor"))
     rows = table.filter(waits)
     doc, start, stop, anchor, digest = (rows.column(c).to_numpy() for c in ("doc", "start", "stop", "anchor", "digest"))
@@ -265,20 +273,24 @@ def repeated_spans(texts: DataFrame, min_bytes: int, shard_runs: int = 16_000) -
     repeated = checkpointed(
         anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
         .filter("n > 1"))
-    shards = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // shard_runs + 1
+    size = repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("runs"), F.max("n").alias("most")).first()
+    shards = size["runs"] // shard_runs + 1
     spread = F.col("n") > shard_runs  # such an anchor is dealt by document
     dealt = F.when(spread, F.xxhash64("anchor", "doc", "run")).otherwise(F.xxhash64("anchor"))
-    runs = anchors.join(repeated, "anchor").select(
-        F.pmod(dealt, F.lit(shards)).cast("int").alias("shard"), spread.alias("spread"), "anchor", "doc", "run", "differ")
-    by_text = (runs.filter("differ").groupBy("doc", F.expr(f"run & {_VARIANTS - 1}").alias("variant"))
-               .agg(F.collect_set(F.struct("shard", "spread", "anchor", "run")).alias("runs")))
-    pieces = _cut_pieces(texts.join(by_text, ["doc", "variant"]), min_bytes)
-    alike = runs.filter("NOT differ").drop("differ").withColumn("piece", F.lit(None).cast("binary"))
-    found = pieces.union(alike).groupBy("shard").applyInArrow(_search_shard(min_bytes), _FOUND)
-    met = F.when(F.col("anchor").isNull(), F.xxhash64("doc", "start")).otherwise(F.xxhash64("anchor", "digest"))
-    merged = found.groupBy(F.pmod(met, F.lit(shards)).alias("bucket")).applyInArrow(_merge_shards, _FOUND)
+    place = F.struct("doc", F.col("run").bitwiseAND(F.lit(_VARIANTS - 1)).alias("variant"), F.shiftright("run", 32))
+    first = F.min(place).over(Window.partitionBy("anchor", F.when(spread, dealt)))
+    cut = F.col("differ") | spread
+    run = F.struct(F.pmod(dealt, F.lit(shards)).cast("int").alias("shard"), spread.alias("spread"), "anchor", "run")
+    runs = (anchors.join(repeated, "anchor").withColumn("first", first).filter(cut | (place != F.col("first")))
+            .select("doc", place["variant"].alias("variant"), F.when(cut, run).alias("cut"), F.when(~cut, F.col("run")).alias("known"))
+            .groupBy("doc", "variant").agg(F.collect_set("cut").alias("runs"), F.collect_set("known").alias("known")))
+    found = (_cut_pieces(texts.join(runs, ["doc", "variant"]), min_bytes, shards)
+             .groupBy("shard").applyInArrow(_search_shard(min_bytes), _FOUND))
+    if (size["most"] or 0) > shard_runs:
+        met = F.when(F.col("anchor").isNull(), F.xxhash64("doc", "start")).otherwise(F.xxhash64("anchor", "digest"))
+        found = found.groupBy(F.pmod(met, F.lit(shards)).alias("bucket")).applyInArrow(_merge_shards, _FOUND)
     offset = F.lit((1 << 40) - 1)
-    return (merged.groupBy("doc", F.shiftright("start", 40).alias("variant"))
+    return (found.groupBy("doc", F.shiftright("start", 40).alias("variant"))
             .agg(F.collect_list(F.struct(F.col("start").bitwiseAND(offset).alias("start"),
                                          F.col("stop").bitwiseAND(offset).alias("stop"))).alias("spans")))
 
