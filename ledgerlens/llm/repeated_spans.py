@@ -36,6 +36,7 @@ _BLOCK = 1 << 16
 _POSITION = np.uint64(2 * _BLOCK - 1)
 _ROOT = 0x9E3779B97F4A7C15
 _VARIANTS = 1 << 16
+_PARTS = 256
 _FOUND = "doc long, start long, stop long, anchor long, digest long"
 
 
@@ -277,11 +278,17 @@ def repeated_spans(texts: DataFrame, min_bytes: int, shard_runs: int = 16_000) -
     shards = size["runs"] // shard_runs + 1
     spread = F.col("n") > shard_runs  # such an anchor is dealt by document
     dealt = F.when(spread, F.xxhash64("anchor", "doc", "run")).otherwise(F.xxhash64("anchor"))
+    # Anchors with over a thousandth of all runs, a thousand at most, are joined in salted parts.
+    common = [r["anchor"] for r in repeated.filter(F.col("n") > max(shard_runs, size["runs"] // 1000)).select("anchor").collect()]
+    is_common = F.col("anchor").isin(common)
+    part = F.when(is_common, F.xxhash64("doc", "run").bitwiseAND(F.lit(_PARTS - 1))).otherwise(F.lit(0))
+    parts = F.when(is_common, F.sequence(F.lit(0), F.lit(_PARTS - 1))).otherwise(F.array(F.lit(0)))
     place = F.struct("doc", F.col("run").bitwiseAND(F.lit(_VARIANTS - 1)).alias("variant"), F.shiftright("run", 32))
-    first = F.min(place).over(Window.partitionBy("anchor", F.when(spread, dealt)))
+    first = F.min(place).over(Window.partitionBy("anchor", "part", F.when(spread, dealt)))
     cut = F.col("differ") | spread
     run = F.struct(F.pmod(dealt, F.lit(shards)).cast("int").alias("shard"), spread.alias("spread"), "anchor", "run")
-    runs = (anchors.join(repeated, "anchor").withColumn("first", first).filter(cut | (place != F.col("first")))
+    runs = (anchors.withColumn("part", part.cast("int")).join(repeated.withColumn("part", F.explode(parts)), ["anchor", "part"])
+            .withColumn("first", first).filter(cut | (place != F.col("first")))
             .select("doc", place["variant"].alias("variant"), F.when(cut, run).alias("cut"), F.when(~cut, F.col("run")).alias("known"))
             .groupBy("doc", "variant").agg(F.collect_set("cut").alias("runs"), F.collect_set("known").alias("known")))
     found = (_cut_pieces(texts.join(runs, ["doc", "variant"]), min_bytes, shards)
