@@ -58,23 +58,6 @@ def rank_window_filter(df: DataFrame, partition: list[str], order: list[Column],
     return out.filter(F.col(rank_col) <= n) if n is not None else out
 
 
-
-
-# Largest dimension, in rows, that is broadcast to every task without further checks.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension table only after counting it; a larger one is left to the planner.
-
-    Meant for tables read directly (aliases), where counting is one cheap job that bounds
-    what every task receives.  Small sets derived from large data are left to adaptive
-    execution instead: it runs their stage first and broadcasts by measured size, without
-    an extra pass.  Beyond the bound the planner picks the join and splits skewed partitions.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of every row in ``order``, computed in parallel.
 

@@ -85,6 +85,21 @@ def branch_peak_trough(monthly: DataFrame, cfg: Config = DEFAULT_CONFIG) -> Data
                       dbl("trough_sales").alias("trough_sales"))
 
 
+def branch_playbook(scorecard: DataFrame, months: DataFrame, products: DataFrame) -> DataFrame:
+    """Scorecard, peak and trough month and top products of every scorecard branch, in one row.
+
+    A branch without sales in the base year has the months ``N/A``; one without products an empty list.
+    """
+    top = (products.groupBy("branch").agg(F.sort_array(F.collect_list(F.struct("rank", "product", "profit"))).alias("top"))
+           .select("branch", F.transform("top", lambda p: F.struct(p["product"].alias("product"), p["profit"].alias("profit")))
+                   .alias("top_products")))
+    none = F.array().cast("array<struct<product: string, profit: double>>")
+    return (scorecard.join(months.select("branch", "peak_month", "trough_month"), "branch", "left").join(top, "branch", "left")
+            .withColumns({"peak_month": F.coalesce("peak_month", F.lit("N/A")),
+                          "trough_month": F.coalesce("trough_month", F.lit("N/A")),
+                          "top_products": F.coalesce("top_products", none)}))
+
+
 def branch_vs_chain(scorecard: DataFrame) -> DataFrame:
     """Each branch's value of four playbook metrics beside the unweighted chain mean."""
     long = scorecard.unpivot("branch", list(SCORE_METRICS), "metric", "value")

@@ -7,7 +7,7 @@ ranks run per category on that grain, whose size follows the menu, not the row c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
@@ -51,16 +51,15 @@ def classify(rows: DataFrame, exact: bool = True, accuracy: int = 10000) -> Data
     Exact medians interpolate linearly between the two middle values.  The approximate
     variant uses ``percentile_approx``, whose rank error is at most 1/accuracy of the rows.
     """
-    if exact:
-        med = [F.median("qty").alias("qty_median"),
-               F.median("profit_margin").alias("margin_median")]
-    else:
-        med = [F.percentile_approx("qty", 0.5, accuracy).cast("double").alias("qty_median"),
-               F.percentile_approx("profit_margin", 0.5, accuracy).cast("double")
-               .alias("margin_median")]
-    medians = rows.groupBy("category").agg(*med)
-    # One row per configured menu category, so the broadcast is bounded.
-    return (rows.join(F.broadcast(medians), on="category", how="inner")
+    category = Window.partitionBy("category")
+
+    def middle(column: str) -> Column:
+        return (F.median(column) if exact else F.percentile_approx(column, 0.5, accuracy).cast("double")).over(category)
+
+    # Windows over the aggregated menu, so the detail rows are read once.
+    return (rows.filter(F.col("category").isNotNull())
+            .select("category", *(c for c in rows.columns if c != "category"),
+                    middle("qty").alias("qty_median"), middle("profit_margin").alias("margin_median"))
             .withColumn("bcg_class", bcg_class(F.col("qty") >= F.col("qty_median"),
                                                F.col("profit_margin") >= F.col("margin_median"))))
 

@@ -77,19 +77,15 @@ def branch_month_growth(monthly: DataFrame) -> DataFrame:
     """
     per = (monthly.groupBy("branch", "year", "month_num").agg(F.sum("sales").alias("s"))
            .withColumn("sales", dbl("s")))
-    by_branch = Window.partitionBy("branch").orderBy("year", "month_num")
-    prev = F.lag("s").over(by_branch)
-    prev_ym = F.lag(F.col("year") * 12 + F.col("month_num")).over(by_branch)
-    ym = F.col("year") * 12 + F.col("month_num")
-    last_year = F.lag("s", 12).over(by_branch)
-    last_year_ym = F.lag(F.col("year") * 12 + F.col("month_num"), 12).over(by_branch)
+    by_branch = Window.partitionBy("branch").orderBy(F.col("year") * 12 + F.col("month_num"))
+    # Exactly one and twelve calendar months back, whatever months are missing between.
+    prev = F.sum("s").over(by_branch.rangeBetween(-1, -1))
+    last_year = F.sum("s").over(by_branch.rangeBetween(-12, -12))
     rank = F.rank().over(Window.partitionBy("year", "month_num").orderBy(F.col("s").desc()))
     return per.select(
         "branch", "year", "month_num", month_name(F.col("month_num")).alias("month"), "sales",
-        (ratio(dbl(F.when(prev_ym == ym - 1, F.col("s") - prev)), dbl(F.when(prev_ym == ym - 1, prev))) * 100)
-        .alias("mom_growth_pct"),
-        (ratio(dbl(F.when(last_year_ym == ym - 12, F.col("s") - last_year)),
-               dbl(F.when(last_year_ym == ym - 12, last_year))) * 100).alias("yoy_growth_pct"),
+        (ratio(dbl(F.col("s") - prev), dbl(prev)) * 100).alias("mom_growth_pct"),
+        (ratio(dbl(F.col("s") - last_year), dbl(last_year)) * 100).alias("yoy_growth_pct"),
         rank.cast("int").alias("chain_rank"))
 
 
@@ -135,16 +131,13 @@ TROUGH_RESILIENCE_SQL = f"WITH {TROUGH_RESILIENCE_CTE}\nSELECT * FROM resilience
 
 BRANCH_MONTH_GROWTH_SQL = f"""
 WITH per AS (SELECT branch, year, month_num, sum(sales) AS s FROM monthly_sales GROUP BY branch, year, month_num),
-w AS (SELECT *, year * 12 + month_num AS ym,
-        lag(s) OVER (PARTITION BY branch ORDER BY year, month_num) AS prev,
-        lag(year * 12 + month_num) OVER (PARTITION BY branch ORDER BY year, month_num) AS prev_ym,
-        lag(s, 12) OVER (PARTITION BY branch ORDER BY year, month_num) AS ly,
-        lag(year * 12 + month_num, 12) OVER (PARTITION BY branch ORDER BY year, month_num) AS ly_ym,
-        rank() OVER (PARTITION BY year, month_num ORDER BY s DESC) AS chain_rank
-      FROM per)
+w AS (SELECT p.*, m.s AS prev, y.s AS ly, rank() OVER (PARTITION BY p.year, p.month_num ORDER BY p.s DESC) AS chain_rank
+      FROM per p
+      LEFT JOIN per m ON m.branch = p.branch AND m.year * 12 + m.month_num = p.year * 12 + p.month_num - 1
+      LEFT JOIN per y ON y.branch = p.branch AND y.year = p.year - 1 AND y.month_num = p.month_num)
 SELECT branch, year, month_num, {MONTH_NAMES_SQL}[month_num] AS month, s::DOUBLE AS sales,
-  CASE WHEN prev_ym = ym - 1 AND prev <> 0 THEN (s - prev)::DOUBLE / prev::DOUBLE END * 100 AS mom_growth_pct,
-  CASE WHEN ly_ym = ym - 12 AND ly <> 0 THEN (s - ly)::DOUBLE / ly::DOUBLE END * 100 AS yoy_growth_pct,
+  CASE WHEN prev <> 0 THEN (s - prev)::DOUBLE / prev::DOUBLE END * 100 AS mom_growth_pct,
+  CASE WHEN ly <> 0 THEN (s - ly)::DOUBLE / ly::DOUBLE END * 100 AS yoy_growth_pct,
   chain_rank::INTEGER AS chain_rank
 FROM w
 """

@@ -209,6 +209,12 @@ def branch_peak_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.branch_peak_trough(_t(spark, data_dir).monthly)
 
 
+def branch_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard, peak and trough month and top products per branch, in one row."""
+    return B.branch_playbook(branch_scorecard(spark, data_dir), branch_peak_trough(spark, data_dir),
+                             branch_top_products(spark, data_dir))
+
+
 def branch_vs_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playbook metrics of each branch beside the chain mean."""
     return B.branch_vs_chain(branch_scorecard(spark, data_dir))

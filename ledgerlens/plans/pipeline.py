@@ -56,6 +56,13 @@ def materialize_all(dfs: dict[str, DataFrame], max_parallel: int = 8) -> dict[st
         return {k: f.result() for k, f in futures.items()}
 
 
+# Result name of each action source.
+RULE_RESULTS = {"Cross-Sell": "cross_sell_actions", "Modifier Upsell": "modifier_actions",
+                "Menu Engineering": "quadrant_actions", "Bundle/Combo": "bundle_actions",
+                "Branch Playbook": "playbook_actions", "Seasonal Strategy": "seasonal_actions",
+                "Channel Expansion": "channel_actions", "Size Upsell": "size_actions"}
+
+
 def actions_from(r: dict[str, DataFrame], cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The eight revenue analyses' action tables from their analysis results, keyed by source."""
     return {
@@ -128,6 +135,7 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     r["top_modifiers"] = X.top_modifiers(items, cfg)
     r["branch_top_products"] = B.branch_top_products(items, cfg)
     r["branch_peak_trough"] = B.branch_peak_trough(t.monthly, cfg)
+    r["branch_playbook"] = B.branch_playbook(r["branch_scorecard"], r["branch_peak_trough"], r["branch_top_products"])
     r["branch_vs_chain"] = B.branch_vs_chain(r["branch_scorecard"])
     r["full_size_ladders"] = SZ.full_size_ladders(items, cfg)
     r["division_mix"] = DV.division_mix(items)
@@ -146,7 +154,10 @@ def run_all(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) ->
     r["standardize_features"] = CL.standardize_features(r["branch_features"])
     r["cluster_branches"] = CL.cluster_branches(r["standardize_features"], r["branch_features"], cfg)
     r["cluster_profiles"] = CL.cluster_profiles(r["branch_features"], r["cluster_branches"])
-    r["prioritize_actions"] = materialize(P.prioritize_actions(actions_from(r, cfg)))
+    r["cluster_elbow"] = CL.cluster_elbow(r["standardize_features"], cfg)
+    rules = actions_from(r, cfg)
+    r["prioritize_actions"] = materialize(P.prioritize_actions(rules))
+    r.update({RULE_RESULTS[source]: actions for source, actions in rules.items()})
     r["forecast_actions"] = R.forecast_actions(r["fit_forecast"], r["declining_branches"])
     r["cluster_actions"] = R.cluster_actions(r["cluster_profiles"])
     r["menu_score_actions"] = R.menu_score_actions(r["menu_score_rankings"], r["menu_scores"])

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, MONTH_NAMES, Config
-from ledgerlens.functions.exprs import broadcast_if_small
 from ledgerlens.sources.report_lines import content_lines, drop_noise
 
 MONEY = "decimal(20,4)"
@@ -96,7 +95,7 @@ def _lines_of(lines: DataFrame, kind: str) -> DataFrame:
 
 def _branch_lookup(df: DataFrame, aliases: DataFrame, name: Column) -> DataFrame:
     """Canonical branch of a raw name printed in a line, NULL when it is not a known alias."""
-    dim = broadcast_if_small(aliases.select(F.col("raw_name").alias("_raw"), F.col("branch").alias("_known_branch")))
+    dim = aliases.select(F.col("raw_name").alias("_raw"), F.col("branch").alias("_known_branch"))
     return df.withColumn("_raw", name).join(dim, on="_raw", how="left").drop("_raw")
 
 
@@ -106,8 +105,8 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
 
     Headings are, in this order: a known branch alias, a service type, a category, a known
     division; ``Total By``/``Total by`` lines are subtotals; anything else is a product.
-    A product needs an open branch, at least seven cells and a non-zero qty, cost or
-    profit.  Product revenue is the printed price unless it is 0; subtotal revenue is
+    Every row needs an open branch, and a product at least seven cells and a non-zero qty, cost
+    or profit.  Product revenue is the printed price unless it is 0; subtotal revenue is
     always cost + profit, because the export prints large totals divided by 10 or 100.
     """
     df = _branch_lookup(_lines_of(lines, "product_profit"), aliases, F.col("first"))
@@ -137,8 +136,8 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
     ctx = carry(df, {"branch": ev(1, "b", F.col("_known_branch")), "service_type": ev(2, "s", f),
                      "category": ev(3, "c", f), "division": ev(4, "d", f)}, chunk_lines=chunk_lines)
     qty, price, cost, profit = _num(1), _num(2), _num(4), _num(6)
-    rows = ctx.filter((k == "t") | ((k == "p") & F.col("branch").isNotNull() & (F.col("n_cells") >= 7)
-                                     & ((qty != 0) | (cost != 0) | (profit != 0))))
+    rows = ctx.filter(F.col("branch").isNotNull()
+                      & ((k == "t") | ((k == "p") & (F.col("n_cells") >= 7) & ((qty != 0) | (cost != 0) | (profit != 0)))))
     revenue = repair_revenue(k == "p", price, cost, profit)
     return rows.select(
         "branch", "service_type", "category", "division",
@@ -229,7 +228,7 @@ def load_monthly_sales(lines: DataFrame, aliases: DataFrame, chunk_lines: int =
     ctx = carry(df, {"_block": F.when(header_a, _set(F.lit("A"))).when(header_b, _set(F.lit("B"))),
                      "_year": F.when(is_year, _set(c0))}, include_current=True, chunk_lines=chunk_lines)
     name = F.when(c1 != "", c1).when(~is_year & (c0 != "") & (c0 != "Total"), c0)
-    vals = F.filter(F.slice(F.col("cells"), 3, 10_000), lambda x: x != "")
+    vals = F.filter(F.slice(F.col("cells"), F.lit(3), F.size("cells")), lambda x: x != "")
     rows = (ctx.filter(~header_a & ~header_b & name.isNotNull() & (name != "Total") & F.col("_year").isNotNull())
             .withColumn("vals", F.transform(vals, lambda x: parse_number(x))))
     rows = _branch_lookup(rows, aliases, name).withColumn("branch", F.coalesce(F.col("_known_branch"), name)) \

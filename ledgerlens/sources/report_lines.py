@@ -17,8 +17,8 @@ PAGE_HEADER = r"^[0-9]{2}-\p{L}{3}-[0-9]{2}"
 # Repeated column headers, by their first cell.
 COLUMN_HEADERS = ("Product Desc", "Description", "Category")
 COPYRIGHT_MARK = "Copyright"
-# A comma outside double quotes: an even number of quotes follows it to the end.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside double quotes while a line is split; no export holds it.
+_CELL_END = "\x01"
 _TRIM = r"^\s+|\s+$"
 
 
@@ -40,8 +40,14 @@ def _unquote(cell: Column) -> Column:
 
 
 def split_cells(text: Column) -> Column:
-    """CSV cells of one line: quote-aware split, outer quotes removed, cells trimmed."""
-    return F.transform(F.split(text, _SPLIT, -1), _unquote)
+    """CSV cells of one line: split at commas outside quotes, outer quotes removed, cells trimmed.
+
+    Cut at its quotes, a line alternates between text outside and inside them.  After a quote
+    that is never closed everything counts as inside.
+    """
+    marked = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", _CELL_END))
+                         .otherwise(part))
+    return F.transform(F.split(F.array_join(marked, '"'), _CELL_END, -1), _unquote)
 
 
 def export_kind(file: Column) -> Column:

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT_CONFIG, Config
+from ledgerlens.config import DEFAULT_CONFIG, MONTH_NAMES, Config
 from ledgerlens.session import checkpointed
 from ledgerlens.sources import parsers as PR
-from ledgerlens.sources.report_lines import KINDS, export_manifest
+from ledgerlens.sources.report_lines import KINDS, content_lines, export_manifest
 from ledgerlens.sources.tables import READY_MARKER, SCHEMAS, TABLE_NAMES, Tables, table_path
 
 
@@ -58,6 +58,15 @@ def check_monthly(manifest: DataFrame, monthly: DataFrame) -> None:
         raise ValueError(f"monthly export {empty[0]['file']} yields no month rows")
 
 
+def check_month_blocks(lines: DataFrame) -> None:
+    """Reject a batch in which a monthly export lacks its first or its last block of months."""
+    blocks = [F.coalesce(F.bool_or(F.array_contains("cells", m)), F.lit(False)) for m in (MONTH_NAMES[0], MONTH_NAMES[9])]
+    part = (content_lines(lines).filter("kind = 'monthly_sales'").groupBy("file").agg((blocks[0] & blocks[1]).alias("whole"))
+            .filter("NOT whole").orderBy("file").limit(1).collect())
+    if part:
+        raise ValueError(f"monthly export {part[0]['file']} lacks a block of months")
+
+
 def mark_ready(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write the table status as the ready marker, last, and return it as stored."""
     marker = f"{out_dir.rstrip('/')}/{READY_MARKER}"
@@ -67,8 +76,12 @@ def mark_ready(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(marker)
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write the four tables into a new folder; an existing table there is an error, never deleted."""
+def write_tables(tables: dict[str, DataFrame], aliases: DataFrame, out_dir: str) -> None:
+    """Write the branch aliases and the four tables into a new folder, a complete set to load.
+
+    An existing table there is an error, never deleted.
+    """
+    aliases.write.mode("errorifexists").parquet(table_path(out_dir, "branch_aliases"))
     for name in TABLE_NAMES:
         tables[name].write.mode("errorifexists").parquet(table_path(out_dir, name))
 
@@ -84,7 +97,8 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, di
     """
     manifest = checkpointed(export_manifest(lines))
     check_kinds(manifest)
-    write_tables(parse_exports(unique_exports(lines, manifest), aliases, divisions, cfg), out_dir)
+    check_month_blocks(lines)
+    write_tables(parse_exports(unique_exports(lines, manifest), aliases, divisions, cfg), aliases, out_dir)
     check_monthly(manifest, spark.read.schema(SCHEMAS["monthly_sales"])
                   .parquet(table_path(out_dir, "monthly_sales")))
     return mark_ready(spark, out_dir)
@@ -100,15 +114,16 @@ def merge_new_exports(spark: SparkSession, lines: DataFrame, stored: Tables, div
     a hot branch and never collected.
     """
     new = parse_exports(unique_exports(lines, checkpointed(export_manifest(lines))), stored.aliases, divisions, cfg)
+    new_files = lines.select("file").distinct()
     merged = {}
     for name, old in stored.by_name().items():
         fresh = new[name].select(*old.columns)
         branches = fresh.select("branch").filter(F.col("branch").isNotNull()).distinct()
-        kept = old.join(branches, on="branch", how="left_anti")
+        # Rows without a branch are replaced with their file, so merging a batch twice changes nothing.
+        kept = old.join(branches, on="branch", how="left_anti").join(new_files, on="file", how="left_anti")
         merged[name] = kept.select(*old.columns).unionByName(fresh)
-    write_tables(merged, out_dir)
+    write_tables(merged, stored.aliases, out_dir)
     mark_ready(spark, out_dir)
-    new_files = lines.select("file").distinct()
     parts = []
     for name in TABLE_NAMES:
         df = spark.read.schema(SCHEMAS[name]).parquet(table_path(out_dir, name))

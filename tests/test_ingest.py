@@ -187,3 +187,28 @@ def test_clean_numeric_columns(spark):
     df = spark.createDataFrame([(' "1,234.5" ',), ("-",), ("",), (None,), ("abc",), ("1_000",), ("-12.25\t",)], "v string")
     got = [r["v"] for r in PR.clean_numeric_columns(df, ["v"]).collect()]
     assert got == [D("1234.5"), D(0), D(0), D(0), D(0), D(0), D("-12.25")]
+
+
+def test_cells_of_long_and_unclosed_lines(spark):
+    wide = ",".join(['"1,5"'] * 100_000)
+    lines = _lines(spark, {"up/monthly_sales_1.csv": [wide, 'a,"b,c']})
+    rows = RL.read_report_lines(lines).orderBy("line_no").collect()
+    assert rows[0]["n_cells"] == 100_000 and set(rows[0]["cells"]) == {"1,5"}
+    assert rows[1]["cells"] == ["a", '"b,c']
+
+
+def test_subtotals_without_an_open_branch_are_dropped(spark):
+    lines = _lines(spark, {"up/product_profit_1.csv": [
+        "Chain,,,", "Title,,,", "Unknown Place,,,,,,,,,", "Total By Branch:,1.00,2.00,,1.00,50.00,1.00,,50.00,"]})
+    divisions = spark.createDataFrame([("HOT BAR",)], "division string")
+    assert PR.load_product_profitability(lines, _aliases(spark), divisions).count() == 0
+
+
+def test_monthly_export_without_its_last_months_is_rejected(spark):
+    import pytest
+
+    from ledgerlens.sources.sinks import check_month_blocks
+    first, last = ",,January,February", ",,October,November,December"
+    check_month_blocks(_lines(spark, {"monthly_sales_1.csv": ["Chain", first, last]}))
+    with pytest.raises(ValueError, match="monthly_sales_2.csv lacks"):
+        check_month_blocks(_lines(spark, {"monthly_sales_1.csv": ["Chain", first, last], "monthly_sales_2.csv": ["Chain", first]}))

@@ -111,3 +111,27 @@ def test_cluster_assignment_is_a_valid_kmeans_solution(spark, data_root):
     revenue = {r["branch"]: r["total_revenue"] for r in feats.collect()}
     mean_rev = [np.mean([revenue[b] for b, (cc, _) in assigned.items() if cc == c]) for c in range(k)]
     assert mean_rev == sorted(mean_rev)
+
+
+def _scaled(spark, points):
+    cols = ", ".join(f"z_{f} double" for f in CL.BRANCH_FEATURES)
+    return spark.createDataFrame([(name, *[float(v)] * 8) for name, v in points], f"branch string, {cols}")
+
+
+def test_clusters_of_one_branch_and_of_equal_branches(spark):
+    for points, want in (([("a", 0)], {"a": 0}), ([("a", 1), ("b", 1), ("c", 1)], {"a": 0, "b": 1, "c": 2})):
+        scaled = _scaled(spark, points)
+        feats = scaled.select("branch", F.lit(1.0).alias("total_revenue"))
+        rows = CL.cluster_branches(scaled, feats).collect()
+        assert {r["branch"]: r["cluster"] for r in rows} == want and {r["inertia"] for r in rows} == {0.0}
+
+
+def test_growth_across_a_missing_month(spark):
+    from decimal import Decimal
+
+    from ledgerlens.operators.seasonal import branch_month_growth
+    months = [("b", 2030, m, Decimal(100)) for m in range(1, 13) if m != 8] + [("b", 2031, 1, Decimal(150))]
+    monthly = spark.createDataFrame(months, "branch string, year int, month_num int, sales decimal(20,4)")
+    got = {(r["year"], r["month_num"]): r for r in branch_month_growth(monthly).collect()}
+    assert got[2031, 1]["yoy_growth_pct"] == 50.0 and got[2031, 1]["mom_growth_pct"] == 50.0
+    assert got[2030, 9]["mom_growth_pct"] is None

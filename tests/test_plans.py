@@ -71,3 +71,9 @@ def test_shared_load_results_equal_the_standalone_jobs(spark, data_root):
             sorted(map(tuple, getattr(jobs, name)(spark, d).collect()), key=str), name
     counts = {row["result"]: row["rows"] for row in pipeline.result_counts(r).collect()}
     assert set(counts) == set(r)
+
+
+@pytest.mark.parametrize("name", ["menu_quadrants", "menu_kill_list", "quadrant_actions"])
+def test_menu_classes_read_the_products_once(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import branches
 from ledgerlens.sources import sinks as SK
 from ledgerlens.sources.tables import TABLE_NAMES, is_ready, load_tables, read_table
 
@@ -27,11 +28,25 @@ def test_merge_replaces_only_the_new_branches(spark, data_root):
         # replaced branches keep only rows from the new exports
         assert merged.filter(F.col("branch").isin(*new_branches) & ~F.col("file").isin(*new_files)).count() == 0
         # every stored row of another branch is kept, repeated rows included
-        others = stored.filter(~F.col("branch").isin(*new_branches) | F.col("branch").isNull())
+        others = stored.filter((~F.col("branch").isin(*new_branches) | F.col("branch").isNull())
+                               & ~F.col("file").isin(*new_files))
         kept = merged.filter(~F.col("file").isin(*new_files))
         assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, others.collect()), key=str)
 
 
+def test_a_second_merge_changes_nothing(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    t, lines = load_tables(spark, d), read_table(spark, d, "report_lines")
+    divisions = t.products.select("division").filter(F.col("division").isNotNull()).distinct()
+    top = tempfile.mkdtemp(prefix="merge-test-")
+    SK.merge_new_exports(spark, lines, t, divisions, f"{top}/one")
+    once = load_tables(spark, f"{top}/one", require_ready=True)
+    SK.merge_new_exports(spark, lines, once, divisions, f"{top}/two")
+    for name in TABLE_NAMES:
+        a, b = read_table(spark, f"{top}/one", name), read_table(spark, f"{top}/two", name)
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
 def test_refresh_writes_status_of_new_tables(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     t = load_tables(spark, d)
@@ -46,3 +61,6 @@ def test_refresh_writes_status_of_new_tables(spark, data_root):
     # the copy of an upload is parsed once
     monthly = read_table(spark, out, "monthly_sales")
     assert monthly.select("file").distinct().count() == 1
+    # the new folder is a complete set: analyses run on it
+    assert branches.branch_peak_trough(load_tables(spark, out, require_ready=True).monthly).count() > 0
+    assert load_tables(spark, out).aliases.count() == t.aliases.count()
