@@ -7,7 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpointed
+from ledgerlens.session import scratch_dir
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a step's result to the shared scratch folder and read it back.
+
+    Unlike a checkpoint, the files have a known size.  Estimates would otherwise multiply from
+    round to round.
+    """
+    folder = scratch_dir(df.sparkSession, "components") + "/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _follow(df: DataFrame, parents: DataFrame, column: str) -> DataFrame:
@@ -26,16 +37,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Smallest neighbours are pre-aggregated before the shuffle; a node with very many links costs
     no task more than its share.  Self links and repeated links are fine; no link gives no row.
     """
-    links = checkpointed(links.select("a", "b").filter("a != b").distinct())
+    links = _stored(links.select("a", "b").filter("a != b").distinct())
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     rounds = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         parents = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         parents = parents.select("node", F.least("node", "parent").alias("parent"))
-        rounds.append(checkpointed(_follow(parents.withColumnRenamed("parent", "up"), parents, "up")
+        rounds.append(_stored(_follow(parents.withColumnRenamed("parent", "up"), parents, "up")
                                    .select("node", F.col("up").alias("parent"))))
-        links = checkpointed(_follow(_follow(links, rounds[-1], "a"), rounds[-1], "b")
+        links = _stored(_follow(_follow(links, rounds[-1], "a"), rounds[-1], "b")
                              .select("a", "b").filter("a != b").distinct())
     start = nodes.withColumn("component", F.col("node"))
     return reduce(lambda df, parents: _follow(df, parents, "component"), rounds, start).select("node", "component")
