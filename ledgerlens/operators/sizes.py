@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
@@ -22,8 +22,7 @@ def size_distribution(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
                 dbl(F.sum("profit")).alias("profit"))
            .withColumn("qty", dbl("qty_dec")))
     # Exact decimal total of the (at most three) size rows.
-    total = per.agg(dbl(F.sum("qty_dec")).alias("all_qty"))
-    return (per.crossJoin(F.broadcast(total))
+    return (per.withColumn("all_qty", dbl(F.sum("qty_dec").over(Window.partitionBy())))
             .select("size", "qty", "revenue", "profit",
                     ratio(F.col("revenue"), F.col("qty")).alias("avg_price"),
                     ratio(F.col("profit"), F.col("qty")).alias("avg_profit"),

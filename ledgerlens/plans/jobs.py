@@ -27,6 +27,7 @@ from ledgerlens.operators import regions as RG
 from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
+from ledgerlens.operators.branch_stats import branch_item_stats
 from ledgerlens.plans import pipeline as PL
 from ledgerlens.session import checkpointed, scratch_dir
 from ledgerlens.sources import parsers as PR
@@ -92,7 +93,8 @@ def cross_sell_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modifier_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modifier units per branch against standalone beverage units."""
-    return X.modifier_attach(_items(_t(spark, data_dir)))
+    items = _items(_t(spark, data_dir))
+    return X.modifier_attach(items, stats=checkpointed(branch_item_stats(items)))
 
 
 def modifier_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def approx_menu_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_kill_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dogs weak in both volume and margin."""
-    return M.menu_kill_list(menu_quadrants(spark, data_dir))
+    return M.menu_kill_list(checkpointed(menu_quadrants(spark, data_dir)))
 
 
 def quadrant_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,7 @@ def quadrant_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quadrant_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove, promote and reprice actions from the menu classes."""
-    quad = menu_quadrants(spark, data_dir)
+    quad = checkpointed(menu_quadrants(spark, data_dir))
     return _actions(R.quadrant_actions(M.menu_kill_list(quad), M.quadrant_rankings(quad)))
 
 
@@ -155,7 +157,7 @@ def menu_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu items with bubble sizes and the slice's own medians and qty range."""
-    return M.menu_map(menu_scores(spark, data_dir))
+    return M.menu_map(checkpointed(menu_scores(spark, data_dir)))
 
 
 def menu_power_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,7 @@ def menu_power_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_score_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protect, promote, remove and reprice actions from the menu scores."""
-    scores = menu_scores(spark, data_dir)
+    scores = checkpointed(menu_scores(spark, data_dir))
     return _actions(R.menu_score_actions(M.menu_score_rankings(scores), scores))
 
 
@@ -291,14 +293,14 @@ def full_size_ladders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_upgrade_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from moving a share of buyers one size up."""
-    return SZ.size_upgrade_revenue(size_distribution(spark, data_dir))
+    return SZ.size_upgrade_revenue(checkpointed(size_distribution(spark, data_dir)))
 
 
 def size_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size upsell actions, chain-wide and for branches with few large cups."""
     items = _items(_t(spark, data_dir))
-    dist = SZ.size_distribution(items)
-    return _actions(R.size_actions(dist, SZ.size_upgrade_revenue(dist), SZ.branch_size_mix(items)))
+    r = PL.materialize_all({"dist": SZ.size_distribution(items), "stats": branch_item_stats(items)})
+    return _actions(R.size_actions(r["dist"], SZ.size_upgrade_revenue(r["dist"]), SZ.branch_size_mix(items, stats=r["stats"])))
 
 
 # Forecast

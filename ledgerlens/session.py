@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,14 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new sub-folder of the checkpoint root for one job's intermediate tables."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{purpose}-", dir=local)
-    import uuid
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new sub-folder of the checkpoint root for one job's intermediate tables.
+
+    Spark creates it on first write, on whatever file system the root names.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -73,7 +73,9 @@ def test_shared_load_results_equal_the_standalone_jobs(spark, data_root):
     assert set(counts) == set(r)
 
 
-@pytest.mark.parametrize("name", ["menu_quadrants", "menu_kill_list", "quadrant_actions"])
-def test_menu_classes_read_the_products_once(spark, data_root, name):
+@pytest.mark.parametrize("name", ["menu_quadrants", "menu_kill_list", "quadrant_actions", "menu_scores", "menu_map",
+                                  "menu_score_actions", "size_distribution", "size_upgrade_revenue", "size_actions",
+                                  "modifier_attach"])
+def test_products_are_read_once(spark, data_root, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
-    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 1  # none after a checkpoint
