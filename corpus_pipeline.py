@@ -27,8 +27,8 @@ from ledgerlens.session import scratch_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a letter and those unlike every known language."""
     model = fit_languages(docs)
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return identify_languages(rows, model).filter("accepted").select("row.*")
+    safe = ["text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]  # no clash with added columns
+    return identify_languages(docs.toDF(*safe), model).filter("accepted").select(safe).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     A character that a cut splits goes as a whole.  Null texts become empty, and a column
     ``n_chars`` follows the new text.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.size("spans") > 0, text).otherwise(F.col("kept").cast("string"))
     cut = remove_repeats(rows, min_bytes=100, carry=["row"]).select("row.*", text.alias("_new_text"))

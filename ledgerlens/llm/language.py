@@ -57,7 +57,7 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int = 4) -> LanguageModel | None:
     """Learn centroids from rows with a ``text`` and a ``lang``; None if there are none.
 
     The fit uses a sample of about ``sample_per_language`` rows of each language, those of

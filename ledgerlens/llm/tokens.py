@@ -32,18 +32,18 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class _WordTable(dict):
     """Values by word: a fixed table of frequent words, then whatever this worker has met.
 
-    Holds ``limit`` words at most; when full it falls back to the fixed table and goes on.
+    Holds ``limit`` words at most.  The first words met are mostly the frequent ones, so a full
+    table stays as it is and other words are encoded each time.
     """
 
-    def __init__(self, value, frequent: dict | None = None, limit: int = 1_000_000):
+    def __init__(self, value, frequent: dict | None = None, limit: int = 300_000):
         super().__init__(frequent or {})
-        self._value, self._frequent, self._limit = value, frequent or {}, limit
+        self._value, self._limit = value, limit
 
     def __missing__(self, word: str):
-        if len(self) >= self._limit:
-            self.clear()
-            self.update(self._frequent)
-        value = self[word] = self._value(word)
+        value = self._value(word)
+        if len(self) < self._limit:
+            self[word] = value
         return value
 
 
