@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
+from ledgerlens.llm.batches import in_parts
+
 UNKNOWN = "und"
 ADDED = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("accepted", BooleanType())
 _LETTER = re.compile(r"[^\W\d_]")
@@ -72,7 +74,7 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
     def count(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = [(lang.as_py(), ngram_counts(text.as_py()).astype("<f4").tobytes())
                     for lang, text in zip(batch.column("lang"), batch.column("text")) if _LETTER.search(text.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
@@ -112,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         model = shipped.value
         names = sorted(set(model.languages)) if model else []
         own = [np.array([n == name for n in model.languages]) for name in names] if model else []
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for at in range(0, batch.num_rows, 256):
                 texts = [t.as_py() or "" for t in batch.column("text")[at:at + 256]]

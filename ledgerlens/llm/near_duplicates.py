@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import in_parts
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import checkpointed
 
@@ -42,7 +43,7 @@ def simhash(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, fingerprint) of every row; the fingerprint is a signed 64-bit integer."""
     def run(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             values = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
@@ -152,8 +153,8 @@ def linked_roots(points: np.ndarray, reach: int, block: int = 1024) -> np.ndarra
     return roots
 
 
-def link_fingerprints(points: DataFrame, max_bits: int, shard_rows: int = 4096,
-                      sample_rows: int = 32768) -> DataFrame:
+def link_fingerprints(points: DataFrame, max_bits: int, shard_rows: int = 32_768,
+                      sample_rows: int = 32_768) -> DataFrame:
     """Links (a, b) that join all nodes whose fingerprints differ in ``max_bits`` bits or fewer.
 
     ``points`` has one row per distinct ``fingerprint`` with a ``node`` id.  The tree that

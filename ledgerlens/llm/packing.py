@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ledgerlens.llm.batches import in_parts
 from ledgerlens.llm.tokens import encoder, ship_tokenizer
 
 _ID_BYTES = 4
@@ -102,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
         ids = encoder(*shipped.value).ids
         sequence = TaskContext.get().partitionId() << 40
         keys, tokens, size, key_type = [], [], 0, None
-        for batch in batches:
+        for batch in in_parts(batches):
             key_type = batch.column("doc_id").type
             for key, text in zip(batch.column("doc_id"), batch.column("text")):
                 keys.append(key.as_py())

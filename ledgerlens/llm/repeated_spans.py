@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.llm.batches import in_parts
 from ledgerlens.llm.suffix_arrays import common_prefixes, suffix_array
 from ledgerlens.session import checkpointed
 
@@ -114,7 +115,7 @@ def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     ``run`` packs the run's start, its number of windows and the text's variant in one number.
     """
     def find(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             anchor, digest, document, start, windows = window_anchors(*_joined(batch.column("text")), min_bytes)
             doc, variant = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "variant"))
             run = (start << 32) | (windows << 16) | variant[document]
@@ -137,7 +138,7 @@ def _cut_pieces(texts: DataFrame, min_bytes: int, shards: int) -> DataFrame:
     so that Spark can use the shuffled texts again for the final cut.
     """
     def cut(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             lists = {c: batch.column(c) for c in ("shard", "spread", "anchor", "run", "known")}
             doc, variant = batch.column("doc").to_numpy(), batch.column("variant").to_numpy()
             counts = pc.list_value_length(lists["run"]).to_numpy()
@@ -320,7 +321,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, carry: Sequence[str] =
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             n_bytes, removed, kept = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 data, merged = (text.as_py() or "").encode(), []

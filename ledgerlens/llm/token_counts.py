@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import in_parts
 from ledgerlens.llm.tokens import encoder, ship_tokenizer
 
 
@@ -25,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(batches):
         tokens = encoder(*shipped.value).counter(frequent.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             lengths = [tokens(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(lengths, pa.int64())],

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import in_parts
 from ledgerlens.session import checkpointed
 
 # Words of the grammar, by symbol, in English, German, French and Spanish.
@@ -177,7 +178,7 @@ def count_clauses(docs: DataFrame, words: frozenset[str], stems: frozenset[str])
     """(doc_id, toxic, clauses): the number of matched clauses of each kind in every row's text."""
     def count(batches):
         match = ClauseMatcher(words, stems)
-        for batch in batches:
+        for batch in in_parts(batches):
             clauses = [match(t.as_py()).tolist() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"),
                                               pa.array(clauses, pa.list_(pa.float64()))], names=["doc_id", "toxic", "clauses"])
