@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
+from ledgerlens.operators.bundles import top_bundles
 from ledgerlens.operators.cross_sell import tenths_mean
 from ledgerlens.operators.menu import DOG, PLOW, PUZZLE, STAR
 
@@ -90,8 +91,7 @@ def quadrant_actions(kill_list: DataFrame, rankings: DataFrame) -> DataFrame:
 
 def bundle_actions(bundles: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """The highest-margin bundles, with the customer's saving as the potential."""
-    order = [F.col("bundle_margin").desc(), F.col("beverage"), F.col("food")]
-    top = _first(bundles, order, cfg.bundle_actions)
+    top = top_bundles(bundles, cfg)
     return _emit(_rows(top, "BUNDLE", F.concat_ws(" + ", "beverage", "food"), None, HIGH,
                        F.col("bundle_price"), F.col("individual_price"),
                        F.col("individual_price") - F.col("bundle_price"),

@@ -21,17 +21,13 @@ def bundle_candidates(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
            .groupBy("product", "category")
            .agg(dbl(F.sum("qty")).alias("qty"), dbl(F.sum("revenue")).alias("revenue"),
                 dbl(F.sum("profit")).alias("profit")))
-    bev = per.filter(F.col("category") == cfg.beverage_category)
-    food = per.filter((F.col("category") == cfg.food_category) & (F.col("qty") > cfg.bundle_food_min_qty))
-    bev = rank_window_filter(bev, ["category"], [F.col("qty").desc(), F.col("product").asc()],
-                             cfg.bundle_beverages)
-    food = rank_window_filter(food, ["category"], [F.col("profit").desc(), F.col("product").asc()],
-                              cfg.bundle_foods)
-    margin = r1(F.col("profit") / F.col("revenue") * 100)
-    bev = bev.withColumn("margin", F.when(F.col("revenue") > 0, margin))
-    food = food.withColumn("margin", F.when(F.col("revenue") > 0, margin).otherwise(F.lit(0.0)))
-    cols = ["category", "rank", "product", "qty", "revenue", "profit", "margin"]
-    return bev.select(*cols).unionByName(food.select(*cols))
+    is_drink = F.col("category") == cfg.beverage_category
+    merit = F.when(is_drink, F.col("qty")).otherwise(F.col("profit"))
+    top = rank_window_filter(per.filter(is_drink | (F.col("qty") > cfg.bundle_food_min_qty)), ["category"],
+                             [merit.desc(), F.col("product").asc()], max(cfg.bundle_beverages, cfg.bundle_foods))
+    top = top.filter(F.col("rank") <= F.when(is_drink, cfg.bundle_beverages).otherwise(cfg.bundle_foods))
+    margin = F.when(F.col("revenue") > 0, r1(F.try_divide("profit", "revenue") * 100)).when(~is_drink, 0.0)
+    return top.select("category", "rank", "product", "qty", "revenue", "profit", margin.alias("margin"))
 
 
 def bundle_pricing(candidates: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -59,6 +55,11 @@ def bundle_pricing(candidates: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataF
                     "bundle_margin", F.col("bq").alias("bev_qty")))
 
 
+def top_bundles(bundles: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The few bundles worth proposing: those of highest margin."""
+    return bundles.orderBy(F.desc("bundle_margin"), "beverage", "food").limit(cfg.bundle_actions)
+
+
 BUNDLE_CANDIDATES_CTE = f"""{ITEMS_CTE},
 per AS (SELECT product, category, sum(qty)::DOUBLE AS qty, sum(revenue)::DOUBLE AS revenue,
                sum(profit)::DOUBLE AS profit

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import dbl, ratio
 from ledgerlens.operators.sql_common import ITEMS_CTE
+from ledgerlens.session import checkpointed
 
 
 def division_mix(items: DataFrame) -> DataFrame:
@@ -20,8 +21,8 @@ def division_mix(items: DataFrame) -> DataFrame:
     (branch, division) grain, a handful of rows per branch; the chain shares are one row
     per division.
     """
-    per = (items.filter(~F.col("is_modifier") & F.col("division").isNotNull())
-           .groupBy("branch", "division").agg(F.sum("revenue").alias("rev"), F.sum("profit").alias("prof")))
+    per = checkpointed(items.filter(~F.col("is_modifier") & F.col("division").isNotNull())
+                       .groupBy("branch", "division").agg(F.sum("revenue").alias("rev"), F.sum("profit").alias("prof")))
     branch_total = F.sum("rev").over(Window.partitionBy("branch"))
     chain = per.groupBy("division").agg(F.sum("rev").alias("div_rev"))
     chain = chain.withColumn("all_rev", F.sum("div_rev").over(Window.partitionBy(F.lit(0))))

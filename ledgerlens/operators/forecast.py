@@ -16,7 +16,8 @@ branch levels stay a Spark column, so the fit scales with rows and with branches
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import dbl, month_name
 from ledgerlens.operators.branches import month_sales
+from ledgerlens.operators.regions import attach_region
+from ledgerlens.session import checkpointed
 
 FEATURES = ("month_sin", "month_cos", "is_seasonal_low", "is_summer", "is_q4", "months_active")
 
@@ -124,22 +127,52 @@ def fit_metrics(fit: ForecastFit) -> DataFrame:
                         "n_rows", "n_branches")
 
 
-def forecast_sales(fit: ForecastFit, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+def forecast_sales(fit: ForecastFit, cfg: Config = DEFAULT_CONFIG, continue_maturity: bool = False) -> DataFrame:
     """Predicted sales of every fitted branch for the first months of the next year.
 
-    Maturity continues from the base-year opening month, so a late opener starts the new
-    year with a negative ``months_active``, as in training.
+    By default ``months_active`` starts anew, so a late opener begins the new year with a negative
+    one; with ``continue_maturity`` it goes on from the base year.
     """
     if not 1 <= cfg.forecast_months <= 12:
         raise ValueError("forecast horizon must be 1 to 12 months")
     grid = fit.levels.select("branch", "level", "first_month",
                              F.explode(F.sequence(F.lit(1), F.lit(cfg.forecast_months))).alias("month_num"))
     feats = grid.select("branch", "month_num", "level",
-                        *month_features(F.col("month_num"), F.col("first_month"), cfg))
+                        *month_features(F.col("month_num"), F.col("first_month") - (12 if continue_maturity else 0), cfg))
     return feats.select("branch", "month_num", month_name(F.col("month_num")).alias("month"),
                         F.greatest(fit.predict(feats), F.lit(0.0)).alias("predicted_sales"))
 
 
+def sales_plan(monthly: DataFrame, fit: ForecastFit, aliases: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Next year's monthly plan for every fitted branch, every region and the chain, beside base-year sales."""
+    plan = forecast_sales(fit, replace(cfg, forecast_months=12), continue_maturity=True)
+    base = month_sales(monthly, cfg.base_year).select("branch", "month_num", dbl("sales").alias("base"))
+    rows = attach_region(plan.join(base, ["branch", "month_num"], "left"), aliases, "Unknown")
+    levels = {"branch": F.col("branch"), "region": F.col("region"), "chain": F.lit("Chain-wide")}
+    level = F.array(*(F.struct(F.lit(k).alias("level"), name.alias("name")) for k, name in levels.items()))
+    return (rows.select(F.inline(level), "month_num", "predicted_sales", "base").groupBy("level", "name", "month_num")
+            .agg(F.sum("predicted_sales").alias("planned_sales"), F.coalesce(F.sum("base"), F.lit(0.0)).alias("base_sales"),
+                 F.count(F.lit(1)).alias("n_branches")))
+
+
+def forecast_backtest(monthly: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Each month of the second half-year predicted from the months before it only, beside its sales.
+
+    A branch takes part once it has enough months with sales before the predicted one.
+    ``month_mae`` is the mean absolute error of all branches in that month.
+    """
+    sales = checkpointed(month_sales(monthly, cfg.base_year).select("branch", F.lit(cfg.base_year).alias("year"), "month_num", "sales"))
+    months = []
+    for m in range(7, 13):
+        fit = fit_forecast(forecast_rows(sales.filter(F.col("month_num") < m), cfg), cfg)
+        at = fit.levels.select("branch", "level", *month_features(F.lit(m), F.col("first_month"), cfg))
+        seen = sales.filter((F.col("month_num") == m) & (F.col("sales") > 0)).select("branch", "month_num", dbl("sales").alias("sales"))
+        months.append(at.select("branch", F.greatest(fit.predict(at), F.lit(0.0)).alias("predicted_sales")).join(seen, "branch"))
+    rows = checkpointed(reduce(DataFrame.unionByName, months))
+    error = rows.groupBy("month_num").agg(F.avg(F.abs(F.col("sales") - F.col("predicted_sales"))).alias("month_mae"))
+    return rows.join(error, "month_num").select("branch", "month_num", "sales", "predicted_sales", "month_mae")
+
+
 def forecast_drivers(spark, fit: ForecastFit) -> DataFrame:
     """The six non-branch coefficients, largest magnitude first."""
     rows = [(name, float(c)) for name, c in zip(FEATURES, fit.theta[1:])]

@@ -47,9 +47,8 @@ def full_size_ladders(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
     per = (sized_items(items, cfg).groupBy("base_product", "size")
            .agg(dbl(F.sum("qty")).alias("qty"), dbl(F.sum("revenue")).alias("revenue"),
                 dbl(F.sum("profit")).alias("profit")))
-    complete = (per.groupBy("base_product").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") == len(cfg.sizes)).select("base_product"))
-    return (per.join(complete, on="base_product", how="left_semi")
+    n_sizes = F.count(F.lit(1)).over(Window.partitionBy("base_product"))
+    return (per.withColumn("n_sizes", n_sizes).filter(F.col("n_sizes") == len(cfg.sizes))
             .select("base_product", "size", "qty", "revenue", "profit",
                     ratio(F.col("revenue"), F.col("qty")).alias("avg_price")))
 

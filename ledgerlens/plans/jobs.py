@@ -8,7 +8,6 @@ to write, count or show the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.items import split_sizes as _split_sizes
@@ -22,7 +21,9 @@ from ledgerlens.operators import cross_sell as X
 from ledgerlens.operators import divisions as DV
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import menu as M
+from ledgerlens.operators import openings as OP
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators import receipts as RC
 from ledgerlens.operators import regions as RG
 from ledgerlens.operators import report as P
 from ledgerlens.operators import seasonal as S
@@ -256,6 +257,39 @@ def seasonal_actions(spark: SparkSession, data_dir: str) -> DataFrame:
                                        S.trough_resilience(monthly)))
 
 
+def branch_ramp_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of new branches by months since opening."""
+    return OP.branch_ramp_up(_t(spark, data_dir).monthly)
+
+
+# Receipts
+
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical demand per branch, weekday and hour."""
+    return RC.hourly_demand(read_table(spark, data_dir, "receipts"))
+
+
+def item_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sales over the months of the base year."""
+    return RC.item_seasonality(read_table(spark, data_dir, "receipts"))
+
+
+def bundle_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often proposed bundles already sell together."""
+    bundles = checkpointed(BU.top_bundles(bundle_pricing(spark, data_dir)))
+    return RC.bundle_uptake(read_table(spark, data_dir, "receipts"), bundles)
+
+
+def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of drink receipts that also took an add-on, food or both."""
+    return RC.offer_funnel(read_table(spark, data_dir, "receipts"), _t(spark, data_dir).products)
+
+
+def pairing_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The food most often bought with each drink, per branch."""
+    return RC.pairing_suggestions(read_table(spark, data_dir, "receipts"), _t(spark, data_dir).products)
+
+
 # Channels
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,6 +381,17 @@ def forecast_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _actions(R.forecast_actions(FC.fit_metrics(FC.fit_forecast(rows)), FC.declining_branches(rows)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast tested on months it hasn't seen."""
+    return FC.forecast_backtest(_t(spark, data_dir).monthly)
+
+
+def sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's monthly plan per branch, region and chain."""
+    t = _t(spark, data_dir)
+    return FC.sales_plan(t.monthly, FC.fit_forecast(_fc_rows(spark, data_dir)), t.aliases)
+
+
 # Branch clustering
 
 def branch_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,11 +478,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_lines")
 
 
-def _divisions(t: Tables) -> DataFrame:
-    """Known menu sections: the divisions already present in the stored product table."""
-    return t.products.select("division").filter(F.col("division").isNotNull()).distinct()
-
-
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory of uploaded files with identical copies flagged."""
     return RL.export_manifest(_lines(spark, data_dir))
@@ -465,8 +505,8 @@ def load_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product profit rows parsed from the raw exports."""
-    t = _t(spark, data_dir)
-    return PR.load_product_profitability(_lines(spark, data_dir), t.aliases, _divisions(t))
+    lines = _lines(spark, data_dir)
+    return PR.load_product_profitability(lines, _t(spark, data_dir).aliases, PR.known_divisions(lines))
 
 
 def load_sales_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,15 +526,32 @@ def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the batch of raw exports into a new set of stored tables under the checkpoint root."""
-    t = _t(spark, data_dir)
-    return SK.refresh_tables(spark, _lines(spark, data_dir), t.aliases, _divisions(t),
+    lines = _lines(spark, data_dir)
+    return SK.refresh_tables(spark, lines, _t(spark, data_dir).aliases, PR.known_divisions(lines),
                              scratch_dir(spark, "refresh"))
 
 
+def check_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which uploads the stored tables can be built from; the lines of the others go to a quarantine table."""
+    lines = _lines(spark, data_dir)
+    checks = checkpointed(SK.check_uploads(lines, _t(spark, data_dir).aliases))
+    SK.quarantine_uploads(lines, checks, scratch_dir(spark, "quarantine"))
+    return checks
+
+
+def recommend_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked actions that a batch of raw exports leads to, through a new set of stored tables."""
+    lines, out = _lines(spark, data_dir), scratch_dir(spark, "uploads")
+    SK.refresh_tables(spark, lines, _t(spark, data_dir).aliases, PR.known_divisions(lines), out)
+    t = load_tables(spark, out, require_ready=True)
+    return PL.prioritized(t, _items(t))
+
+
 def merge_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch of raw exports into a copy of the stored tables under the checkpoint root."""
-    t = _t(spark, data_dir)
-    return SK.merge_new_exports(spark, _lines(spark, data_dir), t, _divisions(t), scratch_dir(spark, "merge"))
+    t, lines = _t(spark, data_dir), _lines(spark, data_dir)
+    divisions = PR.known_divisions(lines).union(t.groups.select("division").filter("division IS NOT NULL")).distinct()
+    return SK.merge_new_exports(spark, lines, t, divisions, scratch_dir(spark, "merge"))
 
 
 # Data quality

@@ -99,6 +99,12 @@ def _branch_lookup(df: DataFrame, aliases: DataFrame, name: Column) -> DataFrame
     return df.withColumn("_raw", name).join(dim, on="_raw", how="left").drop("_raw")
 
 
+def known_divisions(lines: DataFrame) -> DataFrame:
+    """Menu sections that the batch itself names: the ``Division:`` headings of its sales-by-group exports."""
+    return (_lines_of(lines, "sales_by_group").filter(F.col("first").startswith("Division: "))
+            .select(F.substr("first", F.lit(11)).alias("division")).distinct())
+
+
 def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
                                cfg: Config = DEFAULT_CONFIG, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Product and subtotal rows of product profit exports.

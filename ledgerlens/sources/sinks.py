@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, MONTH_NAMES, Config
 from ledgerlens.session import checkpointed
 from ledgerlens.sources import parsers as PR
-from ledgerlens.sources.report_lines import KINDS, content_lines, export_manifest
+from ledgerlens.sources.report_lines import KINDS, content_lines, export_kind, export_manifest, read_report_lines
 from ledgerlens.sources.tables import READY_MARKER, SCHEMAS, TABLE_NAMES, Tables, table_path
 
 
@@ -67,6 +67,42 @@ def check_month_blocks(lines: DataFrame) -> None:
         raise ValueError(f"monthly export {part[0]['file']} lacks a block of months")
 
 
+def check_uploads(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per uploaded file: whether the stored tables can be built from it, else the reason.
+
+    ``unknown_kind``: the name fits no report.  ``missing_months``: a monthly export lacks data rows
+    of known branches in its January or its October block.  ``no_branch``: another export names no
+    known branch, or no branch at all for sales by group.
+    """
+    cells = read_report_lines(lines).withColumn("kind", export_kind(F.col("file")))
+    names = aliases.select(F.col("raw_name").alias("name")).distinct().withColumn("known", F.lit(True))
+    known = F.coalesce("known", F.lit(False))
+    first, second = F.get("cells", F.lit(0)), F.coalesce(F.get("cells", F.lit(1)), F.lit(""))
+
+    opens = F.when(F.array_contains("cells", MONTH_NAMES[0]), 9).when(F.array_contains("cells", MONTH_NAMES[9]), 3)
+    monthly = PR.carry(cells.filter("kind = 'monthly_sales'"), {"least": F.when(opens.isNotNull(), F.struct(opens.alias("v")))},
+                       include_current=True)
+    filled = F.size(F.filter(F.slice("cells", 3, F.size("cells")), lambda c: c != ""))
+    data = monthly.withColumn("name", F.when(second != "", second).otherwise(first)).join(names, "name", "left") \
+        .withColumn("data", known & (filled >= F.col("least")))
+    whole = data.groupBy("file").agg((F.bool_or(F.col("data") & (F.col("least") == 9))
+                                      & F.bool_or(F.col("data") & (F.col("least") == 3))).alias("usable"))
+    named = (cells.filter("kind NOT IN ('monthly_sales', 'unknown')").withColumn("name", first).join(names, "name", "left")
+             .groupBy("file").agg(F.bool_or(F.when(F.col("kind") == "sales_by_group", F.col("name").startswith("Branch: "))
+                                            .otherwise(known)).alias("usable")))
+    kind = F.col("kind")
+    reason = (F.when(kind == "unknown", "unknown_kind").when(F.coalesce("usable", F.lit(False)), F.lit(None))
+              .when(kind == "monthly_sales", "missing_months").otherwise("no_branch"))
+    return (lines.select("file").distinct().join(whole.union(named), "file", "left")
+            .withColumn("kind", export_kind(F.col("file"))).withColumn("reason", reason)
+            .select("file", "kind", F.col("reason").isNull().alias("accepted"), "reason"))
+
+
+def quarantine_uploads(lines: DataFrame, checks: DataFrame, out_path: str) -> None:
+    """Write the lines of rejected files to a new table, for someone to look at."""
+    lines.join(checks.filter("NOT accepted"), "file", "left_semi").write.mode("errorifexists").parquet(out_path)
+
+
 def mark_ready(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write the table status as the ready marker, last, and return it as stored."""
     marker = f"{out_dir.rstrip('/')}/{READY_MARKER}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (DecimalType, IntegerType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 MONEY = DecimalType(20, 4)
@@ -41,6 +41,9 @@ SCHEMAS: dict[str, StructType] = {
         ("branch", StringType()), ("category", StringType()), ("qty", MONEY),
         ("revenue", MONEY), ("cost", MONEY), ("profit", MONEY), ("cost_pct", MONEY),
         ("profit_pct", MONEY), ("row_type", StringType()), ("file", StringType())),
+    "receipts": _schema(
+        ("receipt_id", LongType()), ("branch", StringType()), ("sold_at", TimestampNTZType()), ("service_type", StringType()),
+        ("items", ArrayType(_schema(("product", StringType()), ("qty", MONEY), ("revenue", MONEY))))),
 }
 
 # The four stored report tables, in the order reports list them.

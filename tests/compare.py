@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("branch_aliases", "report_lines", "monthly_sales", "product_profitability",
-          "sales_by_group", "category_summary")
+          "sales_by_group", "category_summary", "receipts")
 
 
 def data_dir(sf: str) -> str:

@@ -135,3 +135,50 @@ def test_growth_across_a_missing_month(spark):
     got = {(r["year"], r["month_num"]): r for r in branch_month_growth(monthly).collect()}
     assert got[2031, 1]["yoy_growth_pct"] == 50.0 and got[2031, 1]["mom_growth_pct"] == 50.0
     assert got[2030, 9]["mom_growth_pct"] is None
+
+
+def _invented_sales(spark, changed=0):
+    """Fourteen months of made-up sales; ``changed`` is added from September on."""
+    rows = [(b, 2030, m, Decimal(1000 * (i + 1) + 37 * m * (i + 1) % 300 + (changed if m >= 9 else 0)))
+            for i, b in enumerate(("a", "b", "c")) for m in range(1 + 3 * (i == 2), 13)]
+    return spark.createDataFrame(rows, "branch string, year int, month_num int, sales decimal(20,4)")
+
+
+def test_backtest_uses_only_earlier_months(spark):
+    before, after = ({(r["branch"], r["month_num"]): r for r in FC.forecast_backtest(_invented_sales(spark, c)).collect()}
+                     for c in (0, 5000))
+    # c opens in April, so it has six months with sales from October on.
+    assert set(before) == {(b, m) for b in "ab" for m in range(7, 13)} | {("c", m) for m in (10, 11, 12)}
+    for key in before:
+        same = before[key]["predicted_sales"] == pytest.approx(after[key]["predicted_sales"], rel=1e-9)
+        assert same == (key[1] <= 9)
+    errors = [abs(r["sales"] - r["predicted_sales"]) for (_, m), r in before.items() if m == 11]
+    assert before["a", 11]["month_mae"] == pytest.approx(np.mean(errors))
+
+
+def test_plan_adds_up_and_continues_maturity(spark):
+    monthly = _invented_sales(spark)
+    aliases = spark.createDataFrame([("a", "a", "N"), ("A", "a", "M"), ("b", "b", "N")], SCHEMAS["branch_aliases"])
+    fit = FC.fit_forecast(FC.forecast_rows(monthly))
+    plan = {(r["level"], r["name"], r["month_num"]): r for r in FC.sales_plan(monthly, fit, aliases).collect()}
+    assert {k[:2] for k in plan} == {("branch", "a"), ("branch", "b"), ("branch", "c"), ("region", "M"), ("region", "N"),
+                                     ("region", "Unknown"), ("chain", "Chain-wide")}
+    for m in range(1, 13):
+        total = plan["chain", "Chain-wide", m]
+        assert total["n_branches"] == 3
+        for level in ("branch", "region"):
+            parts = [r for k, r in plan.items() if k[0] == level and k[2] == m]
+            assert sum(r["planned_sales"] for r in parts) == pytest.approx(total["planned_sales"])
+            assert sum(r["base_sales"] for r in parts) == pytest.approx(total["base_sales"])
+    # Twelve more months of maturity than the same month of the base year.
+    anew = {(r["branch"], r["month_num"]): r["predicted_sales"] for r in FC.forecast_sales(fit).collect()}
+    assert plan["branch", "a", 3]["planned_sales"] - anew["a", 3] == pytest.approx(12 * fit.theta[6])
+    assert plan["branch", "c", 2]["base_sales"] == 0
+
+
+def test_forecast_beside_actuals(spark):
+    rows = [("a", 2030, 1, Decimal(10)), ("b", 2030, 1, Decimal(5)), ("a", 2031, 1, Decimal(12)), ("b", 2031, 1, Decimal(0))]
+    monthly = spark.createDataFrame(rows, "branch string, year int, month_num int, sales decimal(20,4)")
+    forecast = spark.createDataFrame([("a", 1, 11.0), ("a", 2, 7.0)], "branch string, month_num int, predicted_sales double")
+    got = {r["month_num"]: tuple(r)[1:] for r in FC.forecast_vs_actual(monthly, forecast).collect()}
+    assert got[1] == (15.0, 11.0, 12.0, 2, 1) and got[2] == (None, 7.0, None, 0, 1) and got[3] == (None, None, None, 0, 0)
