@@ -11,12 +11,15 @@ too, beside a few that are given.
 from __future__ import annotations
 
 import itertools
+import math
 import re
+import zlib
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import in_parts
@@ -32,6 +35,7 @@ REPORTS = "said says called quoted wrote claimed sagte schrieb nannte dit écrit
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 _STEMS = range(4, 8)
+_CLEAN_TEXTS = 10  # clean texts per toxic one when insults are learned
 
 
 class Transducer(NamedTuple):
@@ -61,6 +65,9 @@ def _compose(contexts: dict[str, Transducer]) -> tuple[np.ndarray, np.ndarray]:
 SYMBOLS = ".ITYNR"
 _STEP, _CONTEXT = _compose(CONTEXTS)
 _KINDS = 2 * 2 ** len(CONTEXTS)  # insult or threat, in each combination of contexts
+GIVEN = {w: s for s, group in zip("TYNR", (THREATS, TARGETS, NEGATIONS, REPORTS)) for w in group.split()}
+_EXCUSES = {w for w, s in GIVEN.items() if s in "NR"}
+_EXCUSED = sum(1 << i for i, t in enumerate(CONTEXTS.values()) if t.symbol in "NR")
 
 
 class ToxicityModel(NamedTuple):
@@ -75,8 +82,7 @@ class ClauseMatcher:
     """Finds clauses with an insult or threat and says in which context it stands."""
 
     def __init__(self, words: frozenset[str], stems: frozenset[str]):
-        self._symbols = {w: s for s, group in zip("TYNR", (THREATS, TARGETS, NEGATIONS, REPORTS)) for w in group.split()}
-        self._symbols |= dict.fromkeys(words, "I")
+        self._symbols = dict.fromkeys(words, "I") | GIVEN
         self._stems = stems
         hits = sorted(re.escape(w) + r"\b" for w, s in self._symbols.items() if s in "IT")
         self._hit = re.compile(r"\b(?:" + "|".join(hits + sorted(map(re.escape, stems))) + ")")
@@ -110,31 +116,118 @@ class ClauseMatcher:
         return found
 
 
-def _stems(words: Column, length: int) -> Column:
-    """The first ``length`` letters of every longer word, marked by a star."""
-    return F.transform(F.filter(words, lambda w: F.length(w) > length),
-                       lambda w: F.concat(F.substring(w, 1, length), F.lit("*")))
+def _with_stems(words: set[str]) -> set[str]:
+    """The words and the first letters of every longer one, marked by a star."""
+    return words | {w[:n] + "*" for w in words for n in _STEMS if n < len(w)}
 
 
-def learn_insults(labelled: DataFrame, least_share: float = 0.02) -> tuple[frozenset[str], frozenset[str]]:
-    """Words and word stems found in ``least_share`` of the toxic texts and hardly any others.
+def used_terms(text: str) -> tuple[set[str], set[str]]:
+    """Words and stems of a text, and those that it uses outside negation and reported speech."""
+    words, plain = set(), set()
+    for clause in _CLAUSE_END.split(text.lower()):
+        found = _WORD.findall(clause)
+        words.update(found)
+        if _EXCUSES.isdisjoint(found):
+            plain.update(found)
+            continue
+        state = 0
+        for word in found:
+            if not _CONTEXT[state] & _EXCUSED:
+                plain.add(word)
+            state = _STEP[state, SYMBOLS.index(GIVEN.get(word, "."))]
+    return _with_stems(words - GIVEN.keys()), _with_stems(plain - GIVEN.keys())
 
-    Copies of a text count once.  A stem is kept if it marks at least twice as many texts as any
-    one word it begins, which shows a family of insults, and if no shorter stem does.  At most
-    1 / least_share times a text's words can qualify, so few reach the driver.
+
+def _sketch(text: str) -> int:
+    """Smallest checksum of five words in a row; near copies mostly share it, other texts don't."""
+    words = text.lower().split()
+    return min(zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(max(1, len(words) - 4)))
+
+
+def _evidence(toxic: int, clean: int, toxic_texts: int, clean_texts: int) -> float:
+    """Bound on -log of the chance that a term without meaning falls on toxic texts this often."""
+    n, share = toxic + clean, toxic_texts / (toxic_texts + clean_texts)
+    if toxic <= share * n:
+        return 0.0
+    rest = clean * math.log(clean / n / (1 - share)) if clean else 0.0
+    return toxic * math.log(toxic / n / share) + rest
+
+
+def learn_insults(labelled: DataFrame, least_odds: float = 10.0, chance: float = 1e-5) -> tuple[frozenset[str], frozenset[str]]:
+    """Words and word stems that mark toxic texts more often than ``chance`` explains.
+
+    Their share of toxic texts must be ``least_odds`` times that of clean texts, counting either all
+    uses or those outside negation and reported speech; so clean texts may deny or quote an insult.
+
+    Frequent insults are found first.  Then only toxic texts without any of them are compared with
+    the clean ones, again and again.  Few texts are left each time, so three uses of a rare insult
+    can be enough.  Copies and most near copies of a text count once.  A stem is kept if it marks at least twice as many
+    texts as any one word it begins, which shows a family of insults, and if no shorter stem does.
+
+    Candidates come from rows with ``fit``; the others are further clean texts to hold them against.
     """
-    texts = labelled.select("toxic", "text").distinct()
-    toxic = texts.filter("toxic = 1").count()
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")
-    terms = F.array_distinct(F.concat("words", *(_stems(F.col("words"), n) for n in _STEMS)))
-    seen = (texts.select("toxic", words).select("toxic", F.explode(terms).alias("term"))
-            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
-    telling = {r["term"]: r["toxic"] for r in
-               seen.filter((F.col("toxic") >= max(3, least_share * toxic)) & (F.col("term") != "")
-                           & (F.col("n") - F.col("toxic") <= 0.02 * F.col("toxic"))).collect()}
-    words = {t for t in telling if not t.endswith("*")}
-    stems = {t[:-1] for t, n in telling.items() if t.endswith("*")
-             and n >= 2 * max((telling[w] for w in words if w.startswith(t[:-1])), default=0)}
+    def mark(batches):
+        for batch in in_parts(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([_sketch(t.as_py()) for t in batch.column("text")], pa.int64())],
+                                             names=["toxic", "fit", "text", "sketch"])
+
+    texts = checkpointed(labelled.select("toxic", "fit", "text").mapInArrow(mark, "toxic int, fit boolean, text string, sketch long")
+                         .groupBy("toxic", "sketch").agg(F.max(F.struct("fit", "text")).alias("row")).select("toxic", "row.*"))
+    total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    n_fit = texts.filter("fit AND toxic = 0").count()
+    if len(total) < 2:
+        return frozenset(), frozenset()
+
+    def split(batches):
+        for batch in in_parts(batches):
+            for label, text in zip(batch.column("toxic"), batch.column("text")):
+                terms, plain = used_terms(text.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([label.as_py()] * len(terms), pa.int32()), pa.array(list(terms), pa.string()),
+                     pa.array([int(t in plain) for t in terms], pa.int32())], names=["toxic", "term", "plain"])
+
+    def more_toxic(toxic, clean, n_clean, odds):
+        return (toxic + 0.5) * ((n_clean + 1) / (total[1] + 1)) >= odds * (clean + 0.5)
+
+    counts = (texts.filter("fit").mapInArrow(split, "toxic int, term string, plain int").groupBy("term")
+              .agg(F.sum("toxic").alias("t"), F.count_if(F.col("toxic") == 0).alias("c"),
+                   F.count_if(F.expr("toxic = 1 AND plain = 1")).alias("pt"), F.count_if(F.expr("toxic = 0 AND plain = 1")).alias("pc")))
+    likely = [(F.col(t) >= 3) & more_toxic(F.col(t), F.col(c), n_fit, min(least_odds, 3.0)) for t, c in (("t", "c"), ("pt", "pc"))]
+    candidates = {r["term"] for r in counts.filter(likely[0] | likely[1]).select("term").collect()}
+
+    def hold(batches):  # a blank before a term: used outside negation and reported speech
+        for batch in in_parts(batches):
+            held = []
+            for text in batch.column("text"):
+                terms, plain = used_terms(text.as_py())
+                held.append([*(terms & candidates), *(" " + t for t in plain & candidates)])
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.string()))], names=["terms"])
+
+    held = {label: texts.filter(F.col("toxic") == label).select("text").mapInArrow(hold, "terms array<string>") for label in (0, 1)}
+    clean = Counter(dict(held[0].select(F.explode("terms").alias("term")).groupBy("term").count().collect()))
+    left = [r["terms"] for r in held[1].collect()]
+    marked = Counter(itertools.chain.from_iterable(left))
+    use = {}
+    for term in candidates:
+        for t in (term, " " + term):
+            if more_toxic(marked[t], clean[t], total[0], least_odds):
+                use.setdefault(term, t)
+    names = {t: term for term, t in use.items()}
+    marked, clean = ({term: count[t] for term, t in use.items()} for count in (marked, clean))
+    left = [{names[t] for t in terms if t in names} for terms in left]
+
+    words, stems = set(), set()
+    while left:
+        now = Counter(itertools.chain.from_iterable(left))
+        found = {t for t, n in now.items() if n >= 3 and _evidence(n, clean[t], len(left), total[0]) >= -math.log(chance)}
+        words |= {t for t in found if not t.endswith("*")}
+        stems |= {t[:-1] for t in found if t.endswith("*")
+                  and marked[t] >= 2 * max((marked[w] for w in words if w.startswith(t[:-1])), default=0)}
+        known = words | {s + "*" for s in stems}
+        rest = [terms for terms in left if known.isdisjoint(terms)]
+        if len(rest) == len(left):
+            break
+        left = rest
     stems = {s for s in stems if not any(s[:n] in stems for n in _STEMS if n < len(s))}
     return frozenset(w for w in words if not any(w[:n] in stems for n in _STEMS)), frozenset(stems)
 
@@ -154,7 +247,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_label: int = 300
     """Learn insults and clause weights from ``docs`` (text) and ``labels`` (toxic, 0 or 1) by doc_id.
 
     The fit uses about ``sample_per_label`` labels of each kind, those of smallest hash of their
-    doc_id; that bounds what is sent to every task and what the driver gets.  Null texts and
+    doc_id; that bounds what is sent to every task and what the driver gets.  Insults are held
+    against ten times as many clean texts, which tells rare ones from chance.  Null texts and
     labels are skipped.  Without labels of both kinds the model knows only the given threats.
     """
     known = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -164,10 +258,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_label: int = 300
         return plain
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, sample_per_label / counts[1]).otherwise(sample_per_label / counts[0])
+    more = F.when(F.col("toxic") == 1, share).otherwise(_CLEAN_TEXTS * share)
     sample = checkpointed(docs.select("doc_id", "text").filter("text IS NOT NULL")
-                          .join(F.broadcast(known.filter(draw < share)), "doc_id"))
+                          .join(F.broadcast(known.filter(draw < more).withColumn("fit", draw < share)), "doc_id"))
     words, stems = learn_insults(sample)
-    rows = count_clauses(sample, words, stems).orderBy("doc_id").collect()
+    rows = count_clauses(sample.filter("fit"), words, stems).orderBy("doc_id").collect()
     toxic = np.array([r["toxic"] for r in rows])
     if len(set(toxic.tolist())) < 2:
         return plain
