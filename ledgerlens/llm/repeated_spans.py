@@ -36,9 +36,8 @@ _ANCHOR = 24
 _BLOCK = 1 << 16
 _POSITION = np.uint64(2 * _BLOCK - 1)
 _ROOT = 0x9E3779B97F4A7C15
-_VARIANTS = 1 << 16
 _PARTS = 256
-_FOUND = "doc long, start long, stop long, anchor long, digest long"
+_FOUND = "doc long, variant long, start long, stop long, anchor long, digest long"
 
 
 @functools.cache
@@ -97,9 +96,9 @@ def window_anchors(text: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tupl
 
 
 def _texts(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Rows keyed by ``doc``, the doc_id with nulls last, and ``variant``, a short hash of the text."""
+    """Rows keyed by ``doc``, the doc_id with nulls last, and ``variant``, a hash of the text."""
     return docs.select("doc_id", *carry, F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
-                       F.xxhash64("text").bitwiseAND(F.lit(_VARIANTS - 1)).alias("variant"), "text")
+                       F.xxhash64("text").alias("variant"), "text")
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,25 +109,26 @@ def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """(anchor, digest, doc, run) for every run of windows of every text.
+    """(anchor, digest, doc, variant, run) for every run of windows of every text.
 
-    ``run`` packs the run's start, its number of windows and the text's variant in one number.
+    ``run`` packs the run's start and its number of windows in one number.
     """
     def find(batches):
         for batch in in_parts(batches):
             anchor, digest, document, start, windows = window_anchors(*_joined(batch.column("text")), min_bytes)
             doc, variant = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "variant"))
-            run = (start << 32) | (windows << 16) | variant[document]
+            run = (start << 32) | (windows << 16)
             for i in range(0, len(run), 1 << 18):
                 part = slice(i, i + (1 << 18))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[part].view(np.int64)), pa.array(digest[part].view(np.int64)),
-                     pa.array(doc[document[part]]), pa.array(run[part])], names=["anchor", "digest", "doc", "run"])
+                     pa.array(doc[document[part]]), pa.array(variant[document[part]]), pa.array(run[part])],
+                    names=["anchor", "digest", "doc", "variant", "run"])
     return (texts.filter(F.octet_length("text") >= min_bytes).select("doc", "variant", "text")
-            .mapInArrow(find, "anchor long, digest long, doc long, run long"))
+            .mapInArrow(find, "anchor long, digest long, doc long, variant long, run long"))
 
 
-_PIECES = "shard int, spread boolean, anchor long, doc long, run long, piece binary, stop long"
+_PIECES = "shard int, spread boolean, anchor long, doc long, variant long, run long, piece binary, stop long"
 
 
 def _cut_pieces(texts: DataFrame, min_bytes: int, shards: int) -> DataFrame:
@@ -152,7 +152,7 @@ def _cut_pieces(texts: DataFrame, min_bytes: int, shards: int) -> DataFrame:
                     pieces += [data[i:j] for i, j in zip(first[at:at + n], last[at:at + n])]
                     at += n
             flat = {c: lists[c].flatten() for c in ("shard", "spread", "anchor")}
-            flat |= {"doc": pa.array(np.repeat(doc, counts)), "run": lists["run"].flatten()}
+            flat |= {"doc": pa.array(np.repeat(doc, counts)), "variant": pa.array(np.repeat(variant, counts)), "run": lists["run"].flatten()}
             for i in range(0, at, 1 << 15):
                 part = pa.array(pieces[i:i + (1 << 15)], pa.binary())
                 yield pa.RecordBatch.from_pydict({c: v[i:i + (1 << 15)] for c, v in flat.items()}
@@ -164,8 +164,8 @@ def _cut_pieces(texts: DataFrame, min_bytes: int, shards: int) -> DataFrame:
             own, start, stop = _merge(own, start, start + (runs >> 16 & 0xFFFF) + min_bytes - 1)
             yield pa.RecordBatch.from_pydict(
                 {"shard": pa.array((doc[own] % shards).astype(np.int32)), "spread": pa.nulls(len(own), pa.bool_()),
-                 "anchor": pa.nulls(len(own), pa.int64()), "doc": doc[own], "run": (variant[own] << 40) + start,
-                 "piece": pa.nulls(len(own), pa.binary()), "stop": (variant[own] << 40) + stop})
+                 "anchor": pa.nulls(len(own), pa.int64()), "doc": doc[own], "variant": variant[own], "run": start,
+                 "piece": pa.nulls(len(own), pa.binary()), "stop": stop})
     arrays = [F.col(f"runs.{c}").alias(c) for c in ("shard", "spread", "anchor", "run")]
     return texts.select(*(c for c in texts.columns if c != "runs"), *arrays).mapInArrow(cut, _PIECES)
 
@@ -180,9 +180,13 @@ def _merge(own: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nda
     return own[new], start[new], stop[last]
 
 
-def _place(run: np.ndarray) -> np.ndarray:
-    """Variant and start of a run as one number, in the order of documents that share a doc_id."""
-    return ((run & (_VARIANTS - 1)) << 40) | (run >> 32)
+def _owners(doc: np.ndarray, variant: np.ndarray) -> np.ndarray:
+    """A number for each row's document, in the order of doc_id and variant."""
+    order = np.lexsort((variant, doc))
+    new = (np.diff(doc[order]) != 0) | (np.diff(variant[order]) != 0)
+    owner = np.zeros(len(doc), np.int64)
+    owner[order[1:]] = np.cumsum(new)
+    return owner
 
 
 def _is_first(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -229,10 +233,10 @@ def first_windows(pieces: list[bytes], doc: np.ndarray, place: np.ndarray,
     return piece, offset, first
 
 
-def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, anchor=None, digest=None) -> pa.Table:
+def _spans(doc: np.ndarray, variant: np.ndarray, start: np.ndarray, stop: np.ndarray, anchor=None, digest=None) -> pa.Table:
     """Spans with an anchor are first in their shard and wait for the merge; the others are repeats."""
     none = pa.nulls(len(doc), pa.int64())
-    return pa.table({"doc": doc, "start": start, "stop": stop, "anchor": none if anchor is None else anchor,
+    return pa.table({"doc": doc, "variant": variant, "start": start, "stop": stop, "anchor": none if anchor is None else anchor,
                      "digest": none if digest is None else digest})
 
 
@@ -240,20 +244,22 @@ def _search_shard(min_bytes: int):
     """Find the repeated windows among a shard's pieces; spans known before pass through."""
     def search(table: pa.Table) -> pa.Table:
         known = pc.is_null(table.column("piece"))
-        found = [_spans(*(table.filter(known).column(c).to_numpy() for c in ("doc", "run", "stop")))]
+        found = [_spans(*(table.filter(known).column(c).to_numpy() for c in ("doc", "variant", "run", "stop")))]
         table = table.filter(pc.invert(known))
         if len(table):
-            doc, run, anchor, spread = (table.column(c).to_numpy() for c in ("doc", "run", "anchor", "spread"))
-            pieces, place = table.column("piece").to_pylist(), _place(run)
-            piece, offset, first = first_windows(pieces, doc, place, min_bytes)
+            doc, variant, run, anchor, spread = (table.column(c).to_numpy() for c in ("doc", "variant", "run", "anchor", "spread"))
+            pieces, place, owner = table.column("piece").to_pylist(), run >> 32, _owners(doc, variant)
+            piece, offset, first = first_windows(pieces, owner, place, min_bytes)
             start = place[piece] + offset
-            found.append(_spans(*_merge(doc[piece[~first]], start[~first], start[~first] + min_bytes)))
+            own, begin, stop = _merge(owner[piece[~first]], start[~first], start[~first] + min_bytes)
+            row = np.unique(owner, return_index=True)[1][own]
+            found.append(_spans(doc[row], variant[row], begin, stop))
             open_ = np.flatnonzero(first & spread[piece])
             if len(open_):
                 hashed = _Hasher(np.frombuffer(b"".join(pieces), np.uint8))
                 sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
                 at, piece, start = (np.cumsum(sizes) - sizes)[piece[open_]] + offset[open_], piece[open_], start[open_]
-                found.append(_spans(doc[piece], start, start + min_bytes, anchor[piece],
+                found.append(_spans(doc[piece], variant[piece], start, start + min_bytes, anchor[piece],
                                     hashed(at, at + min_bytes).view(np.int64)))
         return pa.concat_tables(found)
     return search
@@ -263,10 +269,11 @@ def _merge_shards(table: pa.Table) -> pa.Table:
     """Keep settled spans, and windows first in their shard that have an earlier equal in another."""
     waits = pc.is_valid(table.column("anchor"))
     rows = table.filter(waits)
-    doc, start, stop, anchor, digest = (rows.column(c).to_numpy() for c in ("doc", "start", "stop", "anchor", "digest"))
-    later = ~_is_first(digest ^ (anchor * np.int64(31)), doc, start)
-    return pa.concat_tables([table.select(["doc", "start", "stop", "anchor", "digest"]).filter(pc.invert(waits)),
-                             _spans(doc[later], start[later], stop[later])])
+    doc, variant, start, stop, anchor, digest = (
+        rows.column(c).to_numpy() for c in ("doc", "variant", "start", "stop", "anchor", "digest"))
+    later = ~_is_first(digest ^ (anchor * np.int64(31)), _owners(doc, variant), start)
+    return pa.concat_tables([table.select(["doc", "variant", "start", "stop", "anchor", "digest"]).filter(pc.invert(waits)),
+                             _spans(doc[later], variant[later], start[later], stop[later])])
 
 
 def repeated_spans(texts: DataFrame, min_bytes: int, shard_runs: int = 16_000) -> DataFrame:
@@ -278,29 +285,26 @@ def repeated_spans(texts: DataFrame, min_bytes: int, shard_runs: int = 16_000) -
     size = repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("runs"), F.max("n").alias("most")).first()
     shards = size["runs"] // shard_runs + 1
     spread = F.col("n") > shard_runs  # such an anchor is dealt by document
-    dealt = F.when(spread, F.xxhash64("anchor", "doc", "run")).otherwise(F.xxhash64("anchor"))
+    dealt = F.when(spread, F.xxhash64("anchor", "doc", "variant", "run")).otherwise(F.xxhash64("anchor"))
     # Anchors with over a thousandth of all runs, a thousand at most, are joined in salted parts.
     common = [r["anchor"] for r in repeated.filter(F.col("n") > max(shard_runs, size["runs"] // 1000)).select("anchor").collect()]
     is_common = F.col("anchor").isin(common)
-    part = F.when(is_common, F.xxhash64("doc", "run").bitwiseAND(F.lit(_PARTS - 1))).otherwise(F.lit(0))
+    part = F.when(is_common, F.xxhash64("doc", "variant", "run").bitwiseAND(F.lit(_PARTS - 1))).otherwise(F.lit(0))
     parts = F.when(is_common, F.sequence(F.lit(0), F.lit(_PARTS - 1))).otherwise(F.array(F.lit(0)))
-    place = F.struct("doc", F.col("run").bitwiseAND(F.lit(_VARIANTS - 1)).alias("variant"), F.shiftright("run", 32))
+    place = F.struct("doc", "variant", F.shiftright("run", 32))
     first = F.min(place).over(Window.partitionBy("anchor", "part", F.when(spread, dealt)))
     cut = F.col("differ") | spread
     run = F.struct(F.pmod(dealt, F.lit(shards)).cast("int").alias("shard"), spread.alias("spread"), "anchor", "run")
     runs = (anchors.withColumn("part", part.cast("int")).join(repeated.withColumn("part", F.explode(parts)), ["anchor", "part"])
             .withColumn("first", first).filter(cut | (place != F.col("first")))
-            .select("doc", place["variant"].alias("variant"), F.when(cut, run).alias("cut"), F.when(~cut, F.col("run")).alias("known"))
+            .select("doc", "variant", F.when(cut, run).alias("cut"), F.when(~cut, F.col("run")).alias("known"))
             .groupBy("doc", "variant").agg(F.collect_set("cut").alias("runs"), F.collect_set("known").alias("known")))
     found = (_cut_pieces(texts.join(runs, ["doc", "variant"]), min_bytes, shards)
              .groupBy("shard").applyInArrow(_search_shard(min_bytes), _FOUND))
     if (size["most"] or 0) > shard_runs:
-        met = F.when(F.col("anchor").isNull(), F.xxhash64("doc", "start")).otherwise(F.xxhash64("anchor", "digest"))
+        met = F.when(F.col("anchor").isNull(), F.xxhash64("doc", "variant", "start")).otherwise(F.xxhash64("anchor", "digest"))
         found = found.groupBy(F.pmod(met, F.lit(shards)).alias("bucket")).applyInArrow(_merge_shards, _FOUND)
-    offset = F.lit((1 << 40) - 1)
-    return (found.groupBy("doc", F.shiftright("start", 40).alias("variant"))
-            .agg(F.collect_list(F.struct(F.col("start").bitwiseAND(offset).alias("start"),
-                                         F.col("stop").bitwiseAND(offset).alias("stop"))).alias("spans")))
+    return found.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, carry: Sequence[str] = ()) -> DataFrame:
