@@ -53,12 +53,15 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 def page_records(page_id: object, url: str | None, payload: bytes, digest: str, response: object,
                  segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page: a revisit of an equal payload, or a response in one or more segments."""
-    own = f"<urn:page:{'' if page_id is None else page_id}>"
+    """The records of one page: a revisit of an equal payload, or a response in one or more segments.
+
+    A record is named by page_id and digest, since pages can share an id or have none.
+    """
+    own = f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
     fields = {"WARC-Record-ID": own, "WARC-Date": _DATE, "WARC-Target-URI": " ".join((url or "").split()) or None,
               "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
     if response is not None and response != page_id:
-        yield _record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": f"<urn:page:{response}>", "WARC-Profile": _PROFILE},
+        yield _record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": f"<urn:page:{response}:{digest}>", "WARC-Profile": _PROFILE},
                       b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
@@ -195,7 +198,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = read_records(spark, folder)
     whole = records.filter("number IS NULL").union(
         records.filter("number IS NOT NULL").groupBy("origin").applyInArrow(join, _SCHEMA))
-    page = lambda c: F.nullif(F.regexp_extract(c, "^<urn:page:(.*)>$", 1), F.lit("")).cast("long")
+    page = lambda c: F.nullif(F.regexp_extract(c, "^<urn:page:([^:>]*)", 1), F.lit("")).cast("long")
     return (whole.mapInArrow(decode, "origin string, url string, record_type string, refers_to string, payload binary, "
                              "payload_bytes long, payload_digest string")
             .select(page("origin").alias("page_id"), "url", "record_type", "payload", "payload_bytes", "payload_digest",
