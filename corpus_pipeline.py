@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import fit_languages, identify_languages
@@ -24,6 +24,11 @@ from ledgerlens.llm.repeated_spans import remove_repeats
 from ledgerlens.session import scratch_dir
 
 
+def _key(*columns: str) -> Column:
+    """The doc_id, or for rows without one a large number from a hash of the columns."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*columns).bitwiseAND(F.lit(2 ** 62 - 1)) + F.lit(2 ** 62))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a letter and those unlike every known language."""
     model = fit_languages(docs)
@@ -34,12 +39,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group of near duplicates.
 
-    A row without an id can't be matched to its group and stays.
+    Rows without an id come after all others in their group.
     """
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.select("doc_id", *_others(docs)).filter("doc_id IS NULL")).select(docs.columns))
+    rows = docs.select(_key("text").alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words=3, max_bits=3)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,12 +65,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Repeat or drop documents so that sources have their target shares, in the order of the mix.
 
     A document comes once for each time that the mix reads at least half of it.  Rows that share
-    a doc_id are treated alike.
+    a doc_id are treated alike, and so are rows without one that are equal in text and source.
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    mix = (mix_documents(docs).withColumn("copies", copies).filter("copies > 0").dropDuplicates(["doc_id"])
-           .select(F.struct("doc_id").alias("key"), "copies", "finish", (F.col("source_size") / F.col("target")).alias("round")))
-    rows = docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("row")).join(mix, "key")
+    key = _key("text", "source")
+    mix = (mix_documents(docs.select(key.alias("doc_id"), "source", "text")).withColumn("copies", copies)
+           .filter("copies > 0").dropDuplicates(["doc_id"])
+           .select(F.col("doc_id").alias("key"), "copies", "finish", (F.col("source_size") / F.col("target")).alias("round")))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(mix, "key")
     return (rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
             .orderBy(F.col("finish") + F.col("copy") * F.col("round")).select("row.*"))
 
@@ -75,10 +82,6 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _others(docs: DataFrame) -> list[str]:
-    return [c for c in docs.columns if c != "doc_id"]
-
-
 STAGES = [
     ("language", keep_known_languages),
     ("near_duplicates", keep_one_of_similar),
