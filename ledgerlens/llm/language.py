@@ -19,14 +19,18 @@ _LETTER = re.compile(r"[^\W\d_]")
 # Letters and bytes of longer characters stay, everything else in ASCII separates words.
 _SEPARATE = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _BITS = 12
+_SIZES = 11  # texts of 1, 2, 4 ... 1024 different letter pairs or more
 
 
 class LanguageModel(NamedTuple):
-    """Unit centroids by row, the language of each, n-gram weights and the least cosine to accept."""
+    """Unit centroids by row, the language of each, n-gram weights and the least cosines to accept.
+
+    ``least_cosines`` has a row per language, in sorted order, and a column per size of text.
+    """
     centroids: np.ndarray
     languages: list[str]
     weights: np.ndarray
-    least_cosine: float
+    least_cosines: np.ndarray
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -59,6 +63,32 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def _size(counts: np.ndarray) -> int:
+    """Which size of text these n-gram counts belong to; a word said many times is a short text."""
+    return min(max(int(np.count_nonzero(counts[:1 << _BITS])), 1).bit_length(), _SIZES) - 1
+
+
+def _least_cosines(vectors: np.ndarray, heads: list[str], weights: np.ndarray, clusters: int) -> np.ndarray:
+    """Least cosine to accept for each size of text in one language.
+
+    Every other text is cut to several lengths and held against centroids of the rest.  The limit
+    is two thirds of the cosine that 95 % of them reach, and 0 for sizes that are not seen.
+    """
+    centroids, seen = _cluster(vectors[::2], clusters), [[] for _ in range(_SIZES)]
+    for text in heads[1::2]:
+        for part in {text[:1 << n] for n in range(2, _SIZES + 1)}:
+            if _LETTER.search(part):
+                counts = ngram_counts(part)
+                seen[_size(counts)].append((_vectors(counts[None], weights) @ centroids.T).max())
+    limits = np.array([np.quantile(c, 0.05) / 1.5 if c else np.nan for c in seen])
+    known = np.flatnonzero(~np.isnan(limits))
+    if not len(known):
+        return np.zeros(_SIZES)
+    limits[known[-1]:], limits[:known[0]] = limits[known[-1]], 0
+    # A shorter text never needs more than a longer one.
+    return np.fmin.accumulate(limits[::-1])[::-1]
+
+
 def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int = 4) -> LanguageModel | None:
     """Learn centroids from rows with a ``text`` and a ``lang``; None if there are none.
 
@@ -75,13 +105,14 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int
 
     def count(batches):
         for batch in in_parts(batches):
-            rows = [(lang.as_py(), ngram_counts(text.as_py()).astype("<f4").tobytes())
+            rows = [(lang.as_py(), ngram_counts(text.as_py()).astype("<f4").tobytes(), text.as_py()[:1 << _SIZES])
                     for lang, text in zip(batch.column("lang"), batch.column("text")) if _LETTER.search(text.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
-                                              pa.array([r[1] for r in rows], pa.binary())], names=["lang", "counts"])
+                                              pa.array([r[1] for r in rows], pa.binary()),
+                                              pa.array([r[2] for r in rows], pa.string())], names=["lang", "counts", "head"])
 
     rows = (known.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select("lang", "text")
-            .mapInArrow(count, "lang string, counts binary").collect())
+            .mapInArrow(count, "lang string, counts binary, head string").collect())
     if not rows:
         return None
     rows.sort()
@@ -92,8 +123,9 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int
     names = sorted(set(langs.tolist()))
     groups = [_cluster(vectors[langs == name], clusters) for name in names]
     centroids = np.vstack(groups)
-    cosines = (vectors @ centroids.T).max(1)
-    return LanguageModel(centroids, [n for n, g in zip(names, groups) for _ in g], weights, float(cosines.min()) / 4)
+    heads = np.array([r["head"] for r in rows], object)
+    limits = np.stack([_least_cosines(vectors[langs == name], heads[langs == name].tolist(), weights, clusters) for name in names])
+    return LanguageModel(centroids, [n for n, g in zip(names, groups) for _ in g], weights, limits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -101,8 +133,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     A whole text goes to the language of the centroid with the largest cosine.  score is the
     share of that language in a softmax over the languages' best cosines.  accepted is false for
-    a text farther from every centroid than any known language should be: its cosine is under
-    a quarter of the lowest seen in fitting.
+    a text clearly farther from its language than nearly all fitted texts of that language, cut to
+    a similar length.
 
     Null texts and texts without a letter are ``und`` with score 0 and not accepted; so is every
     text if there is no model.  Added columns replace columns of the same names.
@@ -121,11 +153,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 rows = [i for i, t in enumerate(texts) if model and _LETTER.search(t)]
                 found = [(UNKNOWN, 0.0, False)] * len(texts)
                 if rows:
-                    cosines = _vectors(np.stack([ngram_counts(texts[i]) for i in rows]), model.weights) @ model.centroids.T
+                    counts = np.stack([ngram_counts(texts[i]) for i in rows])
+                    cosines = _vectors(counts, model.weights) @ model.centroids.T
                     best = np.stack([cosines[:, o].max(1) for o in own], axis=1)
                     odds = np.exp(20 * (best - best.max(1, keepdims=True)))
-                    for i, b, o in zip(rows, best, odds):
-                        found[i] = names[b.argmax()], float(1 / o.sum()), bool(b.max() >= model.least_cosine)
+                    for i, b, o, c in zip(rows, best, odds, counts):
+                        found[i] = names[b.argmax()], float(1 / o.sum()), bool(b.max() >= model.least_cosines[b.argmax(), _size(c)])
                 out += found
             columns = [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays(batch.columns + columns,
