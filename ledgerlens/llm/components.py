@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
                              .select("a", "b").filter("a != b").distinct())
     start = nodes.withColumn("component", F.col("node"))
     return reduce(lambda df, parents: _follow(df, parents, "component"), rounds, start).select("node", "component")
+
+
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Union-find over whole arrays: merge the trees of every a[i] and b[i] in place."""
+    while True:
+        while True:
+            above = roots[roots]
+            if np.array_equal(above, roots):
+                break
+            roots[:] = above
+        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
+        open_ = low < high
+        if not open_.any():
+            return
+        a, b = low[open_], high[open_]
+        np.minimum.at(roots, b, a)

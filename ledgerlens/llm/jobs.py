@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.approx_search import approximate_nearest
 from ledgerlens.llm.exact_search import exact_nearest
 from ledgerlens.llm.language import fit_languages, fold, identify_languages
+from ledgerlens.llm.minhash import similar_text_groups
 from ledgerlens.llm.mixing import mix_documents
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.repeated_spans import remove_repeats
+from ledgerlens.llm.token_alignment import align_tokens
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.llm.warc import read_archives, write_archives
 from ledgerlens.session import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer(folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer(folder: str | None, name: str = TOKENIZER) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -103,3 +106,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the twenty nearest vectors for every twentieth vector."""
     return approximate_nearest(_table(spark, tables_dir, "embeddings"))
+
+
+def similar_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document among texts that share 80 percent of their word pairs, and which one to keep."""
+    groups = similar_text_groups(_table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its linked pairs are in the corpus."""
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir),
+                           _tokenizer(tokenizer_dir, PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

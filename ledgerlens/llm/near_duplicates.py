@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import in_parts
-from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.components import connected_components, join_roots
 from ledgerlens.session import checkpointed
 
 _SEED = 42
@@ -115,22 +115,6 @@ def _shards(points: np.ndarray, tree: Split | int, reach: int):
             todo += [(node.inside, own[inside]), (node.outside, own[outside])]
 
 
-def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Union-find over whole arrays: merge the trees of every a[i] and b[i] in place."""
-    while True:
-        while True:
-            above = roots[roots]
-            if np.array_equal(above, roots):
-                break
-            roots[:] = above
-        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
-        open_ = low < high
-        if not open_.any():
-            return
-        a, b = low[open_], high[open_]
-        np.minimum.at(roots, b, a)
-
-
 def linked_roots(points: np.ndarray, reach: int, block: int = 1024) -> np.ndarray:
     """For each point the index of one representative of its group of linked points.
 
@@ -149,7 +133,7 @@ def linked_roots(points: np.ndarray, reach: int, block: int = 1024) -> np.ndarra
             for j in range(i, len(own), block):
                 a, b = own[i:i + block], own[j:j + block]
                 x, y = np.nonzero(np.bitwise_count(points[a][:, None] ^ points[b][None, :]) <= reach)
-                _join_roots(roots, a[x], b[y])
+                join_roots(roots, a[x], b[y])
     return roots
 
 

@@ -32,17 +32,18 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class _WordTable(dict):
     """Values by word: a fixed table of frequent words, then whatever this worker has met.
 
-    Holds ``limit`` words at most.  The first words met are mostly the frequent ones, so a full
-    table stays as it is and other words are encoded each time.
+    Holds ``limit`` words of up to ``letters`` letters at most.  The first words met are mostly the
+    frequent ones, so a full table stays as it is and other words are encoded each time.  In
+    scripts without blanks a "word" can be a whole text; those are never kept.
     """
 
-    def __init__(self, value, frequent: dict | None = None, limit: int = 300_000):
+    def __init__(self, value, frequent: dict | None = None, limit: int = 300_000, letters: int = 50):
         super().__init__(frequent or {})
-        self._value, self._limit = value, limit
+        self._value, self._limit, self._letters = value, limit, letters
 
     def __missing__(self, word: str):
         value = self._value(word)
-        if len(self) < self._limit:
+        if len(self) < self._limit and len(word) <= self._letters:
             self[word] = value
         return value
 
@@ -57,23 +58,33 @@ def _byte_of_letter() -> dict[str, int]:
 class Encoder:
     """Encodes whole texts exactly as the file's own library does, without special tokens added.
 
-    Byte-level BPE never joins a visible character with a blank after it, so a text can be cut
-    at such blanks and each word encoded once per worker.  Any other kind of tokenizer encodes
-    whole texts.
+    Most BPE vocabularies never join a visible character with a blank after it, so a text can be
+    cut at such blanks and each word encoded once per worker.  Any other kind of tokenizer
+    encodes whole texts.
+
+    With ``special_as_text`` the strings of special tokens inside a text are ordinary text.  In
+    a ``.model`` file they always are.
     """
 
-    def __init__(self, kind: str, data: bytes):
-        self._words = None
+    def __init__(self, kind: str, data: bytes, special_as_text: bool = False):
+        self._words, self._adds_blank = None, False
         if kind == ".model":
             import sentencepiece
             model = sentencepiece.SentencePieceProcessor(model_proto=data)
             self._library = lambda text: model.encode(text, num_threads=1)
+            self._vocabulary, self._special, self._merge = [], [], None
+            pieces = map(model.id_to_piece, range(len(model)))
+            if (model.encode("a  b ", out_type=str) == ["▁a", "▁", "▁b", "▁"]
+                    and not any("▁" in piece.lstrip("▁") for piece in pieces)):
+                self._adds_blank = True
+                self._words = _WordTable(lambda word: array("I", self._library("a " + word)[1:]).tobytes())
             return
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_buffer(data)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = special_as_text
         self._library = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         rules = json.loads(data)
         if self._cuts_at_blanks(rules):
@@ -124,12 +135,12 @@ class Encoder:
             return b""
         if self._words is None:
             return array("I", self._library(text)).tobytes()
-        first, *rest = self._split(text)
+        first, *rest = self._split(" " + text if self._adds_blank else text)
         return array("I", self._encode_word(first)).tobytes() + b"".join(map(self._words.__getitem__, rest))
 
     def counter(self, frequent: dict[str, int]):
         """A function giving a text's number of tokens, with ``frequent`` words known from the start."""
-        if self._words is None:
+        if self._words is None or self._adds_blank:
             return lambda text: len(self._library(text)) if text else 0
         lengths = _WordTable(lambda word: len(self._encode_word(" " + word)), frequent)
 
@@ -146,7 +157,7 @@ class Encoder:
         A BPE vocabulary lists the most frequent words of its language, so this table is the
         natural first tier, and its size is bounded by the vocabulary.
         """
-        if self._words is None:
+        if self._words is None or self._adds_blank:
             return {}
         letters = _byte_of_letter()
         words = {}
@@ -162,6 +173,21 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(kind: str, data: bytes) -> Encoder:
+def encoder(kind: str, data: bytes, special_as_text: bool = False) -> Encoder:
     """One encoder, with its cache, per worker process."""
-    return Encoder(kind, data)
+    return Encoder(kind, data, special_as_text)
+
+
+def token_bytes(kind: str, data: bytes) -> list[bytes]:
+    """The text that each id of the vocabulary stands for, as bytes; blanks are blanks."""
+    if kind == ".model":
+        import sentencepiece
+        model = sentencepiece.SentencePieceProcessor(model_proto=data)
+        return [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+                for i, piece in enumerate(map(model.id_to_piece, range(len(model))))]
+    rules, letters = json.loads(data), _byte_of_letter()
+    special = {t["content"] for t in rules.get("added_tokens") or []}
+    texts = {i: token.encode() if token in special else bytes(letters[c] for c in token)
+             for token, i in rules["model"]["vocab"].items()}
+    texts |= {t["id"]: t["content"].encode() for t in rules.get("added_tokens") or []}
+    return [texts.get(i, b"") for i in range(max(texts) + 1)]
