@@ -15,7 +15,7 @@ from ledgerlens.llm.batches import in_parts
 
 UNKNOWN = "und"
 ADDED = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("accepted", BooleanType())
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGNS = re.compile(r"[^\W\d_]+")  # letters, and numerals such as ½ or ②
 # Letters and bytes of longer characters stay, everything else in ASCII separates words.
 _SEPARATE = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _BITS = 12
@@ -63,6 +63,11 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text holds a letter of any script."""
+    return any(any(map(str.isalpha, found.group())) for found in _WORD_SIGNS.finditer(text))
+
+
 def _size(counts: np.ndarray) -> int:
     """Which size of text these n-gram counts belong to; a word said many times is a short text."""
     return min(max(int(np.count_nonzero(counts[:1 << _BITS])), 1).bit_length(), _SIZES) - 1
@@ -77,7 +82,7 @@ def _least_cosines(vectors: np.ndarray, heads: list[str], weights: np.ndarray, c
     centroids, seen = _cluster(vectors[::2], clusters), [[] for _ in range(_SIZES)]
     for text in heads[1::2]:
         for part in {text[:1 << n] for n in range(2, _SIZES + 1)}:
-            if _LETTER.search(part):
+            if has_letter(part):
                 counts = ngram_counts(part)
                 seen[_size(counts)].append((_vectors(counts[None], weights) @ centroids.T).max())
     limits = np.array([np.quantile(c, 0.05) / 1.5 if c else np.nan for c in seen])
@@ -93,7 +98,9 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int
     """Learn centroids from rows with a ``text`` and a ``lang``; None if there are none.
 
     The fit uses a sample of about ``sample_per_language`` rows of each language, those of
-    smallest hash, so the driver holds a few thousand texts however large the table is.
+    smallest hash, so the driver holds a few thousand texts however large the table is.  The hash
+    covers id, language and text, so rows without an id or with a shared one are drawn like any
+    other; equal rows are drawn once.
     """
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
     counts = known.groupBy("lang").count().collect()
@@ -101,18 +108,18 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 250, clusters: int
         return None
     shares = docs.sparkSession.createDataFrame(
         [(r["lang"], min(1.0, sample_per_language / r["count"])) for r in counts], "lang string, share double")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id", "lang", "text", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
     def count(batches):
         for batch in in_parts(batches):
             rows = [(lang.as_py(), ngram_counts(text.as_py()).astype("<f4").tobytes(), text.as_py()[:1 << _SIZES])
-                    for lang, text in zip(batch.column("lang"), batch.column("text")) if _LETTER.search(text.as_py())]
+                    for lang, text in zip(batch.column("lang"), batch.column("text")) if has_letter(text.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.binary()),
                                               pa.array([r[2] for r in rows], pa.string())], names=["lang", "counts", "head"])
 
-    rows = (known.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select("lang", "text")
-            .mapInArrow(count, "lang string, counts binary, head string").collect())
+    rows = (known.join(F.broadcast(shares), "lang").filter(draw < F.col("share"))
+            .select("doc_id", "lang", "text").distinct().select("lang", "text").mapInArrow(count, "lang string, counts binary, head string").collect())
     if not rows:
         return None
     rows.sort()
@@ -150,7 +157,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             out = []
             for at in range(0, batch.num_rows, 256):
                 texts = [t.as_py() or "" for t in batch.column("text")[at:at + 256]]
-                rows = [i for i, t in enumerate(texts) if model and _LETTER.search(t)]
+                rows = [i for i, t in enumerate(texts) if model and has_letter(t)]
                 found = [(UNKNOWN, 0.0, False)] * len(texts)
                 if rows:
                     counts = np.stack([ngram_counts(texts[i]) for i in rows])
