@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import fit_languages, identify_languages
@@ -24,9 +24,9 @@ from ledgerlens.llm.repeated_spans import remove_repeats
 from ledgerlens.session import scratch_dir
 
 
-def _key(*columns: str) -> Column:
-    """The doc_id, or for rows without one a large number from a hash of the columns."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*columns).bitwiseAND(F.lit(2 ** 62 - 1)) + F.lit(2 ** 62))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(key, row) of every row; the key is a hash of its id, source and text, so only equal documents share one."""
+    return docs.select(F.xxhash64("doc_id", "source", "text").alias("key"), F.struct("*").alias("row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,12 +39,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group of near duplicates.
 
-    Rows without an id come after all others in their group.
+    Rows are judged by their own texts, also where they share an id or have none; those without one come
+    after all others in their group.
     """
-    rows = docs.select(_key("text").alias("key"), F.struct("*").alias("row"))
+    rows = _keyed(docs)
     groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words=3, max_bits=3)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    named = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = (rows.select("key", "row.doc_id").join(named, "key").groupBy("component_id").agg(F.min(place).alias("first"))
+             .select(F.col("first.key").alias("key")))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,16 +68,15 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources have their target shares, in the order of the mix.
 
-    A document comes once for each time that the mix reads at least half of it.  Rows that share
-    a doc_id are treated alike, and so are rows without one that are equal in text and source.
+    A document comes once for each time that the mix reads at least half of it.  Rows that are
+    equal in id, source and text are treated alike.
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
-    key = _key("text", "source")
-    mix = (mix_documents(docs.select(key.alias("doc_id"), "source", "text")).withColumn("copies", copies)
+    rows = _keyed(docs)
+    mix = (mix_documents(rows.select(F.col("key").alias("doc_id"), "row.source", "row.text")).withColumn("copies", copies)
            .filter("copies > 0").dropDuplicates(["doc_id"])
            .select(F.col("doc_id").alias("key"), "copies", "finish", (F.col("source_size") / F.col("target")).alias("round")))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(mix, "key")
-    return (rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return (rows.join(mix, "key").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
             .orderBy(F.col("finish") + F.col("copy") * F.col("round")).select("row.*"))
 
 
