@@ -76,17 +76,22 @@ def modifier_actions(attach: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFra
 
 
 def quadrant_actions(kill_list: DataFrame, rankings: DataFrame) -> DataFrame:
-    """The first kill-list items, then the top Puzzles to promote and the top Plow Horses to reprice."""
+    """The first kill-list items, then the top Puzzles to promote and the top Plow Horses to reprice.
+
+    ``category`` says what to do with the item.
+    """
+    def kind(name: str) -> Column:
+        return F.lit(name).alias("category")
     kills = kill_list.filter(F.col("rank") <= 10)
     puzzles = rankings.filter((F.col("bcg_class") == PUZZLE) & (F.col("rank") <= 10))
     plows = rankings.filter((F.col("bcg_class") == PLOW) & (F.col("rank") <= 5))
     return _emit(
         _rows(kills, "KILL", F.col("product"), None, HIGH, F.col("profit_margin"),
-              order=[F.col("rank")], part=0),
+              order=[F.col("rank")], part=0, extra=[kind("KILL")]),
         _rows(puzzles, "PROMOTE", F.col("product"), None, HIGH, F.col("profit_margin"),
-              order=[F.col("rank")], part=1),
+              order=[F.col("rank")], part=1, extra=[kind("PROMOTE")]),
         _rows(plows, "REPRICE", F.col("product"), None, MEDIUM, F.col("profit_margin"),
-              order=[F.col("rank")], part=2))
+              order=[F.col("rank")], part=2, extra=[kind("REPRICE")]))
 
 
 def bundle_actions(bundles: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import avg_tie_rank_pct, dbl, r1, rank_window_filter
 from ledgerlens.operators.sql_common import ITEMS_CTE, r1_sql
+from ledgerlens.session import checkpointed
 
 MENU_KEY = ["product", "category", "division"]
 STAR, PLOW, PUZZLE, DOG = "Star", "Plow Horse", "Puzzle", "Dog"
@@ -51,17 +52,18 @@ def classify(rows: DataFrame, exact: bool = True, accuracy: int = 10000) -> Data
     Exact medians interpolate linearly between the two middle values.  The approximate
     variant uses ``percentile_approx``, whose rank error is at most 1/accuracy of the rows.
     """
-    category = Window.partitionBy("category")
-
-    def middle(column: str) -> Column:
-        return (F.median(column) if exact else F.percentile_approx(column, 0.5, accuracy).cast("double")).over(category)
-
-    # Windows over the aggregated menu, so the detail rows are read once.
-    return (rows.filter(F.col("category").isNotNull())
-            .select("category", *(c for c in rows.columns if c != "category"),
-                    middle("qty").alias("qty_median"), middle("profit_margin").alias("margin_median"))
-            .withColumn("bcg_class", bcg_class(F.col("qty") >= F.col("qty_median"),
-                                               F.col("profit_margin") >= F.col("margin_median"))))
+    rows = rows.filter(F.col("category").isNotNull())
+    columns = [c for c in rows.columns if c != "category"]
+    if exact:  # windows over the aggregated menu, so the detail rows are read once
+        category = Window.partitionBy("category")
+        rows = rows.select("category", *columns, F.median("qty").over(category).alias("qty_median"),
+                           F.median("profit_margin").over(category).alias("margin_median"))
+    else:  # aggregated in parts, so no task holds a category
+        rows = checkpointed(rows)
+        medians = rows.groupBy("category").agg(*(F.percentile_approx(c, 0.5, accuracy).cast("double").alias(name) for c, name in (
+            ("qty", "qty_median"), ("profit_margin", "margin_median"))))
+        rows = rows.join(F.broadcast(medians), "category").select("category", *columns, "qty_median", "margin_median")
+    return rows.withColumn("bcg_class", bcg_class(F.col("qty") >= F.col("qty_median"), F.col("profit_margin") >= F.col("margin_median")))
 
 
 def menu_quadrants(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:

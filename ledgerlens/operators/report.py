@@ -65,16 +65,19 @@ def _sentences(df: DataFrame) -> DataFrame:
 def prioritize_actions(sources: dict[str, DataFrame]) -> DataFrame:
     """Union the rules' actions, fill defaults and rank HIGH, MEDIUM, LOW, then source, then seq.
 
+    An action keeps its rule's own ``category``; without one it gets the source.
+
     No de-duplication: two rules may recommend the same thing for one branch.
     """
-    parts = [df.withColumn("source", F.lit(name)) for name, df in sources.items() if df is not None]
+    parts = [df.select("*", F.lit(name).alias("source"), *([] if "category" in df.columns else [F.lit(None).cast("string").alias("category")]))
+             for name, df in sources.items() if df is not None]
     allp = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     allp = allp.select("source", "rule", "seq", "subject", "branch", "priority", "metric", "benchmark",
-                       "potential")
+                       "potential", "category")
     seasonal = F.col("source") == "Seasonal Strategy"
     filled = (allp.withColumn("branch", F.coalesce(F.col("branch"),
                                                    F.when(seasonal, F.col("subject")), F.lit("Chain-wide")))
-              .withColumn("category", F.col("source"))
+              .withColumn("category", F.coalesce("category", "source"))
               .withColumn("priority", F.coalesce(F.col("priority"), F.lit("MEDIUM"))))
     ranked = number_rows(_sentences(filled), [priority_rank(F.col("priority")), F.col("source"), F.col("seq")],
                          "rank")

@@ -8,6 +8,7 @@ to write, count or show the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.items import split_sizes as _split_sizes
@@ -30,10 +31,12 @@ from ledgerlens.operators import seasonal as S
 from ledgerlens.operators import sizes as SZ
 from ledgerlens.operators.branch_stats import branch_item_stats
 from ledgerlens.plans import pipeline as PL
+from ledgerlens.plans import publishing as PB
 from ledgerlens.session import checkpointed, scratch_dir
 from ledgerlens.sources import parsers as PR
 from ledgerlens.sources import report_lines as RL
 from ledgerlens.sources import sinks as SK
+from ledgerlens.sources import versions as VS
 from ledgerlens.sources.tables import Tables, load_tables, read_table
 from ledgerlens.streaming import live_revenue as LR
 
@@ -509,6 +512,13 @@ def load_product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.load_product_profitability(lines, _t(spark, data_dir).aliases, PR.known_divisions(lines))
 
 
+def find_menu_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu sections that the product profit exports print, and whether the stored tables know them."""
+    known = _t(spark, data_dir).products.select(F.col("division").alias("section")).distinct().withColumn("known", F.lit(True))
+    return (PR.menu_sections(_lines(spark, data_dir)).join(known, "section", "left")
+            .select("category", "section", "products", "qty", "profit", F.col("known").isNotNull().alias("is_known")))
+
+
 def load_sales_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales-by-group rows parsed from the raw exports."""
     return PR.load_sales_by_group(_lines(spark, data_dir), _t(spark, data_dir).aliases)
@@ -548,10 +558,16 @@ def recommend_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the batch of raw exports into a copy of the stored tables under the checkpoint root."""
-    t, lines = _t(spark, data_dir), _lines(spark, data_dir)
+    """Publish the stored tables in the scratch folder and merge the batch of raw exports into them."""
+    t, lines, store = _t(spark, data_dir), _lines(spark, data_dir), scratch_dir(spark, "merge")
     divisions = PR.known_divisions(lines).union(t.groups.select("division").filter("division IS NOT NULL")).distinct()
-    return SK.merge_new_exports(spark, lines, t, divisions, scratch_dir(spark, "merge"))
+    VS.publish_tables(spark, t.by_name(), store)
+    return VS.merge_exports(spark, lines, t.aliases, divisions, store)
+
+
+def publish_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the uploads of each day as the new current tables; incomplete days change nothing."""
+    return PB.publish_uploads(spark, _lines(spark, data_dir), _t(spark, data_dir).aliases, scratch_dir(spark, "published"))
 
 
 # Data quality

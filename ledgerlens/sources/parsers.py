@@ -99,10 +99,34 @@ def _branch_lookup(df: DataFrame, aliases: DataFrame, name: Column) -> DataFrame
     return df.withColumn("_raw", name).join(dim, on="_raw", how="left").drop("_raw")
 
 
+def menu_sections(lines: DataFrame, cfg: Config = DEFAULT_CONFIG, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """(category, section, products, qty, profit) of the menu sections that product profit exports print.
+
+    Sections are told by the layout alone: a heading is a line with text in its first cell only, and a
+    section is a heading with product lines right below it.  A category heading, the next heading or a subtotal
+    ends it.  So branches and service types, which only hold further headings, give no row.
+    """
+    df, f = _lines_of(lines, "product_profit"), F.col("first")
+    total = f.startswith("Total By ") | f.startswith("Total by ")
+    heading = ~total & (f != "") & F.forall(F.slice("cells", 2, F.greatest(F.col("n_cells") - 1, F.lit(0))), lambda c: c == "")
+    is_category = heading & f.isin(cfg.beverage_category, cfg.food_category)
+    df = df.withColumn("heading", heading | total)
+    ctx = carry(df, {"category": F.when(is_category, _set(f)).when(total & f.rlike("Category|Department|Branch"), _clear()),
+                     "section": F.when(is_category | total, _clear()).when(heading, _set(f))}, chunk_lines=chunk_lines)
+    sold = (F.col("n_cells") >= 7) & ((_num(1) != 0) | (_num(4) != 0) | (_num(6) != 0))
+    return (ctx.filter(~F.col("heading") & sold & F.col("section").isNotNull()).groupBy("category", "section")
+            .agg(F.count_distinct("first").alias("products"), F.sum(_num(1)).cast("decimal(30,4)").alias("qty"),
+                 F.sum(_num(6)).cast("decimal(30,4)").alias("profit")))
+
+
 def known_divisions(lines: DataFrame) -> DataFrame:
-    """Menu sections that the batch itself names: the ``Division:`` headings of its sales-by-group exports."""
-    return (_lines_of(lines, "sales_by_group").filter(F.col("first").startswith("Division: "))
-            .select(F.substr("first", F.lit(11)).alias("division")).distinct())
+    """Menu sections that the batch itself names: the ``Division:`` headings of its sales-by-group exports.
+
+    A batch without such headings is searched for the sections that its product profit exports print.
+    """
+    named = (_lines_of(lines, "sales_by_group").filter(F.col("first").startswith("Division: "))
+             .select(F.substr("first", F.lit(11)).alias("division")))
+    return menu_sections(lines).select(F.col("section").alias("division")).distinct() if named.isEmpty() else named.distinct()
 
 
 def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,

@@ -1,4 +1,4 @@
-"""Stored report tables: status, full refresh from raw exports, and per-branch merge."""
+"""Stored report tables: status, checks of uploads, and full refresh from raw exports."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from ledgerlens.config import DEFAULT_CONFIG, MONTH_NAMES, Config
 from ledgerlens.session import checkpointed
 from ledgerlens.sources import parsers as PR
 from ledgerlens.sources.report_lines import KINDS, content_lines, export_kind, export_manifest, read_report_lines
-from ledgerlens.sources.tables import READY_MARKER, SCHEMAS, TABLE_NAMES, Tables, table_path
+from ledgerlens.sources.tables import READY_MARKER, SCHEMAS, TABLE_NAMES, table_path
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,35 +138,3 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, di
     check_monthly(manifest, spark.read.schema(SCHEMAS["monthly_sales"])
                   .parquet(table_path(out_dir, "monthly_sales")))
     return mark_ready(spark, out_dir)
-
-
-def merge_new_exports(spark: SparkSession, lines: DataFrame, stored: Tables, divisions: DataFrame,
-                      out_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Upsert new exports: a branch's rows of a report kind are replaced by the new rows of
-    that kind, and every other stored row is kept.
-
-    The replaced branches are a distinct set per table; adaptive execution computes it
-    first and broadcasts it by its measured size, so the stored detail is never shuffled on
-    a hot branch and never collected.
-    """
-    new = parse_exports(unique_exports(lines, checkpointed(export_manifest(lines))), stored.aliases, divisions, cfg)
-    new_files = lines.select("file").distinct()
-    merged = {}
-    for name, old in stored.by_name().items():
-        fresh = new[name].select(*old.columns)
-        branches = fresh.select("branch").filter(F.col("branch").isNotNull()).distinct()
-        # Rows without a branch are replaced with their file, so merging a batch twice changes nothing.
-        kept = old.join(branches, on="branch", how="left_anti").join(new_files, on="file", how="left_anti")
-        merged[name] = kept.select(*old.columns).unionByName(fresh)
-    write_tables(merged, stored.aliases, out_dir)
-    mark_ready(spark, out_dir)
-    parts = []
-    for name in TABLE_NAMES:
-        df = spark.read.schema(SCHEMAS[name]).parquet(table_path(out_dir, name))
-        tagged = df.join(new_files.withColumn("_new", F.lit(True)), on="file", how="left")
-        parts.append(tagged.agg(F.count(F.lit(1)).alias("row_count"),
-                                F.count_if(F.col("_new").isNotNull()).alias("new_rows"),
-                                F.countDistinct(F.when(F.col("_new").isNotNull(), F.col("branch")))
-                                .alias("branches_replaced"))
-                     .select(F.lit(name).alias("table_name"), "row_count", "new_rows", "branches_replaced"))
-    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -1,4 +1,4 @@
-"""Refresh and merge of the stored tables from a batch of raw exports."""
+"""Refresh of the stored tables from a batch of raw exports."""
 
 import os
 import tempfile
@@ -12,41 +12,6 @@ from ledgerlens.sources import sinks as SK
 from ledgerlens.sources.tables import TABLE_NAMES, is_ready, load_tables, read_table
 
 
-def test_merge_replaces_only_the_new_branches(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    t = load_tables(spark, d)
-    lines = read_table(spark, d, "report_lines")
-    divisions = t.products.select("division").filter(F.col("division").isNotNull()).distinct()
-    out = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "tables")
-    SK.merge_new_exports(spark, lines, t, divisions, out).collect()
-    new_files = {r["file"] for r in lines.select("file").distinct().collect()}
-    for name in TABLE_NAMES:
-        merged = read_table(spark, out, name)
-        stored = t.by_name()[name]
-        new_branches = {r["branch"] for r in merged.filter(F.col("file").isin(*new_files))
-                        .select("branch").distinct().collect() if r["branch"] is not None}
-        # replaced branches keep only rows from the new exports
-        assert merged.filter(F.col("branch").isin(*new_branches) & ~F.col("file").isin(*new_files)).count() == 0
-        # every stored row of another branch is kept, repeated rows included
-        others = stored.filter((~F.col("branch").isin(*new_branches) | F.col("branch").isNull())
-                               & ~F.col("file").isin(*new_files))
-        kept = merged.filter(~F.col("file").isin(*new_files))
-        assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, others.collect()), key=str)
-
-
-def test_a_second_merge_changes_nothing(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    t, lines = load_tables(spark, d), read_table(spark, d, "report_lines")
-    divisions = t.products.select("division").filter(F.col("division").isNotNull()).distinct()
-    top = tempfile.mkdtemp(prefix="merge-test-")
-    SK.merge_new_exports(spark, lines, t, divisions, f"{top}/one")
-    once = load_tables(spark, f"{top}/one", require_ready=True)
-    SK.merge_new_exports(spark, lines, once, divisions, f"{top}/two")
-    for name in TABLE_NAMES:
-        a, b = read_table(spark, f"{top}/one", name), read_table(spark, f"{top}/two", name)
-        assert a.count() == b.count() and a.exceptAll(b).isEmpty()
-
-
 def test_refresh_writes_status_of_new_tables(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     t = load_tables(spark, d)
