@@ -14,6 +14,7 @@ all others at the rows they have.  One job publishes at a time.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,8 @@ def _parts(spark: SparkSession, store: str, name: str, version: str) -> DataFram
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> str:
     """Make four new tables the current ones; nothing of the former version stays in use.  Returns the version."""
     version = _next_version(spark, store)
-    for name in TABLE_NAMES:
-        _write_rows(tables[name], store, name, version)
+    with ThreadPoolExecutor(len(TABLE_NAMES)) as jobs:  # Spark runs the four jobs side by side
+        list(jobs.map(lambda name: _write_rows(tables[name], store, name, version), TABLE_NAMES))
     index = reduce(DataFrame.union, (_parts(spark, store, name, version) for name in TABLE_NAMES))
     return _switch(spark, index, store, version)
 
@@ -115,19 +116,24 @@ def merge_exports(spark: SparkSession, lines: DataFrame, aliases: DataFrame, div
     version, current = _next_version(spark, store), load_version(spark, store, aliases, before)
     batch = unique_exports(lines, checkpointed(export_manifest(lines)))
     index = spark.read.schema(_INDEX).parquet(f"{store}/index/{before}")
-    kept, status = [], []
-    for name, new in parse_exports(batch, aliases, divisions, cfg).items():
-        _write_rows(new, store, name, version)
+    parsed = parse_exports(batch, aliases, divisions, cfg)
+
+    def merge(name: str) -> tuple[tuple, DataFrame]:
+        _write_rows(parsed[name], store, name, version)
         fresh = _written(spark, store, name).filter(F.col("version") == version)
-        status.append((name, *fresh.agg(F.count("*"), F.count_distinct("branch")).first()))
-        nameless = fresh.filter("part IS NULL").select("file").distinct()
-        if not nameless.isEmpty():
+        counts = fresh.agg(F.count("*"), F.count_distinct("branch"), F.count_if(F.col("part").isNull())).first()
+        if counts[2]:
             old = current.by_name()[name].filter("coalesce(branch, '') = ''")
-            _write_rows(old.join(nameless, "file", "left_anti"), store, name, version)
+            again = fresh.filter("part IS NULL").select("file").distinct()
+            _write_rows(old.join(again, "file", "left_anti"), store, name, version)
         own = _parts(spark, store, name, version)
-        kept += [own, index.filter(F.col("table_name") == name).join(
-            own.select(F.col("part").alias("new")), F.col("part").eqNullSafe(F.col("new")), "left_anti")]
-    _switch(spark, reduce(DataFrame.union, kept), store, version)
+        others = index.filter(F.col("table_name") == name).join(
+            own.select(F.col("part").alias("new")), F.col("part").eqNullSafe(F.col("new")), "left_anti")
+        return (name, counts[0], counts[1]), own.union(others)
+
+    with ThreadPoolExecutor(len(TABLE_NAMES)) as jobs:
+        status, parts = zip(*jobs.map(merge, TABLE_NAMES))
+    _switch(spark, reduce(DataFrame.union, parts), store, version)
     merged = load_version(spark, store, aliases, version).by_name()
     counts = reduce(DataFrame.union, (df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, df in merged.items()))
     return (counts.join(spark.createDataFrame(status, "table_name string, new_rows long, branches_replaced long"), "table_name")
