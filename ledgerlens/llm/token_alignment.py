@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ from ledgerlens.session import checkpointed, scratch_dir
 
 # Bits for a token's end within its document; the document's number in the batch comes above them.
 _END_BITS = 36
+# Bytes of text whose tokens are joined at once; the join needs some hundred times as much memory.
+_PART = 1 << 20
+# Documents whose segments are unpacked at once.
+_ROWS = 200
 
 
 class _Vocabulary(NamedTuple):
@@ -78,11 +83,11 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(np.int64) >> 1 << 32) | (b >> 1)
 
 
-def _tally(found: pa.Table) -> list[dict]:
+def _tally(found: pa.Table) -> pa.StructArray:
     """In how many documents of the batch each pair is linked."""
     pairs = pa.table({"document": found["document"], "pair": _pairs(found["a"].to_numpy(), found["b"].to_numpy())})
     held = pairs.group_by(["document", "pair"], use_threads=False).aggregate([])
-    return held.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"]).to_pylist()
+    return held.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"]).to_struct_array().combine_chunks()
 
 
 class _Printer:
@@ -112,43 +117,59 @@ class _Printer:
         return [bytes(data[x:y - 1]).decode() if y > x else "" for x, y in zip(bounds[:-1], bounds[1:])]
 
 
+def _packed(a: np.ndarray, b: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Each document's segments, compressed: plain numbers would take several times the text's room."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return [pack(a[x:y].tobytes() + b[x:y].tobytes()) for x, y in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both sides of all segments, and the bounds of each document's."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    sides = [np.frombuffer(unpack(data.as_buffer()), np.int32).reshape(2, -1) for data in packed]
+    a, b = np.concatenate(sides, axis=1)
+    return a, b, np.cumsum([0, *(side.shape[1] for side in sides)])
+
+
 def _segment_table(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """(row, doc_id, a, b, tally) of every text, stored; ``tally`` is a batch's counts in its first row."""
+    """(row, doc_id, segments, tally) of every text, stored; ``tally`` is a batch's counts, all in its first row."""
     spark = docs.sparkSession
     a_file, b_file = ship_tokenizer(spark, a_path), ship_tokenizer(spark, b_path)
 
     def align(batches):
         a_ids, b_ids = encoder(*a_file.value, special_as_text=True).ids, encoder(*b_file.value).ids
         a_words, b_words = _vocabulary(*a_file.value), _vocabulary(*b_file.value)
-        for batch in in_parts_by_size(batches):
+        for batch in in_parts_by_size(batches, size=_PART):
             texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
             a, b = [a_ids(t) for t in texts], [b_ids(t[1:]) for t in texts]
             raw = [t.encode() for t in texts]
             whole = _spells(_lists(a), a_words, raw) & _spells(_lists(b), b_words, raw)
             a, b = ([ids if ok else b"" for ids, ok in zip(side, whole)] for side in (a, b))
             found = segments(_lists(a), _lists(b), a_words, b_words)
-            offsets = pa.array(np.searchsorted(found["document"].to_numpy(), np.arange(len(texts) + 1)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, found[side].combine_chunks()) for side in "ab"]
-            tally = pa.array([_tally(found)] + [None] * (len(texts) - 1), pa.list_(pa.struct({"pair": pa.int64(), "n": pa.int64()})))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists, tally], names=["doc_id", "a", "b", "tally"])
+            offsets = np.searchsorted(found["document"].to_numpy(), np.arange(len(texts) + 1))
+            packed = pa.array(_packed(found["a"].to_numpy(), found["b"].to_numpy(), offsets), pa.binary())
+            counted = _tally(found)
+            tally = pa.ListArray.from_arrays(pa.array([0] + [len(counted)] * len(texts), pa.int32()), counted)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, tally], names=["doc_id", "segments", "tally"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInArrow(
-        align, f"doc_id {kind}, a array<int>, b array<int>, tally array<struct<pair: long, n: long>>")
+        align, f"doc_id {kind}, segments binary, tally array<struct<pair: long, n: long>>")
     folder = scratch_dir(spark, "segments") + "/rows"
-    rows.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-_SUMS = "n_best long, count_sum long"
-
-
 def _sums_by_join(stored: DataFrame, counts: DataFrame) -> DataFrame:
     """(row, n_best, count_sum) where the counts are too many for each worker's memory."""
-    links = stored.select("row", F.explode(F.arrays_zip("a", "b")).alias("link")).select(
-        "row", F.shiftleft(F.shiftright("link.a", 1).cast("long"), 32).bitwiseOR(F.shiftright("link.b", 1).cast("long")).alias("pair"))
-    return (links.groupBy("row", "pair").agg(F.count("*").alias("links")).join(counts, "pair").groupBy("row")
-            .agg(F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
-                 F.sum(F.col("links") * F.col("n")).alias("count_sum")))
+    def pairs(batches):
+        for batch in in_parts(batches, _ROWS):
+            a, b, offsets = _unpacked(batch.column("segments"))
+            row = np.repeat(batch.column("row").to_numpy(), np.diff(offsets))
+            held = pa.table({"row": row, "pair": _pairs(a, b)}).group_by(["row", "pair"], use_threads=False)
+            yield from held.aggregate([([], "count_all")]).rename_columns(["row", "pair", "links"]).to_batches()
+    links = stored.select("row", "segments").mapInArrow(pairs, "row long, pair long, links long")
+    return links.join(counts, "pair").groupBy("row").agg(
+        F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("n")).alias("count_sum"))
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, memory_pairs: int = 4_000_000) -> DataFrame:
@@ -166,7 +187,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, memory_pairs: int =
     """
     spark = docs.sparkSession
     stored = _segment_table(docs, a_path, b_path)
-    counts = (stored.filter("tally IS NOT NULL").select(F.explode("tally").alias("t")).groupBy("t.pair")
+    counts = (stored.select(F.explode("tally").alias("t")).groupBy("t.pair")
               .agg(F.sum("t.n").alias("n")))
     counts = checkpointed(counts)
     a_id = F.shiftright("pair", 32)
@@ -180,10 +201,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, memory_pairs: int =
 
     def finish(batches):
         write = _Printer(*sizes)
-        for batch in in_parts(batches):
-            lists = [batch.column(side) for side in "ab"]
-            a, b = (side.flatten().to_numpy() for side in lists)
-            offsets = lists[0].offsets.to_numpy() - lists[0].offsets[0].as_py()
+        for batch in in_parts(batches, _ROWS):
+            a, b, offsets = _unpacked(batch.column("segments"))
 
             def total(values: np.ndarray) -> pa.Array:
                 return pa.array(np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[offsets]))
@@ -197,8 +216,9 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, memory_pairs: int =
                  pa.array(np.diff(offsets).astype(np.int64)), *sums, pa.array(write(a, b, offsets), pa.string())],
                 names=["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    out = stored.select("row", "doc_id", "a", "b").mapInArrow(
-        finish, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, {_SUMS}, groups string")
+    out = stored.select("row", "doc_id", "segments").mapInArrow(
+        finish, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, "
+                f"n_best long, count_sum long, groups string")
     if not small:
         out = out.drop("n_best", "count_sum").join(_sums_by_join(stored, counts), "row", "left").fillna(0, ["n_best", "count_sum"])
     return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
