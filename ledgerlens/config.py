@@ -87,6 +87,8 @@ class Config:
     # Menu scores: weights of the volume, margin, profit and breadth scores.
     power_weights: tuple[float, float, float, float] = (0.25, 0.25, 0.30, 0.20)
     menu_histogram_bins: int = 30
+    # Menus whose categories hold more rows than one task can sort: medians and ranks are then found over all tasks.
+    large_menu: bool = False
 
     # Closed branches left out of the scorecard.
     exclude_branches: tuple[str, ...] = field(default_factory=tuple)

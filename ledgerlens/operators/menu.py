@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.functions.exprs import avg_tie_rank_pct, dbl, r1, rank_window_filter
+from ledgerlens.functions.positions import group_medians, with_rank_pct
 from ledgerlens.operators.sql_common import ITEMS_CTE, r1_sql
 from ledgerlens.session import checkpointed
 
@@ -46,29 +47,31 @@ def bcg_class(qty_high: Column, margin_high: Column) -> Column:
             .when(margin_high, PUZZLE).otherwise(DOG))
 
 
-def classify(rows: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def classify(rows: DataFrame, exact: bool = True, accuracy: int = 10000, large: bool = False) -> DataFrame:
     """Add the category medians of qty and margin and the quadrant class.
 
-    Exact medians interpolate linearly between the two middle values.  The approximate
-    variant uses ``percentile_approx``, whose rank error is at most 1/accuracy of the rows.
+    Exact medians interpolate linearly between the two middle values; with ``large`` they are found
+    without sorting a category in one task.  The approximate variant uses ``percentile_approx``, whose
+    rank error is at most 1/accuracy of the rows.
     """
     rows = rows.filter(F.col("category").isNotNull())
     columns = [c for c in rows.columns if c != "category"]
-    if exact:  # windows over the aggregated menu, so the detail rows are read once
+    names = {"qty": "qty_median", "profit_margin": "margin_median"}
+    if exact and not large:  # windows over the aggregated menu, so the detail rows are read once
         category = Window.partitionBy("category")
         rows = rows.select("category", *columns, F.median("qty").over(category).alias("qty_median"),
                            F.median("profit_margin").over(category).alias("margin_median"))
     else:  # aggregated in parts, so no task holds a category
         rows = checkpointed(rows)
-        medians = rows.groupBy("category").agg(*(F.percentile_approx(c, 0.5, accuracy).cast("double").alias(name) for c, name in (
-            ("qty", "qty_median"), ("profit_margin", "margin_median"))))
+        medians = group_medians(rows, "category", names) if exact else rows.groupBy("category").agg(
+            *(F.percentile_approx(c, 0.5, accuracy).cast("double").alias(name) for c, name in names.items()))
         rows = rows.join(F.broadcast(medians), "category").select("category", *columns, "qty_median", "margin_median")
     return rows.withColumn("bcg_class", bcg_class(F.col("qty") >= F.col("qty_median"), F.col("profit_margin") >= F.col("margin_median")))
 
 
 def menu_quadrants(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Star, Plow Horse, Puzzle or Dog for every menu row, toppings included."""
-    return classify(menu_rows(items, cfg)).select(
+    return classify(menu_rows(items, cfg), large=cfg.large_menu).select(
         *MENU_KEY, "qty", "revenue", "cost", "profit", "profit_margin", "qty_median",
         "margin_median", "bcg_class")
 
@@ -107,14 +110,17 @@ def menu_scores(items: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Percentile-rank scores within category and the weighted menu power, toppings excluded."""
     rows = menu_rows(items, cfg, with_toppings=False, with_breadth=True).withColumn(
         "avg_price", F.when(F.col("qty") > 0, F.col("revenue") / F.col("qty")).otherwise(F.lit(0.0)))
+    if cfg.large_menu:
+        rows = checkpointed(rows)
     for src, name in [("qty", "volume_score"), ("profit_margin", "margin_score"),
                       ("revenue", "revenue_score"), ("profit", "profit_score"),
                       ("n_branches", "breadth_score")]:
-        rows = rows.withColumn(name, avg_tie_rank_pct(src, ["category"]) * 100)
+        rows = with_rank_pct(rows, "category", src, name) if cfg.large_menu else rows.withColumn(name, avg_tie_rank_pct(src, ["category"]))
+        rows = rows.withColumn(name, F.col(name) * 100)
     wv, wm, wp, wb = cfg.power_weights
     power = (F.lit(wv) * F.col("volume_score") + F.lit(wm) * F.col("margin_score")
              + F.lit(wp) * F.col("profit_score") + F.lit(wb) * F.col("breadth_score"))
-    scored = classify(rows.withColumn("menu_power", r1(power)))
+    scored = classify(rows.withColumn("menu_power", r1(power)), large=cfg.large_menu)
     return scored.select(*MENU_KEY, "qty", "revenue", "profit", "profit_margin", "n_branches",
                          "avg_price", "volume_score", "margin_score", "revenue_score",
                          "profit_score", "breadth_score", "menu_power", "bcg_class")
