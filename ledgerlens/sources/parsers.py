@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.config import DEFAULT_CONFIG, MONTH_NAMES, Config
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.report_lines import content_lines, drop_noise
 
 MONEY = "decimal(20,4)"
@@ -60,14 +62,42 @@ def _clear() -> Column:
 CHUNK_LINES = 1 << 16
 
 
+class OpenHeadings:
+    """Headings that carry over from one part of a file to the next, when a file is parsed in parts.
+
+    ``before`` has one row per file and level (KEY) with the latest heading in earlier parts; a closed level has a
+    NULL value.  Parsing adds those that change in the part at hand to ``after``.
+    """
+
+    KEY = ("file", "level")
+    SCHEMA = StructType().add("file", "string").add("level", "string").add("value", "string")
+
+    def __init__(self, before: DataFrame):
+        self.before = before
+        self.after: list[DataFrame] = []
+
+    def chunk_before(self, levels: dict[str, Column]) -> DataFrame:
+        """One row per file, as if another chunk of lines came before its first."""
+        event = F.struct(F.col("value").alias("v"))
+        return (self.before.groupBy("file").agg(*[F.max(F.when(F.col("level") == n, event)).alias(f"_f_{n}") for n in levels])
+                .withColumn("_chunk", F.lit(-1).cast("long")))
+
+    def keep(self, finals: DataFrame, levels: dict[str, Column]) -> None:
+        """Note the last event of every file and level, given those of its chunks."""
+        events = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), F.col(f"_f_{n}").alias("e")) for n in levels]))
+        self.after.append(finals.select("file", "_chunk", events.alias("x")).filter("x.e IS NOT NULL")
+                          .groupBy("file", F.col("x.level").alias("level")).agg(F.max_by("x.e", "_chunk").alias("e"))
+                          .select("file", "level", F.col("e.v").alias("value")))
+
+
 def carry(df: DataFrame, levels: dict[str, Column], include_current: bool = False,
-          chunk_lines: int = CHUNK_LINES) -> DataFrame:
+          chunk_lines: int = CHUNK_LINES, headings: OpenHeadings | None = None) -> DataFrame:
     """Replace each event column with the value carried down from earlier lines of its file.
 
     A segmented scan, so no file has to fit one task: lines are cut into chunks of
     ``chunk_lines``; each chunk carries its own events with a window, and the state a chunk
     starts from is the last event of the chunks before it, read from a table with one row
-    per chunk.
+    per chunk.  With ``headings`` a file's first chunk starts from what its earlier parts left open.
     """
     end = Window.currentRow if include_current else -1
     ev = df.withColumn("_chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)))
@@ -78,6 +108,10 @@ def carry(df: DataFrame, levels: dict[str, Column], include_current: bool = Fals
         F.max(F.when(F.col(f"_e_{n}").isNotNull(),
                      F.struct(F.col("line_no").alias("n"), F.col(f"_e_{n}").alias("e")))).getField("e")
         .alias(f"_f_{n}") for n in levels])
+    if headings:
+        finals = checkpointed(finals)
+        headings.keep(finals, levels)
+        finals = finals.unionByName(headings.chunk_before(levels))
     before = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     incoming = finals.select("file", "_chunk", *[F.last(f"_f_{n}", ignorenulls=True).over(before)
                                                  .alias(f"_i_{n}") for n in levels])
@@ -130,7 +164,8 @@ def known_divisions(lines: DataFrame) -> DataFrame:
 
 
 def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
-                               cfg: Config = DEFAULT_CONFIG, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+                               cfg: Config = DEFAULT_CONFIG, chunk_lines: int = CHUNK_LINES,
+                               headings: OpenHeadings | None = None) -> DataFrame:
     """Product and subtotal rows of product profit exports.
 
     Headings are, in this order: a known branch alias, a service type, a category, a known
@@ -164,7 +199,7 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
                 .when((k == "t") & (c <= level), _clear()))
 
     ctx = carry(df, {"branch": ev(1, "b", F.col("_known_branch")), "service_type": ev(2, "s", f),
-                     "category": ev(3, "c", f), "division": ev(4, "d", f)}, chunk_lines=chunk_lines)
+                     "category": ev(3, "c", f), "division": ev(4, "d", f)}, chunk_lines=chunk_lines, headings=headings)
     qty, price, cost, profit = _num(1), _num(2), _num(4), _num(6)
     rows = ctx.filter(F.col("branch").isNotNull()
                       & ((k == "t") | ((k == "p") & (F.col("n_cells") >= 7) & ((qty != 0) | (cost != 0) | (profit != 0)))))
@@ -177,7 +212,8 @@ def load_product_profitability(lines: DataFrame, aliases: DataFrame, divisions:
         F.when(k == "t", "subtotal").otherwise("product").alias("row_type"), "file")
 
 
-def load_sales_by_group(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def load_sales_by_group(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES,
+                        headings: OpenHeadings | None = None) -> DataFrame:
     """Product, group, division and branch total rows of sales-by-group exports.
 
     Branches are looked up by alias and unknown names pass through.  A group total falls
@@ -199,7 +235,7 @@ def load_sales_by_group(lines: DataFrame, aliases: DataFrame, chunk_lines: int =
         "branch": F.when(k == "b", _set(branch_name)).when(k == "tb", _clear()),
         "division": F.when(k == "d", _set(F.substr(f, F.lit(11)))).when(k.isin("b", "td", "tb"), _clear()),
         "product_group": F.when(k == "g", _set(F.substr(f, F.lit(8)))).when(k.isin("b", "d", "td", "tb"), _clear()),
-    }, chunk_lines=chunk_lines)
+    }, chunk_lines=chunk_lines, headings=headings)
     qty, revenue = _num(2), _num(3)
     group_label = F.regexp_replace(F.split_part(f, F.lit(":"), F.lit(2)), r"^\s+|\s+$", "")
     grp = F.coalesce(F.col("product_group"), group_label)
@@ -218,7 +254,8 @@ def load_sales_by_group(lines: DataFrame, aliases: DataFrame, chunk_lines: int =
         .otherwise("product").alias("row_type"), "file")
 
 
-def load_category_summary(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def load_category_summary(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES,
+                          headings: OpenHeadings | None = None) -> DataFrame:
     """Category and branch total rows of category summary exports.
 
     A known branch alias opens a block that stays open across page breaks until
@@ -230,7 +267,7 @@ def load_category_summary(lines: DataFrame, aliases: DataFrame, chunk_lines: int
     is_branch = F.col("_known_branch").isNotNull()
     is_total = ~is_branch & f.startswith("Total By Branch:")
     ctx = carry(df, {"branch": F.when(is_branch, _set(F.col("_known_branch"))).when(is_total, _clear())},
-                chunk_lines=chunk_lines)
+                chunk_lines=chunk_lines, headings=headings)
     rows = ctx.filter(is_total | (~is_branch & F.col("branch").isNotNull()))
     cost, profit = _num(4), _num(6)
     return rows.select(
@@ -241,14 +278,15 @@ def load_category_summary(lines: DataFrame, aliases: DataFrame, chunk_lines: int
         F.when(is_total, "branch_total").otherwise("category").alias("row_type"), "file")
 
 
-def load_monthly_sales(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Twelve zero-filled month rows per branch, year and file of monthly sales exports.
+def month_blocks(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES,
+                 headings: OpenHeadings | None = None) -> DataFrame:
+    """Rows of monthly sales exports as printed: (branch, year, file, block, values).
 
     Header lines switch between the January–September block and the October–December
     block; the year printed in the first cell carries down to the rows below it.  The
     branch is the second cell, else the first.  Values are the non-empty cells from the
-    third on: at least nine in the first block, at least three in the second, where a
-    fourth is the year total.  Both blocks are joined on branch, year and file.
+    third on: at least nine in the first block, A, and at least three in the second, B, where a
+    fourth is the year total.
     """
     df = _lines_of(lines, "monthly_sales")
     c0, c1 = F.coalesce(_cell(0), F.lit("")), F.coalesce(_cell(1), F.lit(""))
@@ -256,19 +294,24 @@ def load_monthly_sales(lines: DataFrame, aliases: DataFrame, chunk_lines: int =
     header_a = F.array_contains(F.col("cells"), MONTH_NAMES[0])
     header_b = F.array_contains(F.col("cells"), MONTH_NAMES[9])
     ctx = carry(df, {"_block": F.when(header_a, _set(F.lit("A"))).when(header_b, _set(F.lit("B"))),
-                     "_year": F.when(is_year, _set(c0))}, include_current=True, chunk_lines=chunk_lines)
+                     "_year": F.when(is_year, _set(c0))}, include_current=True, chunk_lines=chunk_lines, headings=headings)
     name = F.when(c1 != "", c1).when(~is_year & (c0 != "") & (c0 != "Total"), c0)
     vals = F.filter(F.slice(F.col("cells"), F.lit(3), F.size("cells")), lambda x: x != "")
     rows = (ctx.filter(~header_a & ~header_b & name.isNotNull() & (name != "Total") & F.col("_year").isNotNull())
             .withColumn("vals", F.transform(vals, lambda x: parse_number(x))))
     rows = _branch_lookup(rows, aliases, name).withColumn("branch", F.coalesce(F.col("_known_branch"), name)) \
         .withColumn("year", F.col("_year").cast("int"))
-    n = F.size("vals")
-    a = rows.filter((F.col("_block") == "A") & (n >= 9)).select(
-        "branch", "year", "file", F.slice("vals", 1, 9).alias("a"))
-    b = rows.filter((F.col("_block") == "B") & (n >= 3)).select(
-        "branch", "year", "file", F.slice("vals", 1, 3).alias("b"),
-        F.when(n >= 4, F.col("vals")[3]).otherwise(F.lit(0).cast(MONEY)).alias("total_by_year"))
+    least = F.when(F.col("_block") == "A", 9).when(F.col("_block") == "B", 3)
+    return rows.filter(F.size("vals") >= least).select("branch", "year", "file", F.col("_block").alias("block"),
+                                                       F.col("vals").alias("values"))
+
+
+def join_month_blocks(blocks: DataFrame) -> DataFrame:
+    """Twelve zero-filled month rows per branch, year and file: both blocks side by side."""
+    values = F.col("values")
+    a = blocks.filter("block = 'A'").select("branch", "year", "file", F.slice(values, 1, 9).alias("a"))
+    b = blocks.filter("block = 'B'").select("branch", "year", "file", F.slice(values, 1, 3).alias("b"),
+                                            F.get(values, F.lit(3)).alias("total_by_year"))
     zero = F.lit(0).cast(MONEY)
     j = a.join(b, on=["branch", "year", "file"], how="full")
     months = F.concat(F.coalesce(F.col("a"), F.array_repeat(zero, 9)),
@@ -279,3 +322,8 @@ def load_monthly_sales(lines: DataFrame, aliases: DataFrame, chunk_lines: int =
             .select("branch", "year", "total_by_year", F.col("m.month").alias("month"),
                     F.col("m.sales").cast(MONEY).alias("sales"), (F.col("pos") + 1).cast("int").alias("month_num"),
                     "file"))
+
+
+def load_monthly_sales(lines: DataFrame, aliases: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Twelve zero-filled month rows per branch, year and file of monthly sales exports."""
+    return join_month_blocks(month_blocks(lines, aliases, chunk_lines))

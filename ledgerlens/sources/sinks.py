@@ -35,10 +35,17 @@ def unique_exports(lines: DataFrame, manifest: DataFrame | None = None) -> DataF
 def parse_exports(lines: DataFrame, aliases: DataFrame, divisions: DataFrame,
                   cfg: Config = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The four report tables parsed from one batch of raw exports."""
-    return {"monthly_sales": PR.load_monthly_sales(lines, aliases),
-            "product_profitability": PR.load_product_profitability(lines, aliases, divisions, cfg),
-            "sales_by_group": PR.load_sales_by_group(lines, aliases),
-            "category_summary": PR.load_category_summary(lines, aliases)}
+    parts = parse_parts(lines, aliases, divisions, cfg)
+    return parts | {"monthly_sales": PR.join_month_blocks(parts["monthly_sales"])}
+
+
+def parse_parts(lines: DataFrame, aliases: DataFrame, divisions: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                headings: PR.OpenHeadings | None = None) -> dict[str, DataFrame]:
+    """Rows of files that may be incomplete, by table; months stay in their printed blocks until all parts are read."""
+    return {"monthly_sales": PR.month_blocks(lines, aliases, headings=headings),
+            "product_profitability": PR.load_product_profitability(lines, aliases, divisions, cfg, headings=headings),
+            "sales_by_group": PR.load_sales_by_group(lines, aliases, headings=headings),
+            "category_summary": PR.load_category_summary(lines, aliases, headings=headings)}
 
 
 def check_kinds(manifest: DataFrame) -> None:
