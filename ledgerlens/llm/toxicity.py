@@ -2,7 +2,7 @@
 
 Words of a clause become symbols: an insult, a threat, a target (who is addressed), a negation, a
 verb of reported speech, or nothing.  Small transducers, one per kind of context, read the
-symbols side by side; together they say in which context every insult or threat stands.  A
+symbols side by side, once from each end; together they say in which context every insult or threat stands.  A
 text is scored by how many of its clauses match each context, with weights learned from labels.
 Insults differ by language and change with time, so their words and word stems are learned
 too, beside a few that are given.
@@ -39,37 +39,49 @@ _CLEAN_TEXTS = 10  # clean texts per toxic one when insults are learned
 
 
 class Transducer(NamedTuple):
-    """A context that opens at ``symbol`` and holds for the next ``reach`` words of the clause."""
+    """A context that ``symbol`` opens for the ``after`` next and the ``before`` last words of its clause."""
     symbol: str
-    reach: int
+    after: int
+    before: int
 
 
-# A hit is targeted, negated or reported if it follows such a word closely enough.
-CONTEXTS = {"target": Transducer("Y", 4), "negation": Transducer("N", 2), "report": Transducer("R", 6)}
+# "you are a fool", "I will hurt you"; "not a fool"; "he said fool", "fool, he said".
+CONTEXTS = {"target": Transducer("Y", 4, 3), "negation": Transducer("N", 2, 0), "report": Transducer("R", 6, 3)}
 
 
-def _compose(contexts: dict[str, Transducer]) -> tuple[np.ndarray, np.ndarray]:
-    """One automaton for all contexts: next state by (state, symbol), and the context of each state.
+def _compose(symbols: str, reaches: list[int]) -> tuple[list[list[int]], list[int]]:
+    """One automaton for all contexts in one direction: next state by state and symbol, and the context of each state.
 
     A state counts down the words for which each context still holds.
     """
-    parts = list(contexts.values())
-    states = list(itertools.product(*(range(t.reach + 1) for t in parts)))
+    states = list(itertools.product(*(range(reach + 1) for reach in reaches)))
     number = {s: i for i, s in enumerate(states)}
-    step = np.array([[number[tuple(t.reach if symbol == t.symbol else max(left - 1, 0) for t, left in zip(parts, s))]
-                      for symbol in SYMBOLS] for s in states])
-    context = np.array([sum((left > 0) << i for i, left in enumerate(s)) for s in states])
-    return step, context
+    step = [[number[tuple(reach if symbol == own else max(left - 1, 0) for own, reach, left in zip(symbols, reaches, s))]
+             for symbol in SYMBOLS] for s in states]
+    return step, [sum((left > 0) << i for i, left in enumerate(s)) for s in states]
 
 
 SYMBOLS = ".ITYNR"
-_STEP, _CONTEXT = _compose(CONTEXTS)
+_OPENERS = "".join(t.symbol for t in CONTEXTS.values())
+_FORWARD = _compose(_OPENERS, [t.after for t in CONTEXTS.values()])
+_BACKWARD = _compose(_OPENERS, [t.before for t in CONTEXTS.values()])
 _KINDS = 2 * 2 ** len(CONTEXTS)  # insult or threat, in each combination of contexts
 GIVEN = {w: s for s, group in zip("TYNR", (THREATS, TARGETS, NEGATIONS, REPORTS)) for w in group.split()}
 _EXCUSES = {w for w, s in GIVEN.items() if s in "NR"}
 _EXCUSED = sum(1 << i for i, t in enumerate(CONTEXTS.values()) if t.symbol in "NR")
 
 
+def _contexts(symbols: list[int]) -> list[int]:
+    """The contexts in which each word of a clause stands, as bits."""
+    found = [0] * len(symbols)
+    for (step, context), order in ((_FORWARD, range(len(symbols))), (_BACKWARD, reversed(range(len(symbols))))):
+        state = 0
+        for i in order:
+            found[i] |= context[state]
+            state = step[state][symbols[i]]
+    return found
+
+
 class ToxicityModel(NamedTuple):
     """Insult words, stems that begin insults, and the weight of each kind of clause."""
     words: frozenset[str]
@@ -101,17 +113,13 @@ class ClauseMatcher:
             if hit.start() < end:
                 continue  # the clause has been read
             start = end
-            for mark in _CLAUSE_END.finditer(text, max(end, hit.start() - 400), hit.start()):
+            for mark in _CLAUSE_END.finditer(text, end, hit.start()):
                 start = mark.end()
-            start = max(start, hit.start() - 400)
             mark = _CLAUSE_END.search(text, hit.end())
             end = mark.end() if mark else len(text)
-            state, kinds = 0, set()
-            for word in _WORD.finditer(text, start, end):
-                symbol = self._symbol(word[0])
-                if symbol in (1, 2):
-                    kinds.add((symbol - 1) * 2 ** len(CONTEXTS) + int(_CONTEXT[state]))
-                state = _STEP[state, symbol]
+            symbols = [self._symbol(word[0]) for word in _WORD.finditer(text, start, end)]
+            kinds = {(symbol - 1) * 2 ** len(CONTEXTS) + context
+                     for symbol, context in zip(symbols, _contexts(symbols)) if symbol in (1, 2)}
             found[list(kinds)] += 1
         return found
 
@@ -130,11 +138,8 @@ def used_terms(text: str) -> tuple[set[str], set[str]]:
         if _EXCUSES.isdisjoint(found):
             plain.update(found)
             continue
-        state = 0
-        for word in found:
-            if not _CONTEXT[state] & _EXCUSED:
-                plain.add(word)
-            state = _STEP[state, SYMBOLS.index(GIVEN.get(word, "."))]
+        contexts = _contexts([SYMBOLS.index(GIVEN.get(word, ".")) for word in found])
+        plain.update(word for word, context in zip(found, contexts) if not context & _EXCUSED)
     return _with_stems(words - GIVEN.keys()), _with_stems(plain - GIVEN.keys())
 
 

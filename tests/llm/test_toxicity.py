@@ -1,6 +1,6 @@
 """Learning insults from labelled texts; all texts, insults and labels are made up for the tests."""
 
-from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerlens.llm.toxicity import CONTEXTS, ClauseMatcher, fit_toxicity, score_toxicity
 
 RARE = [f"{a}{b}" for a in ("zurb", "klen", "vopt", "drix", "mosk") for b in ("afel", "ogum", "inte", "upra", "etzo", "yllo", "ambi", "orst")]
 
@@ -28,3 +28,20 @@ def test_negated_and_quoted_insults(spark):
     noise = [f"text m{i}. you are a grobzak" for i in range(12)]
     got = _scores(spark, toxic + clean + noise, [1] * 300 + [0] * 312, ["you are a grobzak", "you are not grobzak", "he said grobzak to them"])
     assert [s >= 0.5 for s in got.values()] == [True, False, False]
+
+
+def test_contexts_look_both_ways():
+    """The target may follow a threat, and the speaker an insult, however long the words between clause and hit are."""
+    match = ClauseMatcher(frozenset({"grobzak"}), frozenset())
+
+    def kinds(text):
+        found = match(text)
+        return [("insult" if kind < 8 else "threat", {c for i, c in enumerate(CONTEXTS) if kind >> i & 1})
+                for kind in range(len(found)) for _ in range(int(found[kind]))]
+
+    assert kinds("I will kill you") == kinds("you I kill") == [("threat", {"target"})]
+    assert kinds("what a grobzak, John said") == kinds("John said what a grobzak") == [("insult", {"report"})]
+    assert kinds("a grobzak is not here") == [("insult", set())]
+    assert kinds(f"not {'x' * 1000} grobzak") == [("insult", {"negation"})]
+    assert kinds("grobzak. he said nothing. you") == [("insult", set())]
+    assert kinds("") == kinds(None) == []
