@@ -12,6 +12,7 @@ table is read, since they can lie in different drops.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,10 @@ def start_report_ingest(spark: SparkSession, source_path: str, aliases: DataFram
     def ingest(batch: DataFrame, batch_id: int) -> None:
         before = latest_rows(batch.sparkSession, folder, OpenHeadings.KEY, OpenHeadings.SCHEMA, through=batch_id - 1)
         headings = OpenHeadings(before.join(batch.select("file").distinct(), "file", "left_semi"))
-        for name, df in parse_parts(batch, aliases, divisions, cfg, headings).items():
-            df.write.mode("overwrite").parquet(f"{table_path(out_dir, name)}/batch={batch_id}")
+        tables = parse_parts(batch, aliases, divisions, cfg, headings)
+        with ThreadPoolExecutor(len(tables)) as jobs:  # Spark runs the four jobs side by side
+            list(jobs.map(lambda name: tables[name].write.mode("overwrite")
+                          .parquet(f"{table_path(out_dir, name)}/batch={batch_id}"), tables))
         store.write(reduce(DataFrame.union, headings.after), batch_id)
 
     return (lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
