@@ -5,6 +5,9 @@ arrival order.  Every micro-batch is parsed by the same jobs as a batch refresh
 under its own batch id; a replayed batch overwrites its own folder, so the stored result after a
 restart equals a batch parse of all files.
 
+A micro-batch takes all files that wait, oldest first, up to a number of bytes.  Most of its time is the
+same for one small file as for a thousand, so the time to catch up follows the bytes and not the files.
+
 A file may arrive in several drops, in the order of its lines.  The headings that a drop leaves open
 are stored by file, and the next drop's rows start from them.  Blocks of months are joined when the
 table is read, since they can lie in different drops.
@@ -27,11 +30,11 @@ from ledgerlens.streaming.latest_rows import LatestRowsWriter, latest_rows
 
 
 def start_report_ingest(spark: SparkSession, source_path: str, aliases: DataFrame, divisions: DataFrame,
-                        out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+                        out_dir: str, checkpoint_dir: str, max_bytes_per_trigger: int = 32 << 20,
                         cfg: Config = DEFAULT_CONFIG) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` processing drains what has landed and stops."""
     lines = (spark.readStream.schema(SCHEMAS["report_lines"])
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path))
+             .option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_path))
 
     folder = f"{out_dir.rstrip('/')}/open_headings"
     store = LatestRowsWriter(folder, OpenHeadings.KEY, OpenHeadings.SCHEMA)

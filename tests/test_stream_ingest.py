@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.sinks import parse_exports
-from ledgerlens.streaming.report_ingest import read_ingested, start_report_ingest
+from ledgerlens.streaming.report_ingest import ingest_status, read_ingested, start_report_ingest
 from tests.test_ingest import PRODUCT_EXPORT, _aliases, _lines
 
 CATEGORY_EXPORT = [
@@ -43,6 +43,22 @@ def test_stream_ingest_equals_batch_parse_across_restarts(spark):
         assert got == want and len(got) > 0
 
 
+def test_waiting_files_are_taken_together(spark):
+    """Five files that wait make one micro-batch; a limit of one byte takes them one by one, with the same rows."""
+    work = tempfile.mkdtemp(prefix="backlog-test-")
+    aliases, divisions = _aliases(spark), spark.createDataFrame([("HOT BAR",), ("BAKERY",)], "division string")
+    uploads = {f"up/category_summary_{i}.csv": CATEGORY_EXPORT[:8 - i % 2] for i in range(5)}
+    for i, (name, text) in enumerate(uploads.items()):
+        _lines(spark, {name: text}).coalesce(1).write.parquet(f"{work}/landing/drop-{i}")
+    want = sorted(map(tuple, parse_exports(_lines(spark, uploads), aliases, divisions)["category_summary"].collect()), key=str)
+    for out, limit, batches in (("together", {}, 1), ("single", {"max_bytes_per_trigger": 1}, 5)):
+        start_report_ingest(spark, f"{work}/landing/drop-*", aliases, divisions, f"{work}/{out}", f"{work}/{out}-checkpoint",
+                            **limit).awaitTermination()
+        assert sorted(map(tuple, read_ingested(spark, f"{work}/{out}", "category_summary").collect()), key=str) == want
+        status = {r["table_name"]: r for r in ingest_status(spark, f"{work}/{out}").collect()}["category_summary"]
+        assert (status["batches"], status["files"]) == (batches, 5)
+
+
 GROUP_EXPORT = [
     "Chain,,,,", "Sales by Items By Group,,,,", "01-Feb-31,,,Page 1 of,1", "Description,Barcode,Qty,Total Amount,",
     "Branch: Chain - North Yard,,,,", "Division: HOT BAR,,,,", "Group: COFFEE,,,,", "LATTE,,3,30.00,", "MOCHA,,2,22.00,",
