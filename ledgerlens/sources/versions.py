@@ -2,13 +2,16 @@
 
 A store is one folder:
 
-* ``rows/<table>/version=.../part=...`` holds the rows that a version wrote, one part per branch;
+* ``rows/<table>/version=...`` holds the rows that a version wrote;
 * ``index/<version>`` tells for every table and branch which version wrote the rows in use;
 * ``current/<version>`` is an empty file, created last.  The newest one names the current version.
 
 So readers see all of a version or nothing of it, and a version that fails before its last step changes
 nothing.  Files in use are never rewritten: a merge writes the branches that it touches and points
 all others at the rows they have.  One job publishes at a time.
+
+A whole table is written as it comes, without a folder per branch: Spark lists all folders before it reads, and
+what that sends to the driver grows with their number.  Only a merge keeps its branches apart, in ``part=...``.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.session import checkpointed
@@ -47,16 +49,26 @@ def _next_version(spark: SparkSession, store: str) -> str:
     return f"{number:010d}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_rows(table: DataFrame, store: str, name: str, version: str) -> None:
+def _folder(store: str, name: str, version: str) -> str:
+    return f"{store}/rows/{name}/version={version}"
+
+
+def _write_branches(table: DataFrame, folder: str) -> None:
     """Add rows to a version, by branch.  Spark splits a large branch over tasks and gathers small ones."""
-    rows = table.select(*SCHEMAS[name].fieldNames(), F.col("branch").alias("part"))
-    rows.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(f"{store}/rows/{name}/version={version}")
+    table.withColumn("part", F.col("branch")).hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(folder)
 
 
-def _written(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Rows of all versions; rows without a branch have no ``part``."""
-    schema = StructType([*SCHEMAS[name], StructField("version", StringType()), StructField("part", StringType())])
-    return spark.read.schema(schema).parquet(f"{store}/rows/{name}")
+def _written(spark: SparkSession, store: str, name: str, versions: list[str]) -> DataFrame:
+    """Rows that some versions wrote, with the ``version`` and the ``part`` that the index knows them by.
+
+    The part is the branch; rows without one have none.
+    """
+    if versions:
+        rows = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(*(_folder(store, name, v) for v in versions))
+        version = F.regexp_extract(F.col("_metadata.file_path"), f"/rows/{name}/version=([^/]+)/", 1)
+    else:
+        rows, version = spark.createDataFrame([], SCHEMAS[name]), F.lit("")
+    return rows.withColumns({"version": version, "part": F.when(F.col("branch") != "", F.col("branch"))})
 
 
 def _switch(spark: SparkSession, index: DataFrame, store: str, version: str) -> str:
@@ -67,24 +79,24 @@ def _switch(spark: SparkSession, index: DataFrame, store: str, version: str) ->
     return version
 
 
-def _parts(spark: SparkSession, store: str, name: str, version: str) -> DataFrame:
-    """(table_name, part, version) of the parts that a version wrote."""
-    own = _written(spark, store, name).filter(F.col("version") == version)
-    return own.select(F.lit(name).alias("table_name"), "part", "version").distinct()
+def _parts(rows: DataFrame, name: str) -> DataFrame:
+    """(table_name, part, version) of the parts that rows belong to."""
+    return rows.select(F.lit(name).alias("table_name"), "part", "version").distinct()
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> str:
     """Make four new tables the current ones; nothing of the former version stays in use.  Returns the version."""
     version = _next_version(spark, store)
     with ThreadPoolExecutor(len(TABLE_NAMES)) as jobs:  # Spark runs the four jobs side by side
-        list(jobs.map(lambda name: _write_rows(tables[name], store, name, version), TABLE_NAMES))
-    index = reduce(DataFrame.union, (_parts(spark, store, name, version) for name in TABLE_NAMES))
+        list(jobs.map(lambda name: tables[name].select(*SCHEMAS[name].fieldNames()).write.parquet(_folder(store, name, version)),
+                      TABLE_NAMES))
+    index = reduce(DataFrame.union, (_parts(_written(spark, store, name, [version]), name) for name in TABLE_NAMES))
     return _switch(spark, index, store, version)
 
 
-def _rows_in_use(spark: SparkSession, store: str, name: str, index: DataFrame) -> DataFrame:
-    """A table's rows under an index, read from the folders that it names only."""
-    own, rows = index.filter(F.col("table_name") == name), _written(spark, store, name)
+def _rows_in_use(rows: DataFrame, name: str, index: DataFrame) -> DataFrame:
+    """A table's rows under an index, given those of all versions that it names."""
+    own = index.filter(F.col("table_name") == name)
     named = rows.join(own.filter("part IS NOT NULL").select("part", "version"), ["part", "version"], "left_semi")
     nameless = rows.filter("part IS NULL").join(own.filter("part IS NULL").select("version"), "version", "left_semi")
     columns = SCHEMAS[name].fieldNames()
@@ -97,7 +109,9 @@ def load_version(spark: SparkSession, store: str, aliases: DataFrame, version: s
     if version is None:
         raise ValueError(f"{store} has no published tables")
     index = spark.read.schema(_INDEX).parquet(f"{store}/index/{version}")
-    return Tables(*(_rows_in_use(spark, store, name, index) for name in TABLE_NAMES), aliases)
+    used = index.groupBy("table_name").agg(F.collect_set("version").alias("versions")).collect()
+    versions = {r["table_name"]: sorted(r["versions"]) for r in used}
+    return Tables(*(_rows_in_use(_written(spark, store, name, versions.get(name, [])), name, index) for name in TABLE_NAMES), aliases)
 
 
 def merge_exports(spark: SparkSession, lines: DataFrame, aliases: DataFrame, divisions: DataFrame, store: str,
@@ -119,14 +133,15 @@ def merge_exports(spark: SparkSession, lines: DataFrame, aliases: DataFrame, div
     parsed = parse_exports(batch, aliases, divisions, cfg)
 
     def merge(name: str) -> tuple[tuple, DataFrame]:
-        _write_rows(parsed[name], store, name, version)
-        fresh = _written(spark, store, name).filter(F.col("version") == version)
+        folder = _folder(store, name, version)
+        _write_branches(parsed[name].select(*SCHEMAS[name].fieldNames()), folder)
+        fresh = _written(spark, store, name, [version])
         counts = fresh.agg(F.count("*"), F.count_distinct("branch"), F.count_if(F.col("part").isNull())).first()
         if counts[2]:
             old = current.by_name()[name].filter("coalesce(branch, '') = ''")
             again = fresh.filter("part IS NULL").select("file").distinct()
-            _write_rows(old.join(again, "file", "left_anti"), store, name, version)
-        own = _parts(spark, store, name, version)
+            _write_branches(old.join(again, "file", "left_anti").select(*SCHEMAS[name].fieldNames()), folder)
+        own = _parts(fresh, name)
         others = index.filter(F.col("table_name") == name).join(
             own.select(F.col("part").alias("new")), F.col("part").eqNullSafe(F.col("new")), "left_anti")
         return (name, counts[0], counts[1]), own.union(others)

@@ -73,6 +73,15 @@ def test_merge_of_one_branch_writes_only_that_branch(spark, aliases, tmp_path):
     assert sorted(costs) == [4, 5, 9]
 
 
+def test_published_tables_have_no_folder_per_branch(spark, aliases, tmp_path):
+    store, branches = str(tmp_path / "store"), [f"Branch {i:02d}" for i in range(50)] + ["", None]
+    VS.publish_tables(spark, _tables(spark, category_summary=_category_rows(spark, *((b, "FOOD", 1, "a.csv") for b in branches))), store)
+    VS.publish_tables(spark, _tables(spark, category_summary=_category_rows(spark, *((b, "FOOD", 2, "b.csv") for b in branches))), store)
+    assert len({os.path.dirname(f) for f in _files_written(store) if "/category_summary/" in f}) == 2  # one for each version
+    rows = VS.load_version(spark, store, aliases).category.collect()
+    assert sorted(((r.branch, int(r.cost)) for r in rows), key=str) == sorted(((b, 2) for b in branches), key=str)
+
+
 def test_merge_of_stored_tables_keeps_all_other_branches(spark, data_root, tmp_path):
     d, store = os.path.join(data_root, "sf0.01"), str(tmp_path / "store")
     t, lines = load_tables(spark, d), read_table(spark, d, "report_lines")
