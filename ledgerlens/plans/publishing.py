@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerlens.config import DEFAULT_CONFIG, Config
 from ledgerlens.session import checkpointed, scratch_dir
@@ -30,13 +31,14 @@ def publish_uploads(spark: SparkSession, lines: DataFrame, aliases: DataFrame, s
     files = checkpointed(times.join(checks, "file"))
     kinds = F.count_distinct(F.when(F.col("accepted"), F.col("kind")))
     days = files.groupBy("batch").agg(F.count("*").alias("n_files"), (kinds == len(KINDS)).alias("complete")).orderBy("batch").collect()
-    dealt = scratch_dir(spark, "days") + "/lines"
-    lines.join(files.filter("accepted").select("file", "batch"), "file").write.partitionBy("batch").parquet(dealt)
+    folder = scratch_dir(spark, "days") + "/lines"
+    lines.join(files.filter("accepted").select("file", "batch"), "file").write.partitionBy("batch").parquet(folder)
+    dealt = spark.read.schema(StructType([*lines.schema, StructField("batch", DateType())])).parquet(folder)  # lists all days, once
 
     out, batch, revenue = [], None, None
     for day in days:
         if day["complete"]:
-            own = spark.read.parquet(dealt).filter(F.col("batch") == day["batch"]).drop("batch")
+            own = dealt.filter(F.col("batch") == day["batch"]).drop("batch")
             publish_tables(spark, parse_exports(own, aliases, known_divisions(own), cfg), store)
             stored = load_version(spark, store, aliases, current_version(spark, store)).category
             total = F.coalesce(F.sum(F.when(F.col("row_type") == "branch_total", F.col("revenue"))), F.lit(0))

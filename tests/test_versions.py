@@ -125,3 +125,16 @@ def test_daily_uploads(spark, aliases, tmp_path):
     assert {name: df.count() for name, df in now.by_name().items()} == {
         "monthly_sales": 12, "product_profitability": 2, "sales_by_group": 2, "category_summary": 2}
     assert {r.division for r in now.products.filter("row_type = 'product'").collect()} == {"HOT"}
+
+
+def test_daily_uploads_of_many_branches_make_few_folders(spark, tmp_path):
+    """Two days with forty branches each: every table of a day is one folder, whatever the number of branches."""
+    branches, store = [f"Branch {i:02d}" for i in range(40)], str(tmp_path / "store")
+    aliases = spark.createDataFrame([(b, b, None) for b in ["North", *branches]], SCHEMAS["branch_aliases"])
+    whole = {"monthly_sales_1.csv": MONTHLY, "sales_by_group_1.csv": GROUPS, "product_profit_1.csv": PRODUCTS,
+             "category_summary_1.csv": _category(*branches)}
+    files = {(f"{day}/{n}", day): lines for day in (1, 2) for n, lines in whole.items()}
+    got = [tuple(r) for r in publish_uploads(spark, _lines(spark, files), aliases, store).orderBy("batch").collect()]
+    days = [datetime.date(2031, 2, day) for day in (1, 2)]
+    assert got == [(day, 4, True, day, Decimal(3 * len(branches))) for day in days]
+    assert len({os.path.dirname(f) for f in _files_written(store)}) == len(days) * len(TABLE_NAMES)
