Word-set groups (op11_minhash_near_dedup): compare small families on small matrices

Symptom: op11_minhash_near_dedup spent about half of its CPU comparing families of a few texts.
Evidence: on 0.51 GB the comparing stage took 282 task seconds for 36,962 texts. Each family's matrix was filled up to 4 million cells, however few shingles its texts share; two short texts took 13 ms.
Fix: the matrix has no more columns than there are shared shingles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1186 -> 906 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 10292 -> 5159 s, shuffle 14.48 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 330 -> 95 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 0.6 GB of input CPU 1114 -> 738 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -129,8 +129,9 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
     owner, column = owner[column >= 0], column[column >= 0]
     by_column = np.argsort(column, kind="stable")
     owner, column = owner[by_column], column[by_column]
-    shared, width = np.zeros((len(left), len(right))), max(1, _CELLS // len(sets))
-    for at in range(0, int(common.sum()), width):
+    columns = int(common.sum())
+    shared, width = np.zeros((len(left), len(right))), max(1, min(columns, _CELLS // len(sets)))
+    for at in range(0, columns, width):
         own = slice(*np.searchsorted(column, (at, at + width)))
         cells = np.zeros((len(sets), width), np.float32)
         cells[owner[own], column[own] - at] = 1

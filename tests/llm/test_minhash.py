@@ -1,10 +1,12 @@
 """Word-set groups against all pairs, and signatures against the plain algorithm; texts are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from ledgerlens.llm import jobs
-from ledgerlens.llm.minhash import _mixed, shingle_set, similar_text_groups, super_minhash
+from ledgerlens.llm.minhash import _mixed, shingle_set, similar_pairs, similar_text_groups, super_minhash
 
 
 def _one_by_one(elements, slots):
@@ -82,3 +84,14 @@ def test_job_keeps_one_of_each_group(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert {(r.doc_id, r.component_id, r.kept) for r in jobs.similar_word_sets(spark, str(tmp_path)).collect()} == {
         (4, 2, False), (2, 2, True), (5, 5, True), (None, None, False)}
+
+
+def test_comparing_short_texts_takes_little_memory():
+    sets = [np.arange(n, n + 100, dtype=np.uint64) for n in (0, 5, 1000)] + [np.arange(0, dtype=np.uint64)]
+    every = np.arange(len(sets))
+    tracemalloc.start()
+    a, b = similar_pairs(sets, every, every, 80)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {(x, y) for x, y in zip(a.tolist(), b.tolist()) if x < y} == {(0, 1)}
+    assert used < 1 << 20
