@@ -28,23 +28,26 @@ def forest_candidates(queries: np.ndarray, rows: np.ndarray, trees: int, wanted:
     """Yield for each query the rows that share the longest hash prefixes with it.
 
     Each tree is the sorted array of its strings, in which the rows with a common prefix are one
-    range.  A query starts at its longest match and ascends in all trees at once, one bit at a time,
-    until the ranges hold ``wanted`` entries together.
+    range.  A query takes the longest prefix, of one length in all trees, whose ranges hold ``wanted``
+    entries together, or all rows if none does.
     """
     strings = hash_strings(rows, trees)
     order = strings.argsort(axis=1, kind="stable")
     strings = np.take_along_axis(strings, order, axis=1)
     own = hash_strings(queries, trees)
-    low, high = np.zeros(own.shape, np.int64), np.zeros(own.shape, np.int64)
-    ascending = np.arange(len(queries))
-    for dropped in range(_BITS + 1):
-        prefix = own[:, ascending] >> dropped
-        for t in range(trees):
-            low[t, ascending] = np.searchsorted(strings[t], prefix[t] << dropped)
-            high[t, ascending] = np.searchsorted(strings[t], (prefix[t] + 1) << dropped)
-        ascending = ascending[(high - low)[:, ascending].sum(0) < wanted]
-        if not len(ascending):
-            break
+
+    def ranges(dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        prefix = own >> dropped
+        return tuple(np.stack([np.searchsorted(*x) for x in zip(strings, ends << dropped)]) for ends in (prefix, prefix + 1))
+
+    # Ranges only grow with each bit dropped, so the first that are large enough are found by halving.
+    least, most = np.zeros(len(queries), np.int64), np.full(len(queries), _BITS)
+    while (least < most).any():
+        middle = (least + most) // 2
+        low, high = ranges(middle)
+        enough = (high - low).sum(0) >= wanted
+        least, most = np.where(enough | (least == most), least, middle + 1), np.where(enough, middle, most)
+    low, high = ranges(most)
     for q in range(len(queries)):
         near = np.zeros(len(rows), bool)
         for t in range(trees):
@@ -52,6 +55,14 @@ def forest_candidates(queries: np.ndarray, rows: np.ndarray, trees: int, wanted:
         yield np.flatnonzero(near)
 
 
+def best_places(scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k largest scores, largest first and ties in order; only those that can be among them are sorted."""
+    places = np.arange(len(scores))
+    if len(scores) > k:
+        places = np.flatnonzero(~(-scores > np.partition(-scores, k - 1)[k - 1]))  # keeps all ties and NaN
+    return places[np.argsort(-scores[places], kind="stable")[:k]]
+
+
 def approximate_nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, trees: int = 24,
                         effort: float = 1.0, least_candidates: int = 64) -> DataFrame:
     """(query_id, rank, vec_id, score): about the k largest inner products with each query.
@@ -74,7 +85,7 @@ def approximate_nearest(vectors: DataFrame, query_every: int = 20, k: int = 20,
         for q, near in enumerate(forest_candidates(queries, candidates, trees, wanted)):
             near = near[c_ids[near] != q_ids[q]]
             score = candidates[near] @ queries[q]
-            top = np.lexsort((near, -score))[:k]
+            top = best_places(score, k)
             found.append((np.full(len(top), q), near[top], score[top]))
         return tuple(map(np.concatenate, zip(*found)))
 

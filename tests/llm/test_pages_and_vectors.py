@@ -6,7 +6,8 @@ import hashlib
 import numpy as np
 import pytest
 
-from ledgerlens.llm.approx_search import approximate_nearest
+from ledgerlens.llm import approx_search
+from ledgerlens.llm.approx_search import approximate_nearest, best_places, forest_candidates, hash_strings
 from ledgerlens.llm.exact_search import exact_nearest
 from ledgerlens.llm.warc import chunked, join_segments, read_archives, unchunked, write_archives
 
@@ -75,3 +76,22 @@ def test_approximate_search(vectors):
     want, got = _best(v, 20, 20), _found(approximate_nearest(df))
     assert got.keys() == want.keys() and all(len(x) == 20 for x in got.values())
     assert np.mean([len({*got[q]} & {*want[q]}) / 20 for q in want]) >= 0.9
+
+
+@pytest.mark.parametrize("wanted", [1, 40, 300, 10_000])
+def test_forest_takes_the_longest_prefix_with_enough_rows_in_few_steps(monkeypatch, wanted):
+    rows = np.random.default_rng(3).standard_normal((200, 8))
+    rows[50:60] = rows[0]
+    strings, searches, search = hash_strings(rows, 4), [], np.searchsorted
+    monkeypatch.setattr(approx_search.np, "searchsorted", lambda *x: searches.append(1) or search(*x))
+    for q, near in enumerate(forest_candidates(rows[:20], rows, 4, wanted)):
+        alike = next(a for d in range(33) if (a := strings >> d == strings[:, q:q + 1] >> d).sum() >= wanted or d == 32)
+        assert near.tolist() == np.flatnonzero(alike.any(0)).tolist()
+    assert len(searches) <= 2 * 4 * 7
+
+
+def test_best_places_equal_a_full_sort():
+    for scores in ([], [1.0], [2.0, 5.0, 2.0, 5.0, 2.0, 1.0], [np.nan, 1.0, np.nan, 3.0], [np.inf, np.nan, -np.inf, 0.0, np.inf]):
+        scores = np.array(scores)
+        for k in (1, 3, 9):
+            assert best_places(scores, k).tolist() == np.lexsort((np.arange(len(scores)), -scores))[:k].tolist()
